@@ -34,22 +34,28 @@ def parse_order_json(text: Column | str) -> Column:
 
     Field names match case-sensitively and unknown fields are ignored. Text
     fields take strings or numbers, price fields JSON numbers, quantity only
-    32-bit integers.
+    32-bit integers. Select this struct as a column of its own and read its
+    fields in a later ``select`` (``order_columns``): Spark then parses each
+    value once, instead of once per field read from the same expression.
     """
-    parsed = F.from_json(_col(text), ORDER_SCHEMA)
-    fields = []
+    return F.from_json(_col(text), ORDER_SCHEMA)
+
+
+def order_columns(order: Column | str = "order") -> list[Column]:
+    """The seven fields of a parsed order struct, flattened; non-numbers in price fields become null."""
+    o = _col(order)
+    columns = []
     for name in ORDER_FIELDS:
-        value = parsed.getField(name)
+        value = o.getField(name)
         if name in ("unit_price", "total_price"):
             value = _finite(value)
-        fields.append(value.alias(name))
-    return F.struct(*fields)
+        columns.append(value.alias(name))
+    return columns
 
 
-def order_columns(order: Column | str = "order") -> list[Column]:
-    """The seven order fields of a parsed struct column, flattened."""
-    o = _col(order)
-    return [o.getField(name).alias(name) for name in ORDER_FIELDS]
+def clean_order(order: Column | str = "order") -> Column:
+    """The parsed order struct with non-numbers in price fields set to null."""
+    return F.struct(*order_columns(order))
 
 
 def format_event_time(ts: Column | str) -> Column:
@@ -97,6 +103,7 @@ __all__ = [
     "decode_payload",
     "parse_order_json",
     "order_columns",
+    "clean_order",
     "parse_event_time",
     "format_event_time",
     "encode_order_json",

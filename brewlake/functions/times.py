@@ -19,11 +19,11 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 # Accepted event-time text: date, 'T' or one space, HH:mm or HH:mm:ss with an
 # optional 1-6 digit fraction, then optionally 'Z' or a +HH:MM / -HH:MM offset.
+# Groups: 1 date, 2 hours and minutes, 3 seconds and fraction, 4 zone.
 EVENT_TIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
-    r"(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2})"
+    r"(:[0-9]{2}(?:\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
-_HAS_ZONE_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 # A report date is exactly yyyy-MM-dd in ASCII digits.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -102,14 +102,25 @@ def utc_text(ts: Column | str, sep: str = "T", fraction: bool = True, zone: str
 def parse_event_time(text: Column | str) -> Column:
     """ISO-8601 event-time text to an instant, or null; never fails.
 
-    Only the forms in ``EVENT_TIME_PATTERN`` are read. Text without a zone is
-    UTC, whatever the session zone; an offset shifts the instant. Impossible
-    calendar or clock values give null.
+    Only the forms in ``EVENT_TIME_PATTERN`` are read. The text is rewritten to
+    ``yyyy-MM-ddTHH:mm:ss[.f]`` plus a zone (``Z`` when it has none, so it is
+    UTC whatever the session zone) and then cast; impossible calendar or clock
+    values give null.
     """
     t = _col(text)
-    normalised = F.regexp_replace(t, " ", "T")
-    zoned = F.when(t.rlike(_HAS_ZONE_PATTERN), normalised).otherwise(F.concat(normalised, F.lit("Z")))
-    return F.when(t.rlike(EVENT_TIME_PATTERN), zoned.try_cast("timestamp"))
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(t, EVENT_TIME_PATTERN, i)
+
+    seconds, zone = part(3), part(4)
+    normalised = F.concat(
+        part(1),
+        F.lit("T"),
+        part(2),
+        F.when(seconds == "", F.lit(":00")).otherwise(seconds),
+        F.when(zone == "", F.lit("Z")).otherwise(zone),
+    )
+    return F.when(t.rlike(EVENT_TIME_PATTERN), normalised.try_cast("timestamp"))
 
 
 def parse_report_date(text: Column | str) -> Column:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.messages import order_columns, parse_event_time as parse_time
+from ..functions.messages import clean_order, order_columns, parse_event_time as parse_time
 from ..functions.messages import parse_order_json as parse_json
 from ..operators import metrics, quality
 from ..operators.parsing import decoded_messages, parse_messages as parse_all, parsed_records
@@ -37,7 +37,8 @@ def decode_payload_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_order_json_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """(partition, offset, order): each message parsed into the seven-field record."""
-    return parsed_records(_messages(spark, data_dir), "partition", "offset")
+    records = parsed_records(_messages(spark, data_dir), "partition", "offset")
+    return records.select("partition", "offset", clean_order("order").alias("order"))
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
