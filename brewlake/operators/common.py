@@ -18,3 +18,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS)
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_thin_input(df: DataFrame, target: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``target`` partitions (default: the cluster's cores) when it has fewer.
+
+    For CPU-heavy work on an input that arrives in few splits (a small archive
+    with one row group), so that every core takes a share. An input read in at
+    least ``target`` splits, as any large table is, is returned unchanged: no
+    shuffle is added at scale.
+    """
+    target = target or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

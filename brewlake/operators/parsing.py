@@ -2,21 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.messages import decode_payload, order_columns, parse_event_time, parse_order_json
 from ..schema import BRONZE_COLUMNS
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as the output of a Generate (explode of a one-element array).
+
+    Catalyst pushes a filter below a projection by copying the projected
+    expression into the filter, so an expensive expression (a JSON parse, a
+    regular-expression time parse) would run again for every reference in
+    every pushed filter. A filter cannot move below the Generate that produces
+    its column, so the expression runs once per row. An array holding one
+    element, even a null one, always yields exactly one row.
+    """
+    return F.explode(F.array(value))
+
+
 def decoded_messages(messages: DataFrame) -> DataFrame:
     """partition, offset and the value decoded as text (``json_str``)."""
     return messages.select("partition", "offset", decode_payload("value").alias("json_str"))
 
 
 def parsed_records(messages: DataFrame, *keep: str) -> DataFrame:
-    """``keep`` columns plus ``order``, the parsed seven-field struct of each message."""
-    return messages.select(*keep, parse_order_json(decode_payload("value")).alias("order"))
+    """``keep`` columns plus ``order``, the parsed seven-field struct of each message.
+
+    The struct comes out of ``computed_once``, so every message is parsed
+    exactly once however many filters later read its fields.
+    """
+    parsed = parse_order_json(decode_payload("value"))
+    return messages.select(*keep, computed_once(parsed).alias("order"))
+
+
+def parsed_records_with_text(messages: DataFrame, *keep: str) -> DataFrame:
+    """As ``parsed_records``, plus ``json_str``, the decoded text the record was parsed from."""
+    decoded = messages.select(*keep, decode_payload("value").alias("json_str"))
+    record = F.struct("json_str", parse_order_json("json_str").alias("order"))
+    return decoded.select(*keep, F.inline(F.array(record)))
 
 
 def parse_messages(messages: DataFrame, *keep: str) -> DataFrame:
@@ -27,7 +52,8 @@ def parse_messages(messages: DataFrame, *keep: str) -> DataFrame:
     """
     records = parsed_records(messages, *keep)
     flat = records.select(*keep, *order_columns("order"))
-    return flat.select(*keep, *BRONZE_COLUMNS[:-1], parse_event_time("event_time").alias("event_ts"))
+    event_ts = computed_once(parse_event_time("event_time")).alias("event_ts")
+    return flat.select(*keep, *BRONZE_COLUMNS[:-1], event_ts)
 
 
 def to_bronze(messages: DataFrame) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.messages import clean_order, order_columns, parse_event_time as parse_time
-from ..functions.messages import parse_order_json as parse_json
 from ..operators import metrics, quality
-from ..operators.parsing import decoded_messages, parse_messages as parse_all, parsed_records
+from ..operators.parsing import decoded_messages, parse_messages as parse_all, parsed_records, parsed_records_with_text
 from ..streaming.lateness import late_drops
 from . import tables
 
@@ -72,8 +71,7 @@ def tumbling_minute_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that parse to nothing or lack a readable event time, with the reason."""
-    decoded = decoded_messages(_messages(spark, data_dir))
-    records = decoded.select("partition", "offset", "json_str", parse_json("json_str").alias("order"))
+    records = parsed_records_with_text(_messages(spark, data_dir), "partition", "offset")
     flat = records.select("partition", "offset", "json_str", *order_columns("order"))
     parsed = flat.withColumn("event_ts", parse_time("event_time"))
     return quality.malformed(parsed)

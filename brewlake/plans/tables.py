@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.common import spread_thin_input
 from ..schema import BRONZE_SCHEMA, MESSAGE_SCHEMA
 
 # The report date the named queries use when one date is asked for.
@@ -17,7 +18,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, "order_messages"))
+    """The message archive; spread over the cores when it arrives in few splits, as parsing is CPU-heavy."""
+    return spread_thin_input(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, "order_messages")))
 
 
 def bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
