@@ -18,11 +18,23 @@ from .tables import table_path
 RESTART_SLICES = 4
 
 
+def thin_archive_partitions(spark: SparkSession, path: str) -> int | None:
+    """The core count when the archive at ``path`` is read in fewer splits than that, else None."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if archive_batch(spark, path).rdd.getNumPartitions() < cores else None
+
+
 def run_archive_ingest(spark: SparkSession, data_dir: str, bronze: bool = True, silver: bool = True) -> IngestPaths:
     """Stream the whole message archive through the ingest once; returns its folders."""
     paths = IngestPaths.under(work_dir(spark, "ingest"))
-    messages = archive_stream(spark, table_path(data_dir, "order_messages"))
-    run_ingest_until_caught_up(messages, paths, bronze=bronze, silver=silver)
+    source = table_path(data_dir, "order_messages")
+    run_ingest_until_caught_up(
+        archive_stream(spark, source),
+        paths,
+        bronze=bronze,
+        silver=silver,
+        parse_partitions=thin_archive_partitions(spark, source),
+    )
     return paths
 
 
@@ -54,8 +66,14 @@ def stream_restart_resume(spark: SparkSession, data_dir: str, slices: int = REST
     """Bronze contents after delivering the messages in arrival slices, restarting after each."""
     root = work_dir(spark, "restart")
     paths = IngestPaths.under(root)
-    messages = archive_batch(spark, table_path(data_dir, "order_messages"))
-    replay_with_restarts(messages, os.path.join(root, "landing"), paths, slices=slices)
+    source = table_path(data_dir, "order_messages")
+    replay_with_restarts(
+        archive_batch(spark, source),
+        os.path.join(root, "landing"),
+        paths,
+        slices=slices,
+        parse_partitions=thin_archive_partitions(spark, source),
+    )
     return lake.bronze_scan(spark, paths.bronze)
 
 

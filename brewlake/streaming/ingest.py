@@ -20,18 +20,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.money import cents_sum
 from ..functions.times import utc_date
 from ..operators.parsing import to_bronze
+from ..schema import BRONZE_COLUMNS, BRONZE_SCHEMA
 
 BRONZE_PARTITION = "event_date"
+# Bronze as stored: the eight bronze columns plus the date partition column.
+BRONZE_STORED_SCHEMA = StructType(BRONZE_SCHEMA.fields + [StructField(BRONZE_PARTITION, DateType())])
 DEFAULT_WINDOW = "1 minute"
 DEFAULT_DELAY = "5 minutes"
-# State-store partitions of the minute aggregate. The state is small (a few
-# open minutes), so a modest fixed count avoids one task per shuffle partition
-# of a large session in every micro-batch. It is fixed by the first checkpoint.
-DEFAULT_STATE_PARTITIONS = 16
+# State-store partitions of the minute aggregate. Rows are combined per minute
+# in every task before the shuffle, and only a few minutes are open at a time,
+# so the state is tiny whatever the input volume; a small fixed count avoids
+# one state task per shuffle partition of a large session in every
+# micro-batch. It is fixed by the first checkpoint.
+DEFAULT_STATE_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -134,6 +140,18 @@ def start_silver(
         spark.conf.set(key, previous)
 
 
+def bronze_stream(spark, bronze_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The committed bronze rows as a stream: each new committed bronze file once.
+
+    The bronze folder is a file sink's output, so the file source follows its
+    commit log and never reads files of an unfinished micro-batch.
+    """
+    reader = spark.readStream.schema(BRONZE_STORED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(bronze_path).select(*BRONZE_COLUMNS)
+
+
 def start_ingest(
     messages: DataFrame,
     paths: IngestPaths,
@@ -143,33 +161,53 @@ def start_ingest(
     processing_time: str | None = None,
     bronze: bool = True,
     silver: bool = True,
+    parse_partitions: int | None = None,
+    state_partitions: int | None = DEFAULT_STATE_PARTITIONS,
 ) -> list[StreamingQuery]:
-    """Start the bronze and silver queries over one parsed message stream."""
+    """Start the bronze and silver queries; messages are read and parsed once.
+
+    With both sinks, silver streams the committed bronze rows, so the JSON
+    parse (the dominant cost) and the source read happen only in the bronze
+    query, and both sinks see exactly the same parsed rows. With silver alone,
+    silver parses the messages itself.
+
+    ``parse_partitions`` round-robins each micro-batch's raw messages over that
+    many tasks before parsing; use it when the source delivers fewer splits
+    than there are cores (a topic with few partitions, a small archive file).
+
+    For a bounded run (``available_now``) the bronze query runs to completion
+    before silver starts, so silver sees every bronze row of the run.
+    """
+    if parse_partitions:
+        messages = messages.repartition(parse_partitions)
     parsed = to_bronze(messages)
     queries = []
     if bronze:
-        queries.append(
-            start_bronze(parsed, paths.bronze, paths.bronze_checkpoint, available_now, processing_time)
-        )
+        q = start_bronze(parsed, paths.bronze, paths.bronze_checkpoint, available_now, processing_time)
+        if available_now:
+            q.awaitTermination()
+        queries.append(q)
     if silver:
+        rows = bronze_stream(parsed.sparkSession, paths.bronze) if bronze else parsed
         queries.append(
             start_silver(
-                parsed,
+                rows,
                 paths.silver,
                 paths.silver_checkpoint,
                 window,
                 delay,
                 available_now,
                 processing_time,
+                state_partitions,
             )
         )
     return queries
 
 
 def run_ingest_until_caught_up(messages: DataFrame, paths: IngestPaths, **options) -> list[StreamingQuery]:
-    """Process everything available now on both queries, then stop (a bounded run).
+    """Process everything available now, then stop (a bounded run, e.g. after an outage).
 
-    Raises if either query fails.
+    Raises if a query fails.
     """
     queries = start_ingest(messages, paths, available_now=True, **options)
     for q in queries:
