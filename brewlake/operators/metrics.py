@@ -198,3 +198,35 @@ def reconcile_minutes_with_orders(orders: DataFrame, minutes: DataFrame) -> Data
         - F.coalesce(F.col("silver_revenue").try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
     ).cast("double")
     return joined.select("date", "bronze_revenue", "silver_revenue", withheld.alias("withheld"))
+
+
+def withheld_minutes(orders: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Minutes where a minute series (silver) lacks revenue the order history holds.
+
+    One row per minute whose cent revenue differs between the history and the
+    series, nulls counting as zero: minutes dropped whole (every event late),
+    minutes cut short by late events, and open minutes never emitted. Rows
+    without an event time belong to no minute.
+    """
+    history = (
+        orders.where(F.col("event_ts").isNotNull())
+        .groupBy(minute_start("event_ts").alias("minute_start"))
+        .agg(cents_sum("total_price").alias("bronze_revenue"))
+    )
+    series = minutes.select("minute_start", F.col("revenue").alias("silver_revenue"))
+    zero = F.lit(0).cast("decimal(18,2)")
+    withheld = (
+        F.coalesce(F.col("bronze_revenue").try_cast("decimal(18,2)"), zero)
+        - F.coalesce(F.col("silver_revenue").try_cast("decimal(18,2)"), zero)
+    )
+    return (
+        history.join(series, "minute_start", "full")
+        .select(
+            "minute_start",
+            minute_end("minute_start").alias("minute_end"),
+            "bronze_revenue",
+            "silver_revenue",
+            withheld.cast("double").alias("withheld"),
+        )
+        .where(withheld != zero)
+    )

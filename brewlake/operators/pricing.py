@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import cents, cents_sum, line_total
+from ..functions.times import utc_date
 from ..schema import BRONZE_COLUMNS
 from .common import broadcast_if_small
 
@@ -73,3 +74,22 @@ def unknown_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     return unknown.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("orders"), cents_sum("total_price").alias("revenue")
     )
+
+
+def category_daily_kpis(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, units and revenue per (catalog category, UTC date).
+
+    Orders of products the catalog does not list fall in a null category, so
+    the categories of a day add up to the day's totals.
+    """
+    categories = broadcast_if_small(products.select("product_id", "category"))
+    return (
+        orders.where(F.col("event_ts").isNotNull())
+        .join(categories, "product_id", "left")
+        .groupBy("category", utc_date("event_ts").alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("orders_count"),
+            F.sum(F.col("quantity").cast("long")).alias("units"),
+            cents_sum("total_price").alias("revenue_usd"),
+        )
+    )

@@ -165,6 +165,13 @@ WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM produ
 GROUP BY product_id
 """
 
+CATEGORY_DAILY_KPIS_SQL = f"""
+SELECT p.category, {UTC_DAY} AS date, COUNT(*) AS orders_count, CAST(SUM(o.quantity) AS BIGINT) AS units,
+       {CENT_SUM.format(c='o.total_price')} AS revenue_usd
+FROM bronze_orders o LEFT JOIN products p ON o.product_id = p.product_id
+WHERE o.event_ts IS NOT NULL GROUP BY 1, 2
+"""
+
 TARGET_DATE_SQL = """
 SELECT run_id, ds, report_date, report_date IS NOT NULL AS valid FROM (
   SELECT run_id, ds,
@@ -299,6 +306,11 @@ def unknown_product_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.unknown_products(_orders(spark, data_dir), tables.products(spark, data_dir))
 
 
+def category_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily orders, units and revenue per catalog category; unknown products in a null category."""
+    return pricing.category_daily_kpis(_orders(spark, data_dir), tables.products(spark, data_dir))
+
+
 def target_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report request's date text validated as an existing yyyy-MM-dd day."""
     requests = tables.report_requests(spark, data_dir)

@@ -90,3 +90,9 @@ def silver_gold_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.reconcile_minutes_with_orders(
         lake.bronze_scan(spark, paths.bronze), lake.silver_scan(spark, paths.silver)
     )
+
+
+def withheld_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes whose streamed revenue falls short of (or exceeds) the bronze history's."""
+    paths = run_archive_ingest(spark, data_dir)
+    return metrics.withheld_minutes(lake.bronze_scan(spark, paths.bronze), lake.silver_scan(spark, paths.silver))

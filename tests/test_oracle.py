@@ -33,6 +33,7 @@ CASES = {
     "price_mismatch_audit": (orders.price_mismatch_audit, orders.PRICE_MISMATCH_SQL, False),
     "unknown_product_orders": (orders.unknown_product_orders, orders.UNKNOWN_PRODUCTS_SQL, False),
     "target_date": (orders.target_date, orders.TARGET_DATE_SQL, False),
+    "category_daily_kpis": (orders.category_daily_kpis, orders.CATEGORY_DAILY_KPIS_SQL, False),
     "redelivered_messages": (messages.redelivered_messages, messages.REDELIVERED_MESSAGES_SQL, False),
     "events_order_feed": (events.events_order_feed, events.EVENTS_ORDER_FEED_SQL, False),
     "events_daily_kpis": (events.events_daily_kpis, events.EVENTS_DAILY_KPIS_SQL, False),

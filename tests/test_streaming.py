@@ -15,6 +15,7 @@ from brewlake.sources.bus import archive_stream
 from brewlake.streaming import lateness
 from brewlake.streaming.ingest import IngestPaths, run_ingest_until_caught_up
 from brewlake.streaming.replay import replay_with_restarts
+from brewlake.operators import metrics
 from brewlake.operators.metrics import closed_minute_revenue
 from brewlake.operators.parsing import parse_messages
 from brewlake.plans import messages, streams
@@ -132,3 +133,29 @@ def test_late_drops_block_split_does_not_change_result(spark, sf001):
     small_blocks = lateness.late_drops(parsed, block=dt.timedelta(hours=1)).select("partition", "offset")
     one_block = lateness.late_drops(parsed, block=dt.timedelta(days=3650)).select("partition", "offset")
     same_rows(small_blocks.collect(), one_block.collect())
+
+
+def test_ingest_silver_equals_silver_alone(spark, sf0001):
+    """Silver fed from committed bronze equals silver parsing the messages itself."""
+    both = streams.run_archive_ingest(spark, sf0001)
+    alone = streams.run_archive_ingest(spark, sf0001, bronze=False)
+    same_rows(lake.silver_scan(spark, both.silver).collect(), lake.silver_scan(spark, alone.silver).collect())
+
+
+def test_withheld_minutes_brute_force(spark, sf0001):
+    paths = streams.run_archive_ingest(spark, sf0001)
+    bronze = {}
+    for r in lake.bronze_scan(spark, paths.bronze).where(F.col("event_ts").isNotNull()).collect():
+        start = norm(r.event_ts).replace(second=0, microsecond=0)
+        bronze.setdefault(start, []).append(r.total_price)
+    silver = {norm(r.minute_start): r.revenue for r in lake.silver_scan(spark, paths.silver).collect()}
+    expected = set()
+    for start in set(bronze) | set(silver):
+        prices = [round(p * 100) for p in bronze.get(start, []) if p is not None]
+        b = sum(prices) if prices else None
+        s = None if silver.get(start) is None else round(silver[start] * 100)
+        if (b or 0) != (s or 0):
+            expected.add(start)
+    got = {norm(r.minute_start) for r in metrics.withheld_minutes(
+        lake.bronze_scan(spark, paths.bronze), lake.silver_scan(spark, paths.silver)).collect()}
+    assert got == expected and expected
