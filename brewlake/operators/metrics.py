@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import cents_sum
@@ -63,12 +63,6 @@ def daily_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def date_span(totals: DataFrame) -> DataFrame:
-    """Every calendar date from the first to the last date of ``totals``, gaps included."""
-    bounds = totals.agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    return bounds.select(F.explode(F.sequence("first", "last")).alias("date"))
-
-
 def fill_dates(dates: DataFrame, totals: DataFrame) -> DataFrame:
     """KPIs for each row of ``dates``: (date, 0, null) where ``totals`` has no row."""
     return dates.join(totals, "date", "left").select(
@@ -81,11 +75,27 @@ def fill_dates(dates: DataFrame, totals: DataFrame) -> DataFrame:
 def daily_backfill(orders: DataFrame) -> DataFrame:
     """KPIs for every date between the first and last event dates, empty days included.
 
-    The totals are computed once; the span is derived from them, so bronze is
-    scanned a single time (the shuffle is reused).
+    Built from the per-day totals alone (one scan of the orders): each day
+    with orders is followed by the empty days up to the next day with orders.
+    The ordering window runs over one row per day with orders, a calendar-bound
+    size, not over orders.
     """
     totals = daily_totals(orders)
-    return fill_dates(date_span(totals), totals)
+    following = F.lead("date").over(Window.orderBy("date"))
+    spans = totals.withColumn("next", following)
+    last_empty = F.coalesce(F.date_sub("next", 1), F.col("date"))
+    days = spans.select(
+        F.explode(F.sequence("date", F.greatest("date", last_empty))).alias("day"),
+        "date",
+        "orders_count",
+        "revenue_usd",
+    )
+    has_orders = F.col("day") == F.col("date")
+    return days.select(
+        F.col("day").alias("date"),
+        F.when(has_orders, F.col("orders_count")).otherwise(F.lit(0).cast("long")).alias("orders_count"),
+        F.when(has_orders, F.col("revenue_usd")).alias("revenue_usd"),
+    )
 
 
 def kpis_for_dates(dates: DataFrame, orders: DataFrame) -> DataFrame:

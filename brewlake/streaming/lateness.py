@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.times import MICROS_PER_MINUTE, minute_start
 from ..operators.parsing import to_bronze
+from ..session import checkpoint_root
 from ..sources.bus import archive_stream
 
 DAY_MICROS = 86_400 * 1_000_000
@@ -76,25 +77,48 @@ def late_drops(
     The running maximum over micro-batches is a two-level scan so no task sees
     more than one ``block`` of micro-batches (plus one row per block): maxima
     per batch, a prefix over block maxima, and a prefix within each block.
+    Needs the session's checkpoint folder (``session.checkpoint_root``).
     """
+    checkpoint_root(parsed.sparkSession)
     trigger_us, block_us = _micros(trigger), _micros(block)
     batch_of = F.floor(F.unix_micros("timestamp") / F.lit(trigger_us)).cast("long")
-    timed = parsed.where(F.col("event_ts").isNotNull()).withColumn("batch", batch_of)
-    per_batch = timed.groupBy("batch").agg(F.max(F.unix_micros("event_ts")).alias("batch_max"))
-    per_batch = per_batch.withColumn("block", F.floor(F.col("batch") * trigger_us / F.lit(block_us)).cast("long"))
-    earlier = Window.unboundedPreceding
-    blocks = per_batch.groupBy("block").agg(F.max("batch_max").alias("block_max"))
-    before_block = blocks.select(
-        "block", F.max("block_max").over(Window.orderBy("block").rowsBetween(earlier, -1)).alias("before_block")
+    # Both the per-batch maxima and the reported rows need the parsed messages;
+    # a reliable checkpoint (in the session's shared checkpoint folder) keeps
+    # the narrow parsed rows so the messages are read and parsed once.
+    timed = (
+        parsed.where(F.col("event_ts").isNotNull())
+        .select(
+            "partition",
+            "offset",
+            "timestamp",
+            "order_id",
+            "store_id",
+            "total_price",
+            "event_ts",
+            batch_of.alias("batch"),
+        )
+        .checkpoint()
+    )
+    per_batch = (
+        timed.groupBy("batch")
+        .agg(F.max(F.unix_micros("event_ts")).alias("batch_max"))
+        .withColumn("block", F.floor(F.col("batch") * trigger_us / F.lit(block_us)).cast("long"))
     )
-    before_batch = per_batch.select(
+    earlier = Window.unboundedPreceding
+    in_block = Window.partitionBy("block")
+    # One windowed pass per block gives both the prefix within the block and
+    # the block's maximum; both uses below share it (and its shuffle).
+    ranked = per_batch.select(
         "block",
         "batch",
-        F.max("batch_max")
-        .over(Window.partitionBy("block").orderBy("batch").rowsBetween(earlier, -1))
-        .alias("before_batch"),
+        F.max("batch_max").over(in_block.orderBy("batch").rowsBetween(earlier, -1)).alias("before_batch"),
+        F.max("batch_max").over(in_block).alias("block_max"),
+    )
+    blocks = ranked.groupBy("block").agg(F.max("block_max").alias("block_max"))
+    before_block = blocks.select(
+        "block", F.max("block_max").over(Window.orderBy("block").rowsBetween(earlier, -1)).alias("before_block")
     )
-    seen = before_batch.join(before_block, "block").select(
+    seen = ranked.join(before_block, "block").select(
         "batch", F.greatest("before_block", "before_batch").alias("seen_max")
     )
     watermark = F.col("seen_max") - F.lit(_micros(delay))
