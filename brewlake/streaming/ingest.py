@@ -213,3 +213,9 @@ def run_ingest_until_caught_up(messages: DataFrame, paths: IngestPaths, **option
     for q in queries:
         q.awaitTermination()
     return queries
+
+
+def run_ingest_forever(messages: DataFrame, paths: IngestPaths, processing_time: str | None = None, **options) -> None:
+    """Run bronze and silver continuously until either query stops; a failure is raised."""
+    queries = start_ingest(messages, paths, processing_time=processing_time, **options)
+    queries[0].sparkSession.streams.awaitAnyTermination()

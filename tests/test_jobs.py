@@ -154,3 +154,17 @@ def test_snapshot_replaces_tables(spark, edge_orders, scratch_dir):
     assert [tuple(r) for r in daily.collect()] == [(dt.date(2025, 3, 1), 5, 13.0)]
     report = glob.glob(os.path.join(scratch_dir, "reports", "daily_kpis", "*.csv"))
     assert open(report[0]).read() == "date,orders_count,revenue_usd\n2025-03-01,5,13.00\n"
+
+
+def test_report_date_defaults_to_today_utc():
+    from brewlake.functions.times import check_report_date
+
+    before = dt.datetime.now(dt.timezone.utc).date()
+    got = check_report_date(None)
+    assert before <= got <= dt.datetime.now(dt.timezone.utc).date()
+
+
+def test_glob_scan_reads_plain_files_without_path_columns(spark, edge_orders, scratch_dir):
+    edge_orders.write.partitionBy("order_id").parquet(os.path.join(scratch_dir, "plain"))
+    df = lake.parquet_glob_scan(spark, os.path.join(scratch_dir, "plain", "order_id=*"))
+    assert "order_id" not in df.columns and df.count() == 7

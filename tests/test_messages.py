@@ -155,3 +155,15 @@ def test_encode_then_parse_returns_the_row(spark, odd_dir):
 def test_store_key_decodes_back(spark, odd_dir):
     keys = orders.store_keys(spark, odd_dir)
     assert keys.where(~F.col("store_id").eqNullSafe(F.col("key").cast("string"))).count() == 0
+
+
+def test_encoded_json_is_compact_utf8_without_escapes(spark):
+    # A made-up order with accented and non-Latin text.
+    row = [("o-1", "Café Ünter", "東京_latte", 3.5, 2, 7.0, dt.datetime(2026, 3, 2, 7, 0, tzinfo=dt.timezone.utc))]
+    df = spark.createDataFrame(row, "order_id string, store_id string, product_id string, unit_price double, "
+                                    "quantity int, total_price double, event_ts timestamp")
+    value = bytes(df.select(encode_order_json().alias("v")).first().v)
+    assert value.decode("utf-8") == (
+        '{"order_id":"o-1","store_id":"Café Ünter","product_id":"東京_latte","unit_price":3.5,'
+        '"quantity":2,"total_price":7.0,"event_time":"2026-03-02T07:00:00.000000Z"}'
+    )

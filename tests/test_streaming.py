@@ -37,8 +37,13 @@ def _message(offset: int, clock: str, price: float) -> tuple:
 
 def _run_step(spark, landing, paths, rows):
     spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-    run_ingest_until_caught_up(archive_stream(spark, landing), paths)
-    return {(norm(r.minute_start).time().isoformat(), r.revenue) for r in lake.silver_scan(spark, paths.silver).collect()}
+    queries = run_ingest_until_caught_up(archive_stream(spark, landing), paths)
+    silver_query = queries[-1]
+    dropped = sum(
+        op["numRowsDroppedByWatermark"] for p in silver_query.recentProgress for op in p["stateOperators"]
+    )
+    minutes = {(norm(r.minute_start).time().isoformat(), r.revenue) for r in lake.silver_scan(spark, paths.silver).collect()}
+    return minutes, dropped
 
 
 def test_watermark_script_with_restarts(spark, scratch_dir):
@@ -50,8 +55,10 @@ def test_watermark_script_with_restarts(spark, scratch_dir):
         [_message(6, "10:07:00", 6.0)],
     ]
     expected_after = [set(), {("10:00:00", 5.5)}, {("10:00:00", 5.5)}, {("10:00:00", 5.5), ("10:01:00", 8.8)}]
-    for rows, expected in zip(steps, expected_after):
-        assert _run_step(spark, landing, paths, rows) == expected
+    # Only the 10:00:30 event of step 3 comes after its minute closed.
+    expected_drops = [0, 0, 1, 0]
+    for rows, expected, drops in zip(steps, expected_after, expected_drops):
+        assert _run_step(spark, landing, paths, rows) == (expected, drops)
     bronze = lake.bronze_scan(spark, paths.bronze)
     assert bronze.count() == 7
     assert round(bronze.agg(F.sum("total_price")).first()[0], 2) == 32.1
@@ -159,3 +166,9 @@ def test_withheld_minutes_brute_force(spark, sf0001):
     got = {norm(r.minute_start) for r in metrics.withheld_minutes(
         lake.bronze_scan(spark, paths.bronze), lake.silver_scan(spark, paths.silver)).collect()}
     assert got == expected and expected
+
+
+def test_ingest_over_odd_messages_matches_brute_force(spark, odd_dir):
+    paths = streams.run_archive_ingest(spark, odd_dir)
+    expected = [ref.parse_message(m["value"]) for m in pq.read_table(os.path.join(odd_dir, "order_messages.parquet")).to_pylist()]
+    same_rows(lake.bronze_scan(spark, paths.bronze).collect(), expected)
