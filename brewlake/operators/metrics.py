@@ -37,8 +37,15 @@ def with_minute(orders: DataFrame, ts: str = "event_ts") -> DataFrame:
 
 
 def orders_on_date(orders: DataFrame, day: dt.date, ts: str = "event_ts") -> DataFrame:
-    """Rows whose ``ts`` lies on UTC date ``day``; the range filter reaches the scan."""
-    return orders.where(on_utc_date(ts, day))
+    """Rows whose ``ts`` lies on UTC date ``day``; the range filter reaches the scan.
+
+    When the rows carry the bronze ``event_date`` partition column, it is
+    filtered too, so only that date's folder is listed and read.
+    """
+    cond = on_utc_date(ts, day)
+    if "event_date" in orders.columns:
+        cond = (F.col("event_date") == F.lit(day)) & cond
+    return orders.where(cond)
 
 
 def kpis_for_date(orders: DataFrame, day: dt.date) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.times import check_report_date, parse_report_date
 from ..operators import metrics, quality
 from ..schema import BRONZE_COLUMNS, MINUTE_COLUMNS
+from ..session import WRITE_SETTINGS, settings
 from ..sources import lake
 
 MINUTE_SOURCES = ("auto", "silver", "bronze")
@@ -100,7 +101,8 @@ def write_validation(bronze: DataFrame, root: str) -> DataFrame:
     and ``reason`` as written.
     """
     checked = quality.with_validation(bronze)
-    checked.write.mode("overwrite").partitionBy("valid").parquet(root)
+    with settings(bronze.sparkSession, WRITE_SETTINGS):
+        checked.write.mode("overwrite").partitionBy("valid").parquet(root)
     written = bronze.sparkSession.read.parquet(root)
     # Partition values are read back as text; booleans are not inferred from paths.
     return written.select(*BRONZE_COLUMNS, F.col("valid").cast("boolean").alias("valid"), "reason")

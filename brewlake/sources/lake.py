@@ -15,21 +15,29 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from ..functions.times import utc_text
 from ..schema import BRONZE_COLUMNS, BRONZE_SCHEMA, DAILY_COLUMNS, DAILY_SCHEMA, MINUTE_COLUMNS, MINUTE_SCHEMA
+from ..session import WRITE_SETTINGS, settings
 
 GOLD_PARTITION = "day"
 
 
-def bronze_scan(spark: SparkSession, path: str) -> DataFrame:
+BRONZE_PARTITION = "event_date"
+
+
+def bronze_scan(spark: SparkSession, path: str, with_event_date: bool = False) -> DataFrame:
     """Batch read of a bronze folder written by the ingest stream.
 
     Reading the folder (not a glob of its files) goes through the sink's
-    commit log, so only files of committed micro-batches are seen.
+    commit log, so only files of committed micro-batches are seen. With
+    ``with_event_date`` the ``event_date`` partition column is kept, so date
+    filters (``operators.metrics.orders_on_date``) prune whole folders.
     """
-    return spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_COLUMNS)
+    stored = StructType(BRONZE_SCHEMA.fields + [StructField(BRONZE_PARTITION, DateType())])
+    columns = BRONZE_COLUMNS + ([BRONZE_PARTITION] if with_event_date else [])
+    return spark.read.schema(stored).parquet(path).select(*columns)
 
 
 def parquet_glob_scan(spark: SparkSession, pattern: str, schema: StructType | None = None) -> DataFrame:
@@ -108,7 +116,8 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
 def replace_table(df: DataFrame, database: str, name: str) -> DataFrame:
     """Materialise ``df`` as table ``database.name``, replacing any earlier version entirely."""
     qualified = f"`{database}`.`{name}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
+    with settings(df.sparkSession, WRITE_SETTINGS):
+        df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
     return df.sparkSession.table(qualified)
 
 

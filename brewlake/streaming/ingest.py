@@ -25,9 +25,10 @@ from pyspark.sql.types import DateType, StructField, StructType
 from ..functions.money import cents_sum
 from ..functions.times import utc_date
 from ..operators.parsing import to_bronze
+from ..sources.lake import BRONZE_PARTITION
 from ..schema import BRONZE_COLUMNS, BRONZE_SCHEMA
+from ..session import WRITE_SETTINGS, settings
 
-BRONZE_PARTITION = "event_date"
 # Bronze as stored: the eight bronze columns plus the date partition column.
 BRONZE_STORED_SCHEMA = StructType(BRONZE_SCHEMA.fields + [StructField(BRONZE_PARTITION, DateType())])
 DEFAULT_WINDOW = "1 minute"
@@ -115,10 +116,8 @@ def start_silver(
     delay: str = DEFAULT_DELAY,
     available_now: bool = False,
     processing_time: str | None = None,
-    state_partitions: int | None = DEFAULT_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Append closed minute windows to Parquet under ``path``."""
-    spark = parsed.sparkSession
     writer = (
         minute_revenue_stream(parsed, window, delay)
         .writeStream.format("parquet")
@@ -126,18 +125,7 @@ def start_silver(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    writer = _trigger(writer, available_now, processing_time)
-    if not state_partitions:
-        return writer.start()
-    # The streaming query copies the session settings when it starts, and a
-    # restart keeps the count recorded in the checkpoint.
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, previous)
+    return _trigger(writer, available_now, processing_time).start()
 
 
 def bronze_stream(spark, bronze_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -152,6 +140,18 @@ def bronze_stream(spark, bronze_path: str, max_files_per_trigger: int | None = N
     return reader.parquet(bronze_path).select(*BRONZE_COLUMNS)
 
 
+def ingest_settings(state_partitions: int | None = DEFAULT_STATE_PARTITIONS) -> dict[str, str]:
+    """Session settings the ingest queries run with.
+
+    Microsecond Parquet timestamps, and the state-store partition count of the
+    minute aggregate (recorded in its first checkpoint; a restart keeps it).
+    """
+    values = dict(WRITE_SETTINGS)
+    if state_partitions:
+        values["spark.sql.shuffle.partitions"] = str(state_partitions)
+    return values
+
+
 def start_ingest(
     messages: DataFrame,
     paths: IngestPaths,
@@ -175,33 +175,38 @@ def start_ingest(
     many tasks before parsing; use it when the source delivers fewer splits
     than there are cores (a topic with few partitions, a small archive file).
 
-    For a bounded run (``available_now``) the bronze query runs to completion
-    before silver starts, so silver sees every bronze row of the run.
+    A streaming query copies the session settings on its own thread after it
+    starts. A bounded run (``available_now``) therefore holds the
+    ``ingest_settings`` until its queries have finished (bronze first, so
+    silver sees every bronze row of the run), and returns finished queries. A
+    continuous run applies them to the session and leaves them there.
     """
+    spark = messages.sparkSession
     if parse_partitions:
         messages = messages.repartition(parse_partitions)
     parsed = to_bronze(messages)
-    queries = []
-    if bronze:
-        q = start_bronze(parsed, paths.bronze, paths.bronze_checkpoint, available_now, processing_time)
-        if available_now:
-            q.awaitTermination()
-        queries.append(q)
-    if silver:
-        rows = bronze_stream(parsed.sparkSession, paths.bronze) if bronze else parsed
-        queries.append(
-            start_silver(
-                rows,
-                paths.silver,
-                paths.silver_checkpoint,
-                window,
-                delay,
-                available_now,
-                processing_time,
-                state_partitions,
-            )
-        )
-    return queries
+
+    def start_all() -> list[StreamingQuery]:
+        queries = []
+        if bronze:
+            q = start_bronze(parsed, paths.bronze, paths.bronze_checkpoint, available_now, processing_time)
+            if available_now:
+                q.awaitTermination()
+            queries.append(q)
+        if silver:
+            rows = bronze_stream(spark, paths.bronze) if bronze else parsed
+            q = start_silver(rows, paths.silver, paths.silver_checkpoint, window, delay, available_now, processing_time)
+            if available_now:
+                q.awaitTermination()
+            queries.append(q)
+        return queries
+
+    if available_now:
+        with settings(spark, ingest_settings(state_partitions)):
+            return start_all()
+    for key, value in ingest_settings(state_partitions).items():
+        spark.conf.set(key, value)
+    return start_all()
 
 
 def run_ingest_until_caught_up(messages: DataFrame, paths: IngestPaths, **options) -> list[StreamingQuery]:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import MICROS_PER_MINUTE, minute_start
+from ..operators.common import broadcast_if_small
 from ..operators.parsing import to_bronze
 from ..session import checkpoint_root
 from ..sources.bus import archive_stream
@@ -121,6 +122,9 @@ def late_drops(
     seen = ranked.join(before_block, "block").select(
         "batch", F.greatest("before_block", "before_batch").alias("seen_max")
     )
+    # One row per micro-batch: broadcast when a bounded count allows, so an
+    # arrival minute holding a large share of the messages is not one task.
+    seen = broadcast_if_small(seen)
     watermark = F.col("seen_max") - F.lit(_micros(delay))
     closed = F.unix_micros(minute_start("event_ts")) + F.lit(MICROS_PER_MINUTE) <= watermark
     return (

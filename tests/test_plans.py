@@ -37,3 +37,28 @@ def test_no_python_in_plans(spark, sf001, query):
     plan = _plan(query(spark, sf001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan
+
+
+def test_daily_job_on_streamed_bronze_prunes_date_folders(spark, sf0001, scratch_dir):
+    import datetime as dt
+    import os
+
+    from brewlake.operators import metrics
+    from brewlake.sources import lake
+    from brewlake.sources.bus import archive_stream
+    from brewlake.streaming.ingest import IngestPaths, run_ingest_until_caught_up
+
+    paths = IngestPaths.under(scratch_dir)
+    run_ingest_until_caught_up(archive_stream(spark, os.path.join(sf0001, "order_messages.parquet")), paths, silver=False)
+    bronze = lake.bronze_scan(spark, paths.bronze, with_event_date=True)
+    day = metrics.kpis_for_date(bronze, dt.date(2026, 3, 15))
+    plan = _plan(day)
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "(event_date" in plan
+    plain = metrics.kpis_for_date(lake.bronze_scan(spark, paths.bronze), dt.date(2026, 3, 15))
+    assert [tuple(r) for r in day.collect()] == [tuple(r) for r in plain.collect()]
+    import pyarrow.parquet as pq
+    import glob
+
+    one_file = glob.glob(os.path.join(paths.bronze, "event_date=*", "*.parquet"))[0]
+    assert "TIMESTAMP" in str(pq.ParquetFile(one_file).schema_arrow.field("event_ts").type).upper()
+    assert pq.ParquetFile(one_file).schema.column(7).physical_type == "INT64"
