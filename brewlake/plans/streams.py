@@ -79,8 +79,9 @@ def stream_restart_resume(spark: SparkSession, data_dir: str, slices: int = REST
 
 def event_time_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watermark the minute stream reaches after all messages: latest event time - 5 minutes."""
+    source = table_path(data_dir, "order_messages")
     return lateness.event_time_watermark(
-        spark, table_path(data_dir, "order_messages"), work_dir(spark, "watermark")
+        spark, source, work_dir(spark, "watermark"), parse_partitions=thin_archive_partitions(spark, source)
     )
 
 

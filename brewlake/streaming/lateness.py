@@ -26,13 +26,17 @@ def _micros(td: dt.timedelta) -> int:
     return int(td / dt.timedelta(microseconds=1))
 
 
-def stream_max_event_time(messages_stream: DataFrame, path: str, checkpoint: str) -> None:
+def stream_max_event_time(
+    messages_stream: DataFrame, path: str, checkpoint: str, parse_partitions: int | None = None
+) -> None:
     """Track the latest event time of a message stream as a one-row table at ``path``.
 
     A streaming global ``max`` kept in the state store; each micro-batch
     rewrites the row, so the table always holds the value the watermark is
     derived from. Runs until the stream is caught up.
     """
+    if parse_partitions:
+        messages_stream = messages_stream.repartition(parse_partitions)
     latest = to_bronze(messages_stream).agg(F.max("event_ts").alias("max_event_ts"))
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
@@ -55,10 +59,14 @@ def watermark_from(latest: DataFrame, delay: dt.timedelta = dt.timedelta(minutes
     )
 
 
-def event_time_watermark(spark, messages_path: str, work: str, delay=dt.timedelta(minutes=5)) -> DataFrame:
+def event_time_watermark(
+    spark, messages_path: str, work: str, delay=dt.timedelta(minutes=5), parse_partitions: int | None = None
+) -> DataFrame:
     """Stream the archived messages and return the watermark the minute stream reaches."""
     path = f"{work}/latest_event_time"
-    stream_max_event_time(archive_stream(spark, messages_path), path, f"{work}/_checkpoints/latest")
+    stream_max_event_time(
+        archive_stream(spark, messages_path), path, f"{work}/_checkpoints/latest", parse_partitions
+    )
     return watermark_from(spark.read.parquet(path), delay)
 
 
