@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.money import cents_sum
 from ..functions.times import MICROS_PER_MINUTE, minute_end, minute_start, on_utc_date, utc_date
 from ..schema import DAILY_COLUMNS, MINUTE_COLUMNS
+from .common import broadcast_if_small
 
 DEFAULT_DELAY = dt.timedelta(minutes=5)
 
@@ -106,9 +107,20 @@ def daily_backfill(orders: DataFrame) -> DataFrame:
 
 
 def kpis_for_dates(dates: DataFrame, orders: DataFrame) -> DataFrame:
-    """KPIs for each distinct date in ``dates`` (column ``date``), as single-date runs would give."""
-    wanted = dates.select("date").where(F.col("date").isNotNull()).distinct()
-    return fill_dates(wanted, daily_totals(orders))
+    """KPIs for each distinct date in ``dates`` (column ``date``), as single-date runs would give.
+
+    Orders are first semi-joined with the wanted dates (broadcast after a
+    bounded count; at most one row per calendar day), so only the requested
+    days are aggregated. When the orders carry the bronze ``event_date``
+    partition column the join is on it, which lets dynamic partition pruning
+    skip the folders of other dates.
+    """
+    wanted = broadcast_if_small(dates.select("date").where(F.col("date").isNotNull()).distinct())
+    if "event_date" in orders.columns:
+        relevant = orders.join(wanted.withColumnRenamed("date", "event_date"), "event_date", "left_semi")
+    else:
+        relevant = orders.join(wanted, utc_date("event_ts") == wanted["date"], "left_semi")
+    return fill_dates(wanted, daily_totals(relevant))
 
 
 def minute_revenue(orders: DataFrame) -> DataFrame:
