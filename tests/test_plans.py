@@ -62,3 +62,18 @@ def test_daily_job_on_streamed_bronze_prunes_date_folders(spark, sf0001, scratch
     one_file = glob.glob(os.path.join(paths.bronze, "event_date=*", "*.parquet"))[0]
     assert "TIMESTAMP" in str(pq.ParquetFile(one_file).schema_arrow.field("event_ts").type).upper()
     assert pq.ParquetFile(one_file).schema.column(7).physical_type == "INT64"
+
+
+@pytest.mark.parametrize(
+    "query",
+    [orders.store_daily_kpis, orders.product_daily_kpis, orders.duplicate_orders, orders.dedup_bronze,
+     messages.redelivered_messages, orders.unknown_product_orders],
+)
+def test_groups_are_combined_before_every_shuffle(spark, sf001, query):
+    """A hot key (one store, one repeated row) sends one partial row per task, not its rows."""
+    plan = _plan(query(spark, sf001))
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            below = "\n".join(lines[i + 1:i + 3])
+            assert "Aggregate" in below and ("partial_" in below or "functions=[]" in below), plan
