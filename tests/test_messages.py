@@ -36,7 +36,9 @@ def test_decode_payload_matches_python_replacement(spark, odd_dir):
     same_rows(messages.decode_payload_query(spark, odd_dir).collect(), expected)
 
 
-def test_malformed_messages_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_malformed_messages_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     expected = []
     for m in _message_rows(sf001):
         parsed = ref.parse_message(m["value"])
@@ -59,7 +61,9 @@ def test_key_store_mismatch_brute_force(spark, odd_dir):
     same_rows(messages.key_store_mismatch(spark, odd_dir).collect(), expected)
 
 
-def test_arrival_reports_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_arrival_reports_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     future, late = [], []
     for m in _message_rows(sf001):
         ts = ref.parse_message(m["value"])[7]
@@ -75,7 +79,9 @@ def test_arrival_reports_brute_force(spark, sf001):
     same_rows(messages.late_arrival_report(spark, sf001).collect(), late)
 
 
-def test_tumbling_window_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_tumbling_window_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     expected = []
     for m in _message_rows(sf001):
         ts = ref.parse_message(m["value"])[7]
