@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ..functions.messages import key_text
 from ..schema import BRONZE_COLUMNS, ORDER_FIELDS
+from ..session import checkpoint_root
+from .common import DIMENSION_BROADCAST_ROWS
 
 UNPARSED = "unparsed"
 MISSING_EVENT_TS = "missing_event_ts"
@@ -82,13 +84,32 @@ def malformed(parsed: DataFrame) -> DataFrame:
     )
 
 
-def redeliveries(messages: DataFrame) -> DataFrame:
+def redeliveries(messages: DataFrame, candidate_limit: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """Groups of byte-identical (key, value) messages with at least two copies.
 
     first_offset/first_timestamp belong to the earliest copy by broker time,
     ties broken by lower partition, then lower offset. ``min`` of a struct is
     algebraic, so the earliest copy is found without gathering the group.
+
+    Most messages are unique, so grouping all of them by their bytes would
+    shuffle the whole topic. A narrow pre-pass first counts a 64-bit digest of
+    (key, value) and keeps the digests seen at least twice; identical messages
+    share a digest, so no copy is missed, and a collision only adds a
+    candidate that the exact grouping then rejects. The candidates are
+    checkpointed and broadcast when at most ``candidate_limit``; then only
+    those messages move. Beyond that, every message is grouped exactly.
     """
+    checkpoint_root(messages.sparkSession)
+    digest = F.xxhash64("key", "value")
+    repeated = (
+        messages.groupBy(digest.alias("digest"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= 2)
+        .select("digest")
+        .checkpoint()
+    )
+    if repeated.limit(candidate_limit + 1).count() <= candidate_limit:
+        messages = messages.join(F.broadcast(repeated), digest == repeated["digest"], "left_semi")
     first = F.min(F.struct("timestamp", "partition", "offset"))
     return (
         messages.groupBy("key", "value")

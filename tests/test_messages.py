@@ -173,3 +173,14 @@ def test_encoded_json_is_compact_utf8_without_escapes(spark):
         '{"order_id":"o-1","store_id":"Café Ünter","product_id":"東京_latte","unit_price":3.5,'
         '"quantity":2,"total_price":7.0,"event_time":"2026-03-02T07:00:00.000000Z"}'
     )
+
+
+def test_redeliveries_without_candidate_broadcast_agree(spark, odd_dir):
+    from brewlake.operators import quality
+    from brewlake.plans.tables import order_messages
+
+    msgs = order_messages(spark, odd_dir)
+    filtered = quality.redeliveries(msgs).collect()
+    everything = quality.redeliveries(msgs, candidate_limit=0).collect()
+    same_rows(filtered, everything)
+    assert len(filtered) > 0
