@@ -52,17 +52,22 @@ def distinct_rows(orders: DataFrame) -> DataFrame:
     return orders.select(*BRONZE_COLUMNS).distinct()
 
 
-def duplicate_order_ids(orders: DataFrame) -> DataFrame:
+def duplicate_order_ids(orders: DataFrame, candidate_limit: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """(order_id, copies, distinct_rows) for non-null order ids seen at least twice.
 
-    Two algebraic aggregations: rows are first combined per distinct row, then
-    per id, so a hot id is spread over tasks instead of landing in one.
+    Ids are counted first (a narrow shuffle of the id alone); only rows of
+    repeated ids, broadcast-filtered when at most ``candidate_limit`` ids
+    repeat, are then grouped over all eight columns. Both aggregations combine
+    map-side, so a hot id is spread over tasks instead of landing in one.
     """
-    per_row = (
-        orders.where(F.col("order_id").isNotNull())
-        .groupBy(*BRONZE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
+    checkpoint_root(orders.sparkSession)
+    ids = orders.where(F.col("order_id").isNotNull())
+    repeated = (
+        ids.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("order_id").checkpoint()
     )
+    if repeated.limit(candidate_limit + 1).count() <= candidate_limit:
+        ids = ids.join(F.broadcast(repeated), "order_id", "left_semi")
+    per_row = ids.groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_row.groupBy("order_id")
         .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -168,3 +168,12 @@ def test_glob_scan_reads_plain_files_without_path_columns(spark, edge_orders, sc
     edge_orders.write.partitionBy("order_id").parquet(os.path.join(scratch_dir, "plain"))
     df = lake.parquet_glob_scan(spark, os.path.join(scratch_dir, "plain", "order_id=*"))
     assert "order_id" not in df.columns and df.count() == 7
+
+
+def test_duplicate_ids_without_candidate_broadcast_agree(spark, odd_dir):
+    from brewlake.operators import quality
+
+    bronze = spark.read.schema(BRONZE_SCHEMA).parquet(os.path.join(odd_dir, "bronze_orders.parquet"))
+    filtered = sorted(tuple(r) for r in quality.duplicate_order_ids(bronze).collect())
+    everything = sorted(tuple(r) for r in quality.duplicate_order_ids(bronze, candidate_limit=0).collect())
+    assert filtered == everything and filtered
