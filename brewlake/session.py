@@ -40,10 +40,11 @@ WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Apply session settings for the enclosed writes or query starts, then restore them.
+    """Apply session settings for the enclosed work, then restore them.
 
-    A streaming query copies the session settings when it starts, so settings
-    applied around ``start()`` stay with that query.
+    A streaming query copies the session settings on its own thread some time
+    after ``start()`` returns, so a stream must run to completion inside the
+    block (as ``streaming.ingest.start_ingest`` does for bounded runs).
     """
     previous = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():

@@ -103,7 +103,7 @@ def test_minute_source_choice(spark, sf0001, scratch_dir):
     assert jobs.minute_metrics(spark, missing, bronze).count() == from_bronze
     with pytest.raises(Exception):
         jobs.minute_metrics(spark, missing, bronze, "silver").count()
-    # A silver folder that holds only zero-row files: one late-night event, no closed minute.
+    # A silver folder that holds only zero-row files: one made-up event, so no minute closes.
     paths = IngestPaths.under(os.path.join(scratch_dir, "stream"))
     one = [(b"s", b'{"order_id":"x","total_price":1.0,"event_time":"2025-03-01T10:00:00Z"}', "orders", 0, 0,
             dt.datetime(2025, 3, 1, 10, tzinfo=dt.timezone.utc), 0)]
