@@ -77,3 +77,26 @@ def test_groups_are_combined_before_every_shuffle(spark, sf001, query):
         if "Exchange hashpartitioning" in line:
             below = "\n".join(lines[i + 1:i + 3])
             assert "Aggregate" in below and ("partial_" in below or "functions=[]" in below), plan
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from brewlake.operators.common import broadcast_if_small
+
+    big = spark.range(100).withColumnRenamed("id", "k")
+    probe = spark.range(1000).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in _plan(probe.join(broadcast_if_small(big, max_rows=100), "k"))
+        assert "BroadcastHashJoin" not in _plan(probe.join(broadcast_if_small(big, max_rows=99), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_spread_only_thin_inputs(spark):
+    from brewlake.operators.common import spread_thin_input
+
+    thin = spark.range(10).coalesce(1)
+    wide = spark.range(1000).repartition(16)
+    assert spread_thin_input(thin, target=8).rdd.getNumPartitions() == 8
+    assert "RoundRobinPartitioning(8)" not in _plan(spread_thin_input(wide, target=8))
+    assert spread_thin_input(wide, target=8).rdd.getNumPartitions() == 16
