@@ -32,8 +32,3 @@ def line_total(unit_price: Column | str, quantity: Column | str) -> Column:
     """Unit price times quantity rounded to cents, half away from zero on the decimal value."""
     price = _col(unit_price).try_cast("decimal(20,8)")
     return F.round(price * _col(quantity).cast("decimal(10,0)"), 2).cast("double")
-
-
-def same_cents(a: Column | str, b: Column | str) -> Column:
-    """The two amounts are equal once rounded to cents."""
-    return cents(a) == cents(b)

@@ -30,13 +30,6 @@ def with_event_date(orders: DataFrame, ts: str = "event_ts", name: str = "event_
     return orders.withColumn(name, utc_date(ts))
 
 
-def with_minute(orders: DataFrame, ts: str = "event_ts") -> DataFrame:
-    """Adds ``minute_start`` and ``minute_end`` of the UTC minute holding ``ts``."""
-    return orders.withColumn("minute_start", minute_start(ts)).withColumn(
-        "minute_end", minute_end("minute_start")
-    )
-
-
 def orders_on_date(orders: DataFrame, day: dt.date, ts: str = "event_ts") -> DataFrame:
     """Rows whose ``ts`` lies on UTC date ``day``; the range filter reaches the scan.
 
