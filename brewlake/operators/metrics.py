@@ -25,11 +25,6 @@ def _count() -> Column:
     return F.count(F.lit(1))
 
 
-def with_event_date(orders: DataFrame, ts: str = "event_ts", name: str = "event_date") -> DataFrame:
-    """Adds the UTC calendar date of ``ts``."""
-    return orders.withColumn(name, utc_date(ts))
-
-
 def orders_on_date(orders: DataFrame, day: dt.date, ts: str = "event_ts") -> DataFrame:
     """Rows whose ``ts`` lies on UTC date ``day``; the range filter reaches the scan.
 
