@@ -1,16 +1,17 @@
 """Replay an archived message topic into the ingest in arrival-time slices.
 
 Backfills and restart drills deliver the archive one slice of broker time at a
-time: each slice is appended as new files to a landing folder, and the ingest
-then runs until caught up on its checkpoints, as after an outage.
+time: each slice is written to its own folder below a landing folder, and the
+ingest then runs until caught up on its checkpoints, as after an outage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.bus import archive_stream
+from ..sources.bus import archive_batch, archive_stream
 from .ingest import IngestPaths, run_ingest_until_caught_up
 
 
@@ -36,19 +37,45 @@ def arrival_slice(messages: DataFrame, bounds: list[int], i: int) -> DataFrame:
     return messages.where(cond)
 
 
+def slice_folder(landing: str, i: int) -> str:
+    """Folder of arrival slice ``i`` below the landing folder."""
+    return f"{landing.rstrip('/')}/slice-{i:05d}"
+
+
+def slice_delivered(spark: SparkSession, folder: str) -> bool:
+    """Whether a slice folder holds committed messages.
+
+    A slice write that failed leaves no committed data file (only the
+    writer's hidden temporary folder), so it counts as not delivered.
+    """
+    try:
+        return not archive_batch(spark, folder).isEmpty()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def replay_with_restarts(
     messages: DataFrame, landing: str, paths: IngestPaths, slices: int = 4, **options
 ) -> int:
     """Deliver ``messages`` slice by slice, restarting the ingest after each one.
 
     Returns the number of runs. Every run starts fresh query objects on the same
-    checkpoints, so offsets, the watermark and open windows are restored.
+    checkpoints, so offsets, the watermark and open windows are restored. Each
+    slice lands in its own folder and is written only if that folder holds no
+    committed messages yet, so a replay restarted after a driver failure
+    resumes without delivering any message twice: the stream's checkpoint
+    already knows every file it consumed.
     """
     spark = messages.sparkSession
     bounds = arrival_bounds(messages, slices)
+    source = f"{landing.rstrip('/')}/slice-*"
     runs = 0
     for i in range(len(bounds) - 1):
-        arrival_slice(messages, bounds, i).write.mode("append").parquet(landing)
-        run_ingest_until_caught_up(archive_stream(spark, landing), paths, **options)
+        folder = slice_folder(landing, i)
+        if not slice_delivered(spark, folder):
+            arrival_slice(messages, bounds, i).write.mode("overwrite").parquet(folder)
+        run_ingest_until_caught_up(archive_stream(spark, source), paths, **options)
         runs += 1
     return runs

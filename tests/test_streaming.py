@@ -172,3 +172,13 @@ def test_ingest_over_odd_messages_matches_brute_force(spark, odd_dir):
     paths = streams.run_archive_ingest(spark, odd_dir)
     expected = [ref.parse_message(m["value"]) for m in pq.read_table(os.path.join(odd_dir, "order_messages.parquet")).to_pylist()]
     same_rows(lake.bronze_scan(spark, paths.bronze).collect(), expected)
+
+
+def test_replay_resumes_after_a_driver_restart(spark, sf0001, scratch_dir):
+    """Running the whole replay again on the same folders delivers nothing twice."""
+    messages_df = spark.read.schema(MESSAGE_SCHEMA).parquet(os.path.join(sf0001, "order_messages.parquet"))
+    landing, paths = os.path.join(scratch_dir, "landing"), IngestPaths.under(os.path.join(scratch_dir, "ingest"))
+    replay_with_restarts(messages_df, landing, paths, slices=2)
+    first = lake.bronze_scan(spark, paths.bronze).count()
+    replay_with_restarts(messages_df, landing, paths, slices=2)
+    assert lake.bronze_scan(spark, paths.bronze).count() == first == 1100
