@@ -7,6 +7,7 @@ import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from brewlake.schema import MESSAGE_SCHEMA
@@ -182,3 +183,51 @@ def test_replay_resumes_after_a_driver_restart(spark, sf0001, scratch_dir):
     first = lake.bronze_scan(spark, paths.bronze).count()
     replay_with_restarts(messages_df, landing, paths, slices=2)
     assert lake.bronze_scan(spark, paths.bronze).count() == first == 1100
+
+
+def _feed_files(spark, sf001, landing, delay):
+    """The events order feed as messages, split into three files by day, late orders delayed."""
+    from brewlake.functions.messages import encode_order_json, encode_store_key
+    from brewlake.operators.events_feed import order_feed
+
+    feed = order_feed(spark.read.parquet(os.path.join(sf001, "events.parquet")))
+    late = (F.col("order_id").cast("long") % 50) == 0
+    file_of = F.least(
+        F.lit(2), F.floor((F.dayofmonth("event_ts") - 1) / 10) + F.when(late, F.lit(delay)).otherwise(F.lit(0))
+    )
+    framed = feed.select(
+        encode_store_key().alias("key"), encode_order_json().alias("value"), file_of.cast("int").alias("file")
+    )
+    meta = [F.lit("orders").alias("topic"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+            F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")]
+    folders = []
+    for i in range(3):
+        folder = os.path.join(landing, f"file-{i}")
+        framed.where(F.col("file") == i).select("key", "value", *meta).coalesce(1).write.parquet(folder)
+        folders.append(folder)
+    return folders
+
+
+def _silver_run(spark, source, paths, max_files):
+    queries = run_ingest_until_caught_up(archive_stream(spark, source, max_files), paths, bronze=False)
+    return sum(op["numRowsDroppedByWatermark"] for p in queries[0].recentProgress for op in p["stateOperators"])
+
+
+@pytest.mark.parametrize("delay,restart,drops,rows", [(1, False, 0, 8960), (2, False, 67, 8904), (1, True, 134, 8850)])
+def test_feed_replay_drops_match_measured_values(spark, sf001, scratch_dir, delay, restart, drops, rows):
+    folders = _feed_files(spark, sf001, os.path.join(scratch_dir, "landing"), delay)
+    paths = IngestPaths.under(os.path.join(scratch_dir, "ingest"))
+    glob_all = os.path.join(scratch_dir, "landing", "file-*")
+    if restart:
+        dropped = 0
+        staged = os.path.join(scratch_dir, "staged")
+        for folder in folders:
+            os.makedirs(staged, exist_ok=True)
+            for name in sorted(os.listdir(folder)):
+                if name.endswith(".parquet"):
+                    os.link(os.path.join(folder, name), os.path.join(staged, os.path.basename(folder) + name))
+            dropped += _silver_run(spark, staged, paths, 1)
+    else:
+        dropped = _silver_run(spark, glob_all, paths, 1)
+    assert dropped == drops
+    assert lake.silver_scan(spark, paths.silver).count() == rows
