@@ -129,6 +129,17 @@ def parse_report_date(text: Column | str) -> Column:
     return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+def is_report_date(text: Column | str) -> Column:
+    """The text is an existing yyyy-MM-dd day (``parse_report_date`` is not null).
+
+    Written as a plain conjunction with the pattern match on top, which the
+    optimizer recognises as a selective filter: joining its result with a
+    date-partitioned table lets dynamic partition pruning skip other dates.
+    """
+    t = _col(text)
+    return t.rlike(ISO_DATE_PATTERN) & F.try_to_date(t, "yyyy-MM-dd").isNotNull()
+
+
 def check_report_date(text: str | None) -> dt.date:
     """Validate one requested date on the driver before any data is read.
 

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.times import check_report_date, parse_report_date
+from ..functions.times import check_report_date, is_report_date, parse_report_date
 from ..operators import metrics, quality
 from ..schema import BRONZE_COLUMNS, MINUTE_COLUMNS
 from ..session import WRITE_SETTINGS, settings
@@ -51,7 +51,7 @@ def daily_kpis_for_dates(
     dated = valid_report_dates(requests)
     if rejected_path:
         dated.where(F.col("date").isNull()).select("run_id", "ds").write.mode("overwrite").parquet(rejected_path)
-    wanted = dated.where(F.col("date").isNotNull()).select("date").distinct()
+    wanted = dated.where(is_report_date("ds")).select("date").distinct()
     lake.write_gold_dates(metrics.kpis_for_dates(wanted, bronze), gold_root)
     return lake.gold_scan(bronze.sparkSession, gold_root).join(wanted, "date", "left_semi")
 

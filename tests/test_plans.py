@@ -100,3 +100,24 @@ def test_spread_only_thin_inputs(spark):
     assert spread_thin_input(thin, target=8).rdd.getNumPartitions() == 8
     assert "RoundRobinPartitioning(8)" not in _plan(spread_thin_input(wide, target=8))
     assert spread_thin_input(wide, target=8).rdd.getNumPartitions() == 16
+
+
+def test_requested_dates_prune_bronze_folders_dynamically(spark, sf0001, scratch_dir):
+    import os
+
+    from brewlake.functions.times import is_report_date
+    from brewlake.operators import metrics
+    from brewlake.plans import jobs
+    from brewlake.sources import lake
+    from brewlake.sources.bus import archive_stream
+    from brewlake.streaming.ingest import IngestPaths, run_ingest_until_caught_up
+
+    paths = IngestPaths.under(scratch_dir)
+    run_ingest_until_caught_up(archive_stream(spark, os.path.join(sf0001, "order_messages.parquet")), paths, silver=False)
+    requests = spark.read.parquet(os.path.join(sf0001, "report_requests.parquet"))
+    wanted = jobs.valid_report_dates(requests).where(is_report_date("ds")).select("date")
+    pruned = metrics.kpis_for_dates(wanted, lake.bronze_scan(spark, paths.bronze, with_event_date=True))
+    rows = sorted(tuple(r) for r in pruned.collect())
+    assert "dynamicpruning" in _plan(pruned).lower()
+    plain = metrics.kpis_for_dates(wanted, lake.bronze_scan(spark, paths.bronze))
+    assert rows == sorted(tuple(r) for r in plain.collect())
