@@ -1,11 +1,12 @@
 """Streaming ingest of order messages.
 
-One parsed stream feeds two queries, each with its own checkpoint:
+Two queries, each with its own checkpoint:
 
-* bronze: every parsed message appended to Parquet, partitioned by UTC event
-  date, with no filter or deduplication;
-* silver: revenue per one-minute event-time window under a watermark, written
-  once per window in append mode when the watermark passes the window's end.
+* bronze: every message parsed once and appended to Parquet, partitioned by
+  UTC event date, with no filter or deduplication;
+* silver: revenue per one-minute event-time window under a watermark, over the
+  committed bronze rows (the same parsed rows), written once per window in
+  append mode when the watermark passes the window's end.
 
 Both restart from their checkpoints without losing or repeating output. The
 message stream may come from Kafka (``sources.bus.kafka_stream``) or from an
@@ -25,9 +26,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 from ..functions.money import cents_sum
 from ..functions.times import utc_date
 from ..operators.parsing import to_bronze
-from ..sources.lake import BRONZE_PARTITION
 from ..schema import BRONZE_COLUMNS, BRONZE_SCHEMA
 from ..session import WRITE_SETTINGS, settings
+from ..sources.lake import BRONZE_PARTITION
 
 # Bronze as stored: the eight bronze columns plus the date partition column.
 BRONZE_STORED_SCHEMA = StructType(BRONZE_SCHEMA.fields + [StructField(BRONZE_PARTITION, DateType())])
