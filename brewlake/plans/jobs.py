@@ -6,7 +6,6 @@ folder written by the ingest stream or on any table with the bronze columns.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.errors import AnalysisException
