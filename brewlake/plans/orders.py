@@ -9,6 +9,8 @@ from ..functions.messages import encode_order_json, encode_store_key, format_eve
 from ..functions.money import line_total as line_total_expr
 from ..functions.times import check_report_date, minute_end, minute_start, parse_report_date, utc_date
 from ..operators import metrics, pricing, quality
+from ..schema import BRONZE_SCHEMA
+from ..sources import lake
 from ..sources.bus import order_messages as message_frames
 from . import tables
 from .tables import REPORT_DATE
@@ -25,6 +27,8 @@ UTC_MINUTE = "(date_trunc('minute', event_ts AT TIME ZONE 'UTC') AT TIME ZONE 'U
 
 ORDERS_ON_REPORT_DATE_SQL = f"SELECT * FROM bronze_orders WHERE {ON_REPORT_DATE}"
 
+ALL_ORDERS_SQL = "SELECT * FROM bronze_orders"
+
 DAILY_ORDER_COUNT_SQL = (
     f"SELECT DATE '2026-03-15' AS date, COUNT(*) AS orders_count FROM bronze_orders WHERE {ON_REPORT_DATE}"
 )
@@ -184,6 +188,11 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.bronze_orders(spark, data_dir)
 
 
+def parquet_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every plain Parquet file of the bronze history matched by a glob, read as one table."""
+    return lake.parquet_glob_scan(spark, tables.table_path(data_dir, "bronze_orders*"), BRONZE_SCHEMA)
+
+
 def filter_event_date(spark: SparkSession, data_dir: str, day: str = REPORT_DATE) -> DataFrame:
     """Bronze rows whose event instant falls on UTC date ``day``."""
     return metrics.orders_on_date(_orders(spark, data_dir), check_report_date(day))
