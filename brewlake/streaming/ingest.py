@@ -96,8 +96,17 @@ def start_bronze(
     checkpoint: str,
     available_now: bool = False,
     processing_time: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Append every parsed message to Parquet under ``path``, partitioned by UTC event date."""
+    """Append every parsed message to Parquet under ``path``, partitioned by UTC event date.
+
+    Each write task writes one file per date it holds. ``files_per_batch``
+    shuffles the parsed rows of a micro-batch over that many write tasks, so a
+    cluster with many parse tasks and frequent triggers does not leave a
+    swarm of small files; the parse itself keeps its full parallelism.
+    """
+    if files_per_batch:
+        parsed = parsed.repartition(files_per_batch)
     writer = (
         parsed.withColumn(BRONZE_PARTITION, utc_date("event_ts"))
         .writeStream.format("parquet")
@@ -164,6 +173,7 @@ def start_ingest(
     silver: bool = True,
     parse_partitions: int | None = None,
     state_partitions: int | None = DEFAULT_STATE_PARTITIONS,
+    files_per_batch: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the bronze and silver queries; messages are read and parsed once.
 
@@ -175,6 +185,7 @@ def start_ingest(
     ``parse_partitions`` round-robins each micro-batch's raw messages over that
     many tasks before parsing; use it when the source delivers fewer splits
     than there are cores (a topic with few partitions, a small archive file).
+    ``files_per_batch`` bounds the bronze files a micro-batch writes per date.
 
     A streaming query copies the session settings on its own thread after it
     starts. A bounded run (``available_now``) therefore holds the
@@ -190,7 +201,9 @@ def start_ingest(
     def start_all() -> list[StreamingQuery]:
         queries = []
         if bronze:
-            q = start_bronze(parsed, paths.bronze, paths.bronze_checkpoint, available_now, processing_time)
+            q = start_bronze(
+                parsed, paths.bronze, paths.bronze_checkpoint, available_now, processing_time, files_per_batch
+            )
             if available_now:
                 q.awaitTermination()
             queries.append(q)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -231,3 +232,14 @@ def test_feed_replay_drops_match_measured_values(spark, sf001, scratch_dir, dela
         dropped = _silver_run(spark, glob_all, paths, 1)
     assert dropped == drops
     assert lake.silver_scan(spark, paths.silver).count() == rows
+
+
+def test_bronze_files_per_batch_bounds_the_file_count(spark, sf0001, scratch_dir):
+    import glob as globmod
+
+    paths = IngestPaths.under(scratch_dir)
+    source = os.path.join(sf0001, "order_messages.parquet")
+    run_ingest_until_caught_up(archive_stream(spark, source), paths, silver=False, parse_partitions=8, files_per_batch=2)
+    per_date = Counter(os.path.basename(os.path.dirname(f)) for f in globmod.glob(os.path.join(paths.bronze, "*", "*.parquet")))
+    assert max(per_date.values()) <= 2
+    assert lake.bronze_scan(spark, paths.bronze).count() == 1100
