@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from ..functions.messages import clean_order, order_columns, parse_event_time as parse_time
 from ..operators import metrics, quality
-from ..operators.parsing import decoded_messages, parse_messages as parse_all, parsed_records, parsed_records_with_text
+from ..operators.parsing import (
+    computed_once,
+    decoded_messages,
+    parse_messages as parse_all,
+    parsed_records,
+    parsed_records_with_text,
+)
 from ..streaming.lateness import late_drops
 from . import tables
 
@@ -73,7 +79,7 @@ def malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that parse to nothing or lack a readable event time, with the reason."""
     records = parsed_records_with_text(_messages(spark, data_dir), "partition", "offset")
     flat = records.select("partition", "offset", "json_str", *order_columns("order"))
-    parsed = flat.withColumn("event_ts", parse_time("event_time"))
+    parsed = flat.withColumn("event_ts", computed_once(parse_time("event_time")))
     return quality.malformed(parsed)
 
 
