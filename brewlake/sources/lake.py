@@ -114,11 +114,18 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def replace_table(df: DataFrame, database: str, name: str) -> DataFrame:
-    """Materialise ``df`` as table ``database.name``, replacing any earlier version entirely."""
+    """Materialise ``df`` as table ``database.name``, replacing any earlier version entirely.
+
+    The table's files live at an explicit path inside the database folder, so a
+    rebuild also works from a new session whose catalog no longer lists the
+    table (as with Spark's in-memory catalog) while its folder remains.
+    """
+    spark = df.sparkSession
     qualified = f"`{database}`.`{name}`"
-    with settings(df.sparkSession, WRITE_SETTINGS):
-        df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
-    return df.sparkSession.table(qualified)
+    location = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}"
+    with settings(spark, WRITE_SETTINGS):
+        df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(qualified)
+    return spark.table(qualified)
 
 
 def _write_report(typed: DataFrame, order_by: str, text: list, path: str) -> None:

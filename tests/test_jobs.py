@@ -177,3 +177,13 @@ def test_duplicate_ids_without_candidate_broadcast_agree(spark, odd_dir):
     filtered = sorted(tuple(r) for r in quality.duplicate_order_ids(bronze).collect())
     everything = sorted(tuple(r) for r in quality.duplicate_order_ids(bronze, candidate_limit=0).collect())
     assert filtered == everything and filtered
+
+
+def test_table_rebuild_when_catalog_forgot_the_table(spark, scratch_dir):
+    """A second catalog entry over the same folder stands for a new session's in-memory catalog."""
+    location = os.path.join(scratch_dir, "snap.db")
+    lake.ensure_database(spark, "snap_first", location)
+    assert lake.replace_table(spark.range(5), "snap_first", "t").count() == 5
+    lake.ensure_database(spark, "snap_second", location)
+    assert lake.replace_table(spark.range(7), "snap_second", "t").count() == 7
+    assert spark.read.parquet(os.path.join(location, "t")).count() == 7
