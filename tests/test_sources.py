@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-
 from brewlake.sources.bus import archive_stream, exact_glob, kafka_stream
 
 
