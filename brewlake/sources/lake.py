@@ -22,9 +22,9 @@ from ..schema import BRONZE_COLUMNS, BRONZE_SCHEMA, DAILY_COLUMNS, DAILY_SCHEMA,
 from ..session import WRITE_SETTINGS, settings
 
 GOLD_PARTITION = "day"
-
-
 BRONZE_PARTITION = "event_date"
+# Bronze as stored by the ingest: the eight bronze columns plus the date partition column.
+BRONZE_STORED_SCHEMA = StructType(BRONZE_SCHEMA.fields + [StructField(BRONZE_PARTITION, DateType())])
 
 
 def bronze_scan(spark: SparkSession, path: str, with_event_date: bool = False) -> DataFrame:
@@ -35,9 +35,8 @@ def bronze_scan(spark: SparkSession, path: str, with_event_date: bool = False) -
     ``with_event_date`` the ``event_date`` partition column is kept, so date
     filters (``operators.metrics.orders_on_date``) prune whole folders.
     """
-    stored = StructType(BRONZE_SCHEMA.fields + [StructField(BRONZE_PARTITION, DateType())])
     columns = BRONZE_COLUMNS + ([BRONZE_PARTITION] if with_event_date else [])
-    return spark.read.schema(stored).parquet(path).select(*columns)
+    return spark.read.schema(BRONZE_STORED_SCHEMA).parquet(path).select(*columns)
 
 
 def parquet_glob_scan(spark: SparkSession, pattern: str, schema: StructType | None = None) -> DataFrame:

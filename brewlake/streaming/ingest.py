@@ -21,17 +21,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.money import cents_sum
 from ..functions.times import utc_date
 from ..operators.parsing import to_bronze
-from ..schema import BRONZE_COLUMNS, BRONZE_SCHEMA
+from ..schema import BRONZE_COLUMNS
 from ..session import WRITE_SETTINGS, settings
-from ..sources.lake import BRONZE_PARTITION
+from ..sources.lake import BRONZE_PARTITION, BRONZE_STORED_SCHEMA
 
-# Bronze as stored: the eight bronze columns plus the date partition column.
-BRONZE_STORED_SCHEMA = StructType(BRONZE_SCHEMA.fields + [StructField(BRONZE_PARTITION, DateType())])
 DEFAULT_WINDOW = "1 minute"
 DEFAULT_DELAY = "5 minutes"
 # State-store partitions of the minute aggregate. Rows are combined per minute
