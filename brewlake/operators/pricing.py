@@ -45,12 +45,12 @@ def reprice(orders: DataFrame, products: DataFrame) -> DataFrame:
 def price_mismatches(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders of known products whose sent price or total disagrees with the catalog, to the cent.
 
-    Only rows with unit_price, quantity and total_price all present are judged.
+    Only rows with unit_price, quantity and total_price all present are checked.
     """
-    judged = orders.where(
+    complete = orders.where(
         F.col("unit_price").isNotNull() & F.col("quantity").isNotNull() & F.col("total_price").isNotNull()
     )
-    known = judged.join(broadcast_if_small(catalog_prices(products)), "product_id", "inner")
+    known = complete.join(broadcast_if_small(catalog_prices(products)), "product_id", "inner")
     checked = known.select(
         "order_id",
         "product_id",

@@ -30,7 +30,7 @@ def with_validation(orders: DataFrame) -> DataFrame:
     """Adds ``valid`` and ``reason``; a row is valid when all eight bronze columns are set.
 
     reason is null for valid rows, else ``unparsed`` (all eight null), else
-    ``missing_event_ts``, else ``missing_field``. Values are not judged further.
+    ``missing_event_ts``, else ``missing_field``. Values are not checked further.
     """
     present = [F.col(c).isNotNull() for c in BRONZE_COLUMNS]
     all_set = present[0]
