@@ -243,3 +243,31 @@ def test_bronze_files_per_batch_bounds_the_file_count(spark, sf0001, scratch_dir
     per_date = Counter(os.path.basename(os.path.dirname(f)) for f in globmod.glob(os.path.join(paths.bronze, "*", "*.parquet")))
     assert max(per_date.values()) <= 2
     assert lake.bronze_scan(spark, paths.bronze).count() == 1100
+
+
+def test_continuous_ingest_feeds_both_sinks(spark, sf0001, scratch_dir):
+    import time
+
+    from brewlake.streaming.ingest import ingest_settings, start_ingest
+
+    saved = {k: spark.conf.get(k) for k in ingest_settings()}
+    paths = IngestPaths.under(scratch_dir)
+    source = os.path.join(sf0001, "order_messages.parquet")
+    queries = start_ingest(archive_stream(spark, source), paths, processing_time="1 second")
+    try:
+        expected = closed_minute_revenue(messages.parse_messages(spark, sf0001)).count()
+        deadline = time.time() + 120
+        while time.time() < deadline:
+            for q in queries:
+                q.processAllAvailable()
+            if lake.silver_scan(spark, paths.silver).count() == expected:
+                break
+            time.sleep(1)
+        assert lake.bronze_scan(spark, paths.bronze).count() == 1100
+        assert lake.silver_scan(spark, paths.silver).count() == expected
+        assert all(q.isActive for q in queries)
+    finally:
+        for q in queries:
+            q.stop()
+        for key, value in saved.items():
+            spark.conf.set(key, value)
