@@ -105,3 +105,31 @@ def test_late_drops_match_a_direct_simulation(spark, events, block):
         top = max(r[6] for r in by_batch[batch])
         seen = top if seen is None else max(seen, top)
     assert got == expected
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 40 * 86400 - 1)),
+                          st.one_of(st.none(), st.integers(-500, 5000).map(lambda c: c / 100))), max_size=60))
+def test_backfill_matches_a_direct_computation(spark, orders):
+    from brewlake.operators.metrics import daily_backfill
+
+    # Made-up orders: (seconds after 2026-03-01 or no time, total price or none).
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(None if s is None else base + dt.timedelta(seconds=s), p) for s, p in orders]
+    df = spark.createDataFrame(rows, "event_ts timestamp, total_price double")
+    got = [tuple(r) for r in daily_backfill(df).orderBy("date").collect()]
+    days = {}
+    for ts, price in rows:
+        if ts is not None:
+            count, cents = days.get(ts.date(), (0, None))
+            if price is not None:
+                cents = (cents or 0) + int(Decimal(repr(price)).quantize(Decimal("0.01"), ROUND_HALF_UP) * 100)
+            days[ts.date()] = (count + 1, cents)
+    expected = []
+    if days:
+        day, last = min(days), max(days)
+        while day <= last:
+            count, cents = days.get(day, (0, None))
+            expected.append((day, count, None if cents is None else cents / 100))
+            day += dt.timedelta(days=1)
+    assert got == expected
