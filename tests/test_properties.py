@@ -133,3 +133,32 @@ def test_backfill_matches_a_direct_computation(spark, orders):
             expected.append((day, count, None if cents is None else cents / 100))
             day += dt.timedelta(days=1)
     assert got == expected
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3 * 3600 * 10**6)),
+                          st.one_of(st.none(), st.integers(-500, 5000).map(lambda c: c / 100))), max_size=60))
+def test_minute_revenue_and_closed_minutes(spark, orders):
+    from brewlake.operators.metrics import closed_minute_revenue, minute_revenue
+
+    # Made-up orders: (microseconds after 2026-03-01 or no time, total price or none).
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(None if m is None else base + dt.timedelta(microseconds=m), p) for m, p in orders]
+    df = spark.createDataFrame(rows, "event_ts timestamp, total_price double")
+    minutes = {}
+    for ts, price in rows:
+        start = None if ts is None else ts.replace(second=0, microsecond=0)
+        cents = minutes.get(start, None)
+        if price is not None:
+            cents = (cents or 0) + int(Decimal(repr(price)).quantize(Decimal("0.01"), ROUND_HALF_UP) * 100)
+        minutes[start] = cents
+    expected = {(norm(s), None if c is None else c / 100) for s, c in minutes.items()}
+    got = {(norm(r.minute_start), r.revenue) for r in minute_revenue(df).collect()}
+    assert got == expected
+    times = [ts for ts, _ in rows if ts is not None]
+    closed = set()
+    if times:
+        watermark = max(times) - dt.timedelta(minutes=5)
+        closed = {(norm(s), None if c is None else c / 100) for s, c in minutes.items()
+                  if s is not None and s + dt.timedelta(minutes=1) <= watermark}
+    assert {(norm(r.minute_start), r.revenue) for r in closed_minute_revenue(df).collect()} == closed
