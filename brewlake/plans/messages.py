@@ -51,6 +51,12 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed(spark, data_dir, "partition", "offset")
 
 
+def flat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(partition, offset) and the seven parsed order fields, flattened, for every message."""
+    records = parsed_records(_messages(spark, data_dir), "partition", "offset")
+    return records.select("partition", "offset", *order_columns("order"))
+
+
 def parse_event_time_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """(partition, offset, event_time, event_ts) for every message."""
     records = parsed_records(_messages(spark, data_dir), "partition", "offset")

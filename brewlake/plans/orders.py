@@ -208,6 +208,11 @@ def daily_revenue(spark: SparkSession, data_dir: str, day: str = REPORT_DATE) ->
     return metrics.kpis_for_date(_orders(spark, data_dir), check_report_date(day)).select("date", "revenue_usd")
 
 
+def one_day_kpis(spark: SparkSession, data_dir: str, day: str = REPORT_DATE) -> DataFrame:
+    """(date, orders_count, revenue_usd) of one UTC date, the date label put before the KPIs."""
+    return metrics.kpis_for_date(_orders(spark, data_dir), check_report_date(day))
+
+
 def minute_revenue_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per UTC minute over the whole history; one null minute for unparsed times."""
     return metrics.minute_revenue(_orders(spark, data_dir))

@@ -184,3 +184,9 @@ def test_redeliveries_without_candidate_broadcast_agree(spark, odd_dir):
     everything = quality.redeliveries(msgs, candidate_limit=0).collect()
     same_rows(filtered, everything)
     assert len(filtered) > 0
+
+
+def test_flat_orders_are_the_parsed_rows_without_the_instant(spark, odd_dir):
+    flat = messages.flat_orders(spark, odd_dir).collect()
+    parsed = messages.parse_messages(spark, odd_dir).drop("event_ts").collect()
+    same_rows(flat, parsed)

@@ -35,6 +35,7 @@ CASES = {
     "target_date": (orders.target_date, orders.TARGET_DATE_SQL, False),
     "category_daily_kpis": (orders.category_daily_kpis, orders.CATEGORY_DAILY_KPIS_SQL, False),
     "parquet_glob_scan": (orders.parquet_glob_scan, orders.ALL_ORDERS_SQL, False),
+    "one_day_kpis": (orders.one_day_kpis, orders.DAILY_KPIS_SQL, False),
     "redelivered_messages": (messages.redelivered_messages, messages.REDELIVERED_MESSAGES_SQL, False),
     "events_order_feed": (events.events_order_feed, events.EVENTS_ORDER_FEED_SQL, False),
     "events_daily_kpis": (events.events_daily_kpis, events.EVENTS_DAILY_KPIS_SQL, False),
