@@ -15,6 +15,7 @@ from brewlake.functions.times import parse_event_time, utc_text
 from . import reference_parser as ref
 from .conftest import norm
 
+# Made-up event-time texts: well-formed, malformed and arbitrary strings.
 two = st.integers(0, 99).map(lambda n: f"{n:02d}")
 year = st.integers(0, 9999).map(lambda n: f"{n:04d}")
 fraction = st.one_of(st.just(""), st.integers(1, 8).flatmap(lambda k: st.text("0123456789", min_size=k, max_size=k).map(lambda d: "." + d)))
