@@ -14,7 +14,9 @@ Subpackages:
 * ``sources``    scans and sinks: message archives and brokers, bronze, gold
   CSV, catalog tables, CSV reports.
 * ``streaming``  Structured Streaming ingest of messages into bronze and silver.
-* ``plans``      the named queries, each a function of ``(spark, data_dir)``.
+* ``plans``      the named queries, each a function of ``(spark, data_dir)``, and
+  the batch jobs (gold KPIs, minute-source choice, snapshot).
+* ``cli``        command-line entry for the scheduled jobs: ingest, daily, snapshot.
 """
 
 __all__ = ["schema", "session"]
