@@ -187,3 +187,13 @@ def test_table_rebuild_when_catalog_forgot_the_table(spark, scratch_dir):
     lake.ensure_database(spark, "snap_second", location)
     assert lake.replace_table(spark.range(7), "snap_second", "t").count() == 7
     assert spark.read.parquet(os.path.join(location, "t")).count() == 7
+
+
+def test_minute_source_other_read_errors_fail(spark, edge_orders, scratch_dir):
+    silver = os.path.join(scratch_dir, "silver")
+    os.makedirs(silver)
+    # A made-up corrupt data file: not Parquet at all.
+    with open(os.path.join(silver, "part-00000.parquet"), "wb") as f:
+        f.write(b"not a parquet file")
+    with pytest.raises(Exception):
+        jobs.minute_metrics(spark, silver, edge_orders).collect()
