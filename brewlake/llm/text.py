@@ -88,7 +88,7 @@ class Block:
 
 
 def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a binary column without nulls into blocks of about ``limit`` bytes; a longer row stays whole."""
+    """Cut a binary column without nulls into blocks of about ``limit`` bytes, or into single rows if it is 0; a longer row stays whole."""
     if not len(column):
         return
     wide = pa.types.is_large_binary(column.type) or pa.types.is_large_string(column.type)
@@ -97,7 +97,7 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1) if limit else first + 1
         yield Block(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 
