@@ -189,7 +189,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 held += [words_of(block, fold_case=True).hashes, np.full(len(block), END)]
-                if sum(map(len, held)) > 4_000_000:
+                if sum(map(len, held)) > 2_000_000:
                     yield emit()
         yield emit()
 
@@ -319,7 +319,7 @@ def document_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
                 ids += batch.column(0).slice(first, len(found)).to_pylist()
                 rows += found
                 held += sum(map(len, found))
-                if held > 3_000_000:
+                if held > 1_500_000:
                     yield from scored(ids, rows)
                     ids, rows, held = [], [], 0
         if rows:
