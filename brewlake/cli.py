@@ -31,6 +31,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--until-caught-up", action="store_true", help="stop once everything available is processed")
     ingest.add_argument("--trigger", default=None, help="processing-time trigger, e.g. '1 minute'")
     ingest.add_argument("--files-per-batch", type=int, default=None)
+    ingest.add_argument("--max-files-per-trigger", type=int, default=None, help="archive files in one micro-batch")
+    ingest.add_argument("--starting-offsets", default="latest", help="where a new query starts in the topic")
+    ingest.add_argument("--min-partitions", type=int, default=None, help="least read tasks for the topic")
+    ingest.add_argument("--max-offsets-per-trigger", type=int, default=None, help="messages in one micro-batch")
 
     daily = jobs.add_parser("daily", help="write one date's gold KPI row")
     daily.add_argument("--root", required=True)
@@ -54,9 +58,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     paths = IngestPaths.under(args.root)
     if args.job == "ingest":
         if args.kafka:
-            messages = kafka_stream(spark, args.kafka, args.topic)
+            messages = kafka_stream(
+                spark, args.kafka, args.topic, args.starting_offsets, args.min_partitions, args.max_offsets_per_trigger
+            )
         else:
-            messages = archive_stream(spark, args.archive)
+            messages = archive_stream(spark, args.archive, args.max_files_per_trigger)
         if args.until_caught_up:
             run_ingest_until_caught_up(messages, paths, files_per_batch=args.files_per_batch)
         else:

@@ -2,7 +2,7 @@
 
 Prices travel as doubles. Summing doubles gives totals whose last digits depend
 on row order, so every sum here first rounds each value to cents as a
-DECIMAL(18,2), adds exactly, and returns a double. NaN, infinities and values
+DECIMAL(28,2), adds exactly, and returns a double. NaN, infinities and values
 too large for the decimal count as missing.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS = "decimal(18,2)"
+CENTS = "decimal(28,2)"
 
 
 def _col(c: Column | str) -> Column:
@@ -19,7 +19,7 @@ def _col(c: Column | str) -> Column:
 
 
 def cents(amount: Column | str) -> Column:
-    """A double amount rounded half away from zero to cents, as DECIMAL(18,2)."""
+    """A double amount rounded half away from zero to cents, as DECIMAL(28,2)."""
     return _col(amount).try_cast(CENTS)
 
 
@@ -30,5 +30,6 @@ def cents_sum(amount: Column | str) -> Column:
 
 def line_total(unit_price: Column | str, quantity: Column | str) -> Column:
     """Unit price times quantity rounded to cents, half away from zero on the decimal value."""
-    price = _col(unit_price).try_cast("decimal(20,8)")
+    # The product keeps all digits of the price, so it is rounded once.
+    price = _col(unit_price).try_cast("decimal(27,14)")
     return F.round(price * _col(quantity).cast("decimal(10,0)"), 2).cast("double")

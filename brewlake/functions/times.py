@@ -22,7 +22,7 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 # Groups: 1 date, 2 hours and minutes, 3 seconds and fraction, 4 zone.
 EVENT_TIME_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2})"
-    r"(:[0-9]{2}(?:\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(:[0-9]{2}(?:\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 # A report date is exactly yyyy-MM-dd in ASCII digits.

@@ -207,12 +207,12 @@ def reconcile_minutes_with_orders(orders: DataFrame, minutes: DataFrame) -> Data
     series = (
         minutes.where(F.col("minute_start").isNotNull())
         .groupBy(utc_date("minute_start").alias("date"))
-        .agg(F.sum(F.col("revenue").try_cast("decimal(18,2)")).cast("double").alias("silver_revenue"))
+        .agg(F.sum(F.col("revenue").try_cast("decimal(28,2)")).cast("double").alias("silver_revenue"))
     )
     joined = history.join(series, "date", "full")
     withheld = (
-        F.coalesce(F.col("bronze_revenue").try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
-        - F.coalesce(F.col("silver_revenue").try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
+        F.coalesce(F.col("bronze_revenue").try_cast("decimal(28,2)"), F.lit(0).cast("decimal(28,2)"))
+        - F.coalesce(F.col("silver_revenue").try_cast("decimal(28,2)"), F.lit(0).cast("decimal(28,2)"))
     ).cast("double")
     return joined.select("date", "bronze_revenue", "silver_revenue", withheld.alias("withheld"))
 
@@ -231,10 +231,10 @@ def withheld_minutes(orders: DataFrame, minutes: DataFrame) -> DataFrame:
         .agg(cents_sum("total_price").alias("bronze_revenue"))
     )
     series = minutes.select("minute_start", F.col("revenue").alias("silver_revenue"))
-    zero = F.lit(0).cast("decimal(18,2)")
+    zero = F.lit(0).cast("decimal(28,2)")
     withheld = (
-        F.coalesce(F.col("bronze_revenue").try_cast("decimal(18,2)"), zero)
-        - F.coalesce(F.col("silver_revenue").try_cast("decimal(18,2)"), zero)
+        F.coalesce(F.col("bronze_revenue").try_cast("decimal(28,2)"), zero)
+        - F.coalesce(F.col("silver_revenue").try_cast("decimal(28,2)"), zero)
     )
     return (
         history.join(series, "minute_start", "full")

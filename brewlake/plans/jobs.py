@@ -94,17 +94,18 @@ def minute_metrics(spark: SparkSession, silver_path: str, bronze: DataFrame, sou
 
 
 def write_validation(bronze: DataFrame, root: str) -> DataFrame:
-    """Split bronze into ``valid=true`` (validated) and ``valid=false`` (quarantine) folders.
+    """Write the complete rows to table ``validated`` and the others, with a reason, to ``quarantine``.
 
-    One pass over bronze writes both tables; returns every row with ``valid``
-    and ``reason`` as written.
+    Both are Parquet folders below ``root``; returns the rows of both with
+    ``valid`` and ``reason``.
     """
     checked = quality.with_validation(bronze)
-    with settings(bronze.sparkSession, WRITE_SETTINGS):
-        checked.write.mode("overwrite").partitionBy("valid").parquet(root)
-    written = bronze.sparkSession.read.parquet(root)
-    # Partition values are read back as text; booleans are not inferred from paths.
-    return written.select(*BRONZE_COLUMNS, F.col("valid").cast("boolean").alias("valid"), "reason")
+    spark, validated, quarantine = bronze.sparkSession, os.path.join(root, "validated"), os.path.join(root, "quarantine")
+    with settings(spark, WRITE_SETTINGS):
+        checked.where("valid").select(*BRONZE_COLUMNS).write.mode("overwrite").parquet(validated)
+        checked.where("not valid").select(*BRONZE_COLUMNS, "reason").write.mode("overwrite").parquet(quarantine)
+    good = spark.read.parquet(validated).withColumns({"valid": F.lit(True), "reason": F.lit(None).cast("string")})
+    return good.unionByName(spark.read.parquet(quarantine).withColumn("valid", F.lit(False))).select(*BRONZE_COLUMNS, "valid", "reason")
 
 
 def snapshot_export(
@@ -125,11 +126,14 @@ def snapshot_export(
     """
     spark = bronze.sparkSession
     day = check_report_date(report_day)
-    lake.ensure_database(spark, database, os.path.join(snapshot_root, f"{database}.db"))
-    lake.replace_table(bronze.select(*BRONZE_COLUMNS), database, "orders")
+    # Missing gold must fail before any table of the last snapshot is replaced.
+    gold = lake.gold_scan(spark, gold_root)
+    folder = os.path.join(snapshot_root, f"{database}.db")
+    lake.ensure_database(spark, database, folder)
+    lake.replace_table(bronze.select(*BRONZE_COLUMNS), database, "orders", folder)
     orders = spark.table(f"`{database}`.`orders`")
-    minutes = lake.replace_table(minute_metrics(spark, silver_path, orders, minute_source), database, "minute_metrics")
-    daily = lake.replace_table(lake.gold_scan(spark, gold_root), database, "daily_kpis")
+    minutes = lake.replace_table(minute_metrics(spark, silver_path, orders, minute_source), database, "minute_metrics", folder)
+    daily = lake.replace_table(gold, database, "daily_kpis", folder)
     reports = os.path.join(snapshot_root, "reports")
     lake.export_daily_report(daily, os.path.join(reports, "daily_kpis"))
     lake.export_minute_report(

@@ -220,7 +220,9 @@ def minute_revenue_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_metrics_for_date(spark: SparkSession, data_dir: str, day: str = REPORT_DATE) -> DataFrame:
     """The minute rows starting on one UTC date, ascending."""
-    return metrics.minutes_on_date(metrics.minute_revenue(_orders(spark, data_dir)), check_report_date(day))
+    # Filtering the orders first lets the scan skip other days.
+    wanted = check_report_date(day)
+    return metrics.minutes_on_date(metrics.minute_revenue(metrics.orders_on_date(_orders(spark, data_dir), wanted)), wanted)
 
 
 def sort_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,8 @@ def export_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_minute_csv(spark: SparkSession, data_dir: str, day: str = REPORT_DATE) -> DataFrame:
     """One date's minute report from the bronze minutes (no silver), as written text fields."""
     root = work_dir(spark, "report")
-    minutes = jobs.minute_metrics(spark, os.path.join(root, "silver"), tables.bronze_orders(spark, data_dir))
+    orders = metrics.orders_on_date(tables.bronze_orders(spark, data_dir), check_report_date(day))
+    minutes = jobs.minute_metrics(spark, os.path.join(root, "silver"), orders)
     return lake.export_minute_report(
         metrics.minutes_on_date(minutes, check_report_date(day)), os.path.join(root, f"minute_metrics_{day}")
     )

@@ -64,13 +64,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Stream checkpoints, stream sinks and materialised intermediate tables go
     below it, so that every executor and a restarted driver can see them. When
-    the session names no such folder (a local test session), a fresh local
-    folder is created and registered as the checkpoint folder.
+    the session names no such folder, a session with a local master gets a fresh
+    local folder; on a cluster, whose executors would each write to their own
+    disk, this is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="brewlake-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

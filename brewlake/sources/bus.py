@@ -28,9 +28,14 @@ def exact_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+# By default a file stream ignores files much older than the newest one it has seen. Archived
+# files may arrive in any order of age, so no age is too old.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+
 def archive_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of archived messages under ``path`` (a folder, file or glob)."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(exact_glob(path))

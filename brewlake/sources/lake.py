@@ -57,7 +57,7 @@ def silver_scan(spark: SparkSession, path: str) -> DataFrame:
 
 def _money_text(c: str) -> F.Column:
     # Two fraction digits, never an exponent.
-    return F.col(c).try_cast("decimal(20,2)").cast("string")
+    return F.col(c).try_cast("decimal(28,2)").cast("string")
 
 
 def _gold_text(daily: DataFrame) -> DataFrame:
@@ -112,16 +112,16 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
-def replace_table(df: DataFrame, database: str, name: str) -> DataFrame:
+def replace_table(df: DataFrame, database: str, name: str, folder: str | None = None) -> DataFrame:
     """Materialise ``df`` as table ``database.name``, replacing any earlier version entirely.
 
-    The table's files live at an explicit path inside the database folder, so a
+    The table's files live at an explicit path inside ``folder`` (by default the database's), so a
     rebuild also works from a new session whose catalog no longer lists the
     table (as with Spark's in-memory catalog) while its folder remains.
     """
     spark = df.sparkSession
     qualified = f"`{database}`.`{name}`"
-    location = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}"
+    location = f"{(folder or spark.catalog.getDatabase(database).locationUri).rstrip('/')}/{name}"
     with settings(spark, WRITE_SETTINGS):
         df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(qualified)
     return spark.table(qualified)

@@ -27,16 +27,13 @@ from ..functions.times import utc_date
 from ..operators.parsing import to_bronze
 from ..schema import BRONZE_COLUMNS
 from ..session import WRITE_SETTINGS, settings
+from ..sources.bus import ANY_AGE
 from ..sources.lake import BRONZE_PARTITION, BRONZE_STORED_SCHEMA
 
 DEFAULT_WINDOW = "1 minute"
 DEFAULT_DELAY = "5 minutes"
-# State-store partitions of the minute aggregate. Rows are combined per minute
-# in every task before the shuffle, and only a few minutes are open at a time,
-# so the state is tiny whatever the input volume; a small fixed count avoids
-# one state task per shuffle partition of a large session in every
-# micro-batch. It is fixed by the first checkpoint.
-DEFAULT_STATE_PARTITIONS = 4
+# Write tasks for one event date in a micro-batch, and so its bronze files.
+FILES_PER_DATE = 4
 
 
 @dataclass(frozen=True)
@@ -97,16 +94,20 @@ def start_bronze(
 ) -> StreamingQuery:
     """Append every parsed message to Parquet under ``path``, partitioned by UTC event date.
 
-    Each write task writes one file per date it holds. ``files_per_batch``
-    shuffles the parsed rows of a micro-batch over that many write tasks, so a
-    cluster with many parse tasks and frequent triggers does not leave a
-    swarm of small files; the parse itself keeps its full parallelism.
+    Each write task writes one file per date it holds. The parsed rows are
+    therefore clustered by date, each date over ``FILES_PER_DATE`` tasks, so that
+    many parse tasks do not leave a swarm of small files; ``files_per_batch``
+    spreads a micro-batch over that many tasks instead, whatever its dates. The
+    parse itself keeps its full parallelism.
     """
+    parsed = parsed.withColumn(BRONZE_PARTITION, utc_date("event_ts"))
     if files_per_batch:
         parsed = parsed.repartition(files_per_batch)
+    else:
+        part = F.pmod(F.xxhash64("order_id", "event_time"), F.lit(FILES_PER_DATE))
+        parsed = parsed.repartition(BRONZE_PARTITION, part)
     writer = (
-        parsed.withColumn(BRONZE_PARTITION, utc_date("event_ts"))
-        .writeStream.format("parquet")
+        parsed.writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .partitionBy(BRONZE_PARTITION)
@@ -141,17 +142,17 @@ def bronze_stream(spark, bronze_path: str, max_files_per_trigger: int | None = N
     The bronze folder is a file sink's output, so the file source follows its
     commit log and never reads files of an unfinished micro-batch.
     """
-    reader = spark.readStream.schema(BRONZE_STORED_SCHEMA)
+    reader = spark.readStream.schema(BRONZE_STORED_SCHEMA).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(bronze_path).select(*BRONZE_COLUMNS)
 
 
-def ingest_settings(state_partitions: int | None = DEFAULT_STATE_PARTITIONS) -> dict[str, str]:
+def ingest_settings(state_partitions: int | None = None) -> dict[str, str]:
     """Session settings the ingest queries run with.
 
-    Microsecond Parquet timestamps, and the state-store partition count of the
-    minute aggregate (recorded in its first checkpoint; a restart keeps it).
+    Microsecond Parquet timestamps and, if given, the state-store partition count
+    of the minute aggregate (recorded in its first checkpoint; a restart keeps it).
     """
     values = dict(WRITE_SETTINGS)
     if state_partitions:
@@ -169,7 +170,7 @@ def start_ingest(
     bronze: bool = True,
     silver: bool = True,
     parse_partitions: int | None = None,
-    state_partitions: int | None = DEFAULT_STATE_PARTITIONS,
+    state_partitions: int | None = None,
     files_per_batch: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the bronze and silver queries; messages are read and parsed once.
@@ -188,7 +189,8 @@ def start_ingest(
     starts. A bounded run (``available_now``) therefore holds the
     ``ingest_settings`` until its queries have finished (bronze first, so
     silver sees every bronze row of the run), and returns finished queries. A
-    continuous run applies them to the session and leaves them there.
+    continuous run uses the session as ``session.configure`` set it up and leaves
+    it unchanged; its minute aggregate has the session's shuffle partitions.
     """
     spark = messages.sparkSession
     if parse_partitions:
@@ -215,8 +217,8 @@ def start_ingest(
     if available_now:
         with settings(spark, ingest_settings(state_partitions)):
             return start_all()
-    for key, value in ingest_settings(state_partitions).items():
-        spark.conf.set(key, value)
+    if state_partitions:
+        raise ValueError("state_partitions needs a bounded run; set spark.sql.shuffle.partitions on the session instead")
     return start_all()
 
 
