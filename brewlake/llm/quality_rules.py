@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -82,26 +83,18 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), lang.alias("lang"), text_bytes()).mapInArrow(run, schema)
 
 
-def upper_bound(errors: int, n: int, level: float) -> float:
-    """The exact one-sided binomial upper bound of an error rate after ``errors`` in ``n`` trials."""
-    if errors >= n:
-        return 1.0
-    logs = [math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) for i in range(errors + 1)]
-    low, high = errors / n, 1.0
-    for _ in range(50):
-        p = (low + high) / 2
-        tail = sum(math.exp(c + i * math.log(p) + (n - i) * math.log1p(-p)) for i, c in enumerate(logs))
-        low, high = (p, high) if tail > level else (low, p)
-    return high
-
-
 def allowed_errors(n: int, risk: float, level: float) -> int:
-    """The most false rejections among ``n`` good documents that still prove a rate of at most ``risk``; -1 if none do."""
-    low, high = -1, n
-    while high - low > 1:
-        middle = (low + high) // 2
-        low, high = (middle, high) if upper_bound(middle, n, level) <= risk else (low, middle)
-    return low
+    """The most false rejections among ``n`` good documents that still prove a rate of at most ``risk``; -1 if none do.
+
+    The exact one-sided binomial bound is at most ``risk`` when so few errors would be seen with
+    a probability of at most ``level`` at that rate. Terms over 40 deviations below the mean are zero.
+    """
+    low = max(0, int(n * risk - 40 * math.sqrt(n * risk) - 1))
+    errors = np.arange(low, int(n * risk) + 2)
+    first = math.lgamma(n + 1) - math.lgamma(low + 1) - math.lgamma(n - low + 1) + low * math.log(risk) + (n - low) * math.log1p(-risk)
+    steps = np.log(np.maximum(n - errors[:-1], 1e-300) / (errors[:-1] + 1)) + math.log(risk / (1 - risk))
+    seen = np.cumsum(np.exp(first + np.concatenate([[0.0], np.cumsum(steps)])))
+    return low + int(np.searchsorted(seen, level, "right")) - 1
 
 
 def cutoffs(counts: DataFrame, labels: DataFrame, risk: float = 0.01, confidence: float = 0.95, grid: int = 1000) -> DataFrame:
@@ -122,12 +115,11 @@ def cutoffs(counts: DataFrame, labels: DataFrame, risk: float = 0.01, confidence
         "stratum", "v.rule", F.least(F.ceil(scaled * grid), F.lit(grid)).alias("step")
     )
     rows = steps.groupBy("stratum", "rule", "step").count().collect()
-    found, hypotheses = [], len({(r.stratum, r.rule) for r in rows})
-    for stratum, rule in sorted({(r.stratum, r.rule) for r in rows}):
-        at = np.zeros(grid + 1, np.int64)
-        for r in rows:
-            if (r.stratum, r.rule) == (stratum, rule):
-                at[max(0, r.step)] += r["count"]
+    found, histograms = [], defaultdict(lambda: np.zeros(grid + 1, np.int64))
+    for r in rows:
+        histograms[r.stratum, r.rule][max(0, r.step)] += r["count"]
+    hypotheses = len(histograms)
+    for (stratum, rule), at in sorted(histograms.items(), key=lambda item: item[0]):
         above = at.sum() - np.cumsum(at)
         allowed = allowed_errors(int(at.sum()), risk, (1 - confidence) / hypotheses)
         proven = np.flatnonzero(above > allowed)

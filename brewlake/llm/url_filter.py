@@ -38,16 +38,20 @@ def rule_for(host_name: Column, url_path: Column, rules: dict[str, str]) -> Colu
     return found
 
 
-def prior_strength(children: DataFrame, parent: str) -> float:
+def prior_strength(children: DataFrame, parent: str | None, rate: float = 0.5) -> float:
     """How many observations a parent's rate counts for as prior of its children.
 
     The moment estimate of a beta-binomial: the spread of the children's rates around the
-    parent's beyond what chance explains. Kept between 1 and 1000.
+    parent's beyond what chance explains. Kept between 1 and 1000. Without a parent column all
+    rows are children of one parent with the given rate.
     """
-    groups = children.groupBy(parent).agg(F.sum("n").alias("all_n"), F.sum("good").alias("all_good"))
-    p = (F.col("all_good") + 0.5) / (F.col("all_n") + 1)
+    p = F.lit(rate)
+    if parent:
+        groups = children.groupBy(parent).agg(F.sum("n").alias("all_n"), F.sum("good").alias("all_good"))
+        p = (F.col("all_good") + 0.5) / (F.col("all_n") + 1)
+        children = children.join(groups, parent)
     excess, scale = F.pow(F.col("good") - F.col("n") * p, 2) - F.col("n") * p * (1 - p), F.col("n") * (F.col("n") - 1) * p * (1 - p)
-    row = children.join(groups, parent).where("n > 1").agg(F.sum(excess).alias("excess"), F.sum(scale).alias("scale")).first()
+    row = children.where("n > 1").agg(F.sum(excess).alias("excess"), F.sum(scale).alias("scale")).first()
     spread = (row.excess or 0.0) / row.scale if row.scale else 0.0
     return 1000.0 if spread <= 0 else min(1000.0, max(1.0, 1 / spread - 1))
 
@@ -74,7 +78,7 @@ def host_reputations(outcomes: DataFrame, deviations: float = 1.645) -> DataFram
     suffixes = totals(domains, "suffix")
     every = suffixes.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     base = ((every.good or 0) + 1) / ((every.n or 0) + 2)
-    k_suffix = prior_strength(suffixes.withColumn("root", F.lit(0)), "root")
+    k_suffix = prior_strength(suffixes, None, base)
     k_domain, k_host = prior_strength(domains, "suffix"), prior_strength(hosts, "domain")
     mean = lambda prior, k: (F.lit(k) * prior + F.col("good")) / (F.lit(k) + F.col("n"))
     suffixes = suffixes.select("suffix", mean(F.lit(base), k_suffix).alias("suffix_mean"))

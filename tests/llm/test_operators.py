@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -148,8 +149,9 @@ def test_quality_counts_and_proven_cutoffs(spark, docs, corpus):
         inside = {i + j for i, g in enumerate(grams) if times[g] > 1 for j in range(3)}
         lines = [line for line in text.split("\n") if line.strip(" \t\r\x0b\x0c")]
         assert (r.n_words, r.n_repeat_words, r.n_dup_lines, r.word_chars) == (len(words), len(inside), len(lines) - len(set(lines)), sum(len(w.decode()) for w in words))
-    assert quality_rules.upper_bound(0, 100, 0.05) == pytest.approx(1 - 0.05**0.01, abs=1e-9)
-    assert quality_rules.allowed_errors(200, 0.01, 0.05) == -1 and quality_rules.allowed_errors(1000, 0.01, 0.05) == 4
+    for n, level in ((0, 0.05), (200, 0.05), (1000, 0.05), (3000, 0.001)):
+        seen = np.cumsum([math.comb(n, k) * 0.01**k * 0.99 ** (n - k) for k in range(min(n, 60) + 1)])
+        assert quality_rules.allowed_errors(n, 0.01, level) == np.sum(seen <= level) - 1
 
 
 def test_quality_classifier_on_held_out_texts(spark):
