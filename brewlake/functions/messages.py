@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from ..schema import ORDER_FIELDS, ORDER_SCHEMA
 from .times import parse_event_time, utc_text
@@ -29,16 +30,48 @@ def _finite(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
+# Written after the message's text; it is only read back if the text before it was one whole JSON value.
+END = "end of message"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _text_field(order: Column, name: str, text: Column) -> Column:
+    """A text field; null if the message holds a boolean, an object or an array there.
+
+    Spark reads those as their JSON text. Only a value that looks like one is looked up again
+    to see whether it was a string.
+    """
+    value = order.getField(name)
+    sent = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+    return F.when(~value.rlike(r"^(?:true$|false$|[\[{])") | (sent == "STRING"), value)
+
+
 def parse_order_json(text: Column | str) -> Column:
-    """JSON text to the seven-field order struct, permissively.
+    """JSON text to the seven-field order struct; null unless the text is one complete JSON object.
 
     Field names match case-sensitively and unknown fields are ignored. Text
     fields take strings or numbers, price fields JSON numbers, quantity only
     32-bit integers. Select this struct as a column of its own and read its
     fields in a later ``select`` (``order_columns``): Spark then parses each
     value once, instead of once per field read from the same expression.
+
+    Spark's reader ignores whatever follows the first JSON value. The text is therefore read
+    as the first of two elements of an array, whose second one marks the end.
     """
-    return F.from_json(_col(text), ORDER_SCHEMA)
+    text = _col(text)
+    closed = F.concat(F.lit("["), text, F.lit(f',{{"order_id":"{END}"}}]'))
+
+    def checked(found: Column) -> Column:
+        order = found[0]
+        fields = [
+            (_text_field(order, f.name, text) if isinstance(f.dataType, StringType) else order.getField(f.name)).alias(f.name)
+            for f in ORDER_SCHEMA.fields
+        ]
+        whole = (F.size(found) == 2) & order.isNotNull() & (F.get(found, F.lit(1)).getField("order_id") == END)
+        return F.when(whole, F.struct(*fields))
+
+    # As a lambda's argument the parsed array is computed once, however often it is read.
+    return F.transform(F.array(F.from_json(closed, ArrayType(ORDER_SCHEMA), STRICT_JSON)), checked)[0]
 
 
 def order_columns(order: Column | str = "order") -> list[Column]:

@@ -102,10 +102,9 @@ def utc_text(ts: Column | str, sep: str = "T", fraction: bool = True, zone: str
 def parse_event_time(text: Column | str) -> Column:
     """ISO-8601 event-time text to an instant, or null; never fails.
 
-    Only the forms in ``EVENT_TIME_PATTERN`` are read. The text is rewritten to
-    ``yyyy-MM-ddTHH:mm:ss[.f]`` plus a zone (``Z`` when it has none, so it is
-    UTC whatever the session zone) and then cast; impossible calendar or clock
-    values give null.
+    Only the forms in ``EVENT_TIME_PATTERN`` are read. The clock time is cast as
+    UTC, whatever the session zone, and then shifted by the offset, of any size;
+    impossible calendar or clock values give null.
     """
     t = _col(text)
 
@@ -113,14 +112,17 @@ def parse_event_time(text: Column | str) -> Column:
         return F.regexp_extract(t, EVENT_TIME_PATTERN, i)
 
     seconds, zone = part(3), part(4)
-    normalised = F.concat(
+    clock = F.concat(
         part(1),
         F.lit("T"),
         part(2),
         F.when(seconds == "", F.lit(":00")).otherwise(seconds),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
-    )
-    return F.when(t.rlike(EVENT_TIME_PATTERN), normalised.try_cast("timestamp"))
+        F.lit("Z"),
+    ).try_cast("timestamp")
+    offset = F.substring(zone, 2, 2).try_cast("long") * 60 + F.substring(zone, 5, 2).try_cast("long")
+    ahead = F.when(zone.startswith("-"), -offset).otherwise(offset)
+    shifted = F.timestamp_micros(F.unix_micros(clock) - ahead * F.lit(MICROS_PER_MINUTE))
+    return F.when(t.rlike(EVENT_TIME_PATTERN), F.when(zone.isin("", "Z"), clock).otherwise(shifted))
 
 
 def parse_report_date(text: Column | str) -> Column:

@@ -127,19 +127,16 @@ def closed_minute_revenue(orders: DataFrame, delay: dt.timedelta = DEFAULT_DELAY
     """Minutes already closed by a watermark of (latest event time - ``delay``).
 
     What an in-order stream would have emitted: a minute is closed when its end
-    is at or before the watermark. The watermark comes from the same minute
-    aggregate (a per-minute max), so bronze is read once.
+    is at or before the watermark. The watermark comes from a scan of its own,
+    which reads the event times only.
     """
     delay_micros = int(delay / dt.timedelta(microseconds=1))
     per_minute = (
         orders.where(F.col("event_ts").isNotNull())
         .groupBy(minute_start("event_ts").alias("minute_start"))
-        .agg(
-            cents_sum("total_price").alias("revenue"),
-            F.max(F.unix_micros("event_ts")).alias("latest"),
-        )
+        .agg(cents_sum("total_price").alias("revenue"))
     )
-    watermark = per_minute.agg(F.max("latest") - F.lit(delay_micros)).scalar()
+    watermark = orders.agg(F.unix_micros(F.max("event_ts")) - F.lit(delay_micros)).scalar()
     return per_minute.where(
         F.unix_micros("minute_start") + F.lit(MICROS_PER_MINUTE) <= watermark
     ).select("minute_start", minute_end("minute_start").alias("minute_end"), "revenue")

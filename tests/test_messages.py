@@ -115,6 +115,20 @@ CASES = [
     ('{"order_id":"o","event_time":"2025-03-01T23:30:00-05:00"}', ("o", None, None, dt.datetime(2025, 3, 2, 4, 30))),
     ('{"order_id":"p","event_time":" 2025-03-01T10:00:00Z"}', ("p", None, None, None)),
     ('{"order_id":"q","event_time":"2025-03-01"}', ("q", None, None, None)),
+    ('{"order_id":true,"quantity":1,"total_price":2.5}', (None, 1, 2.5, None)),
+    ('{"order_id":{"a":1},"quantity":1}', (None, 1, None, None)),
+    ('{"order_id":["a"],"quantity":1}', (None, 1, None, None)),
+    ('{"order_id":"true","quantity":1}', ("true", 1, None, None)),
+    ('{"order_id":"[a]","quantity":1}', ("[a]", 1, None, None)),
+    ('{"order_id":"r"} x', (None, None, None, None)),
+    ('{"order_id":"r"}] x', (None, None, None, None)),
+    ('{"order_id":"r"}{"order_id":"s"}', (None, None, None, None)),
+    ('{"order_id":"r"},{"order_id":"s"}', (None, None, None, None)),
+    ("{'order_id':'r'}", (None, None, None, None)),
+    ('{"order_id":"r","total_price":NaN}', (None, None, None, None)),
+    (' {"order_id":"t"}\n', ("t", None, None, None)),
+    ('{"order_id":"u","event_time":"2025-03-01T10:00:00Z\\n"}', ("u", None, None, None)),
+    ('{"order_id":"v","event_time":"2025-03-02T10:00:00+23:30"}', ("v", None, None, dt.datetime(2025, 3, 1, 10, 30))),
 ]
 
 
