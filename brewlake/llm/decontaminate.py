@@ -139,6 +139,6 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_test_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Keep the documents that contain no test item, all columns unchanged."""
+    """Keep the documents that contain no test item, all columns unchanged; a row without a doc_id stays."""
     found = contained_items(docs, items).select(F.col("doc_id").alias("found_id")).distinct()
     return docs.join(found, docs.doc_id == found.found_id, "left_anti")

@@ -161,9 +161,9 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     )
     made = saved(surrogates(found.select("entity", "name").distinct(), key), "replacements")
     replacements = found.join(made, "entity").groupBy("at").agg(F.map_from_entries(F.collect_list(F.struct("entity", "made"))).alias("made"))
-    marked = docs.where(F.size(hits) > 0).withColumn("document_key", F.xxhash64("doc_id", "text")).join(replacements, F.col("document_key") == F.col("at"))
+    marked = docs.where(F.size(hits) > 0).join(replacements, F.xxhash64(docs["doc_id"], docs["text"]) == replacements["at"])
     # The text between the entities, each piece followed by the replacement of the entity after it.
-    pieces = F.zip_with(F.split("text", ENTITY, -1), F.transform(hits, lambda e: F.element_at("made", e)), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    pieces = F.zip_with(F.split("text", ENTITY, -1), F.transform(hits, lambda e: F.element_at(replacements["made"], e)), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     rebuilt = F.array_join(pieces, "")
     changed = marked.select(*[rebuilt.alias("text") if c == "text" else docs[c] for c in docs.columns], F.size(hits).alias("n_entities"))
     return plain.unionByName(changed)

@@ -117,7 +117,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS
             rows = [features(b.data) for b in blocks(batch.column(0), 0)]
             yield pa.record_batch([pa.array([r.tobytes() for r in rows], pa.binary()), batch.column(1), batch.column(2)], ["features", "quality", "id"])
 
-    joined = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
+    joined = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
     return joined.select(text_bytes(), F.col("quality").cast("int"), F.col("labelled")).mapInArrow(run, "features binary, quality int, id long")
 
 
@@ -155,6 +155,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keep the documents whose quality score is at least KEEP_SCORE, all columns unchanged."""
+    """Keep the documents whose quality score is at least KEEP_SCORE, all columns unchanged; a row without a doc_id stays."""
     poor = scores(docs, train(docs, labels)).where(F.col("score") < KEEP_SCORE).select(F.col("doc_id").alias("poor_id"))
     return docs.join(poor, docs.doc_id == poor.poor_id, "left_anti")

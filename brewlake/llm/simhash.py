@@ -110,7 +110,10 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate component, all columns unchanged."""
+    """Keep the document with the smallest doc_id of each near-duplicate component, all columns unchanged.
+
+    Rows that repeat a kept doc_id stay with it. Rows without a doc_id cannot be told apart and all stay.
+    """
     found = near_duplicates(docs, shingle_words, max_bits)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs.doc_id == kept.kept_id, "left_semi")
+    kept = found.where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi")

@@ -202,6 +202,27 @@ def test_language_model_gradient_and_counts(docs, corpus):
         assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 1) / total) for w in tokens[r.doc_id]))
 
 
+def test_filters_keep_columns_of_any_name_and_rows_without_an_id(spark, corpus):
+    names = (
+        "at", "made", "entity", "name", "document_key", "n", "a", "b", "component", "component_id", "fingerprint", "first_id", "kept_id", "found_id",
+        "poor_id", "item_id", "labelled", "quality", "score", "id", "features", "spans", "kept", "lang", "anchor", "run", "term",
+    )
+    rows = [(k, t, *("x" for _ in names)) for k, t in [*corpus.items(), (None, "Write to a.b@mail.example.com " * 3), (47, "one")]]
+    wide = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    labels = spark.createDataFrame([(i, i % 2, "x", "x") for i in range(40)], "doc_id long, quality int, text string, labelled string")
+    items = spark.createDataFrame([(1, corpus[5], "x"), (None, "one", "x")], "item_id long, text string, doc_id string")
+    clean = decontaminate.without_test_items(wide, items)
+    assert clean.columns == wide.columns and {r.doc_id for r in clean.collect()} == {None, *corpus} - {4, 5}
+    one_each = simhash.one_of_each_group(wide)
+    ids = [r.doc_id for r in one_each.collect()]
+    assert one_each.columns == wide.columns and None in ids and ids.count(47) == 2 and 43 not in ids
+    changed = pii.with_surrogates(wide, "key")
+    assert changed.columns == [*wide.columns, "n_entities"] and changed.count() == len(rows)
+    assert changed.where("doc_id is null").first().n_entities == 3
+    good = quality_classifier.good_documents(wide, labels)
+    assert good.columns == wide.columns and good.where("doc_id is null").count() == 1
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     items = spark.createDataFrame([], "item_id long, text string")
