@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.times import check_report_date, is_report_date, parse_report_date
+from ..functions.times import check_report_date, is_report_date, parse_report_date, utc_date
 from ..operators import metrics, quality
 from ..schema import BRONZE_COLUMNS, MINUTE_COLUMNS
 from ..session import WRITE_SETTINGS, settings
@@ -61,6 +61,27 @@ def daily_kpis_backfill(bronze: DataFrame, gold_root: str) -> DataFrame:
     return lake.gold_scan(bronze.sparkSession, gold_root)
 
 
+def refresh_daily_kpis(orders: DataFrame, arrived: DataFrame, gold_root: str, work: str) -> DataFrame:
+    """Redo the gold KPIs of the dates that newly ``arrived`` orders touch, and no others.
+
+    ``orders`` holds all orders, the new ones included. Returns each touched date with its new
+    values and those gold held before (0 and null if none). They are written to the new folder
+    ``work`` before gold changes, so a refresh that breaks off can be repeated.
+    """
+    spark = orders.sparkSession
+    touched = arrived.where(F.col("event_ts").isNotNull()).select(utc_date("event_ts").alias("date")).distinct()
+    before = lake.gold_scan(spark, gold_root).select(
+        "date", F.col("orders_count").alias("orders_before"), F.col("revenue_usd").alias("revenue_before")
+    )
+    fresh = metrics.kpis_for_dates(touched, orders).join(before, "date", "left").select(
+        "date", "orders_count", "revenue_usd", F.coalesce("orders_before", F.lit(0).cast("long")).alias("orders_before"), "revenue_before"
+    )
+    fresh.write.parquet(work)
+    changes = spark.read.schema(fresh.schema).parquet(work)
+    lake.write_gold_dates(changes, gold_root)
+    return changes
+
+
 def read_silver_if_present(spark: SparkSession, silver_path: str) -> DataFrame | None:
     """Silver rows, or ``None`` when the folder is missing or holds no row.
 

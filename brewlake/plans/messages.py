@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.messages import clean_order, order_columns, parse_event_time as parse_time
-from ..operators import metrics, quality
+from ..operators import metrics, monitoring, quality
 from ..operators.parsing import (
     computed_once,
     decoded_messages,
@@ -16,8 +17,14 @@ from ..operators.parsing import (
     parsed_records,
     parsed_records_with_text,
 )
+from ..schema import MESSAGE_SCHEMA
+from ..session import WRITE_SETTINGS, settings, work_dir
+from ..sources import lake
 from ..streaming.lateness import late_drops
-from . import tables
+from . import jobs, tables
+
+# Messages from here on are new to the gold history that the refresh starts from.
+REFRESH_SINCE = dt.datetime(2026, 3, 16, 12, tzinfo=dt.timezone.utc)
 
 REDELIVERED_MESSAGES_SQL = """
 SELECT key, value, COUNT(*) AS copies,
@@ -126,3 +133,25 @@ def late_event_drop(spark: SparkSession, data_dir: str, trigger: dt.timedelta =
     return late_drops(_parsed(spark, data_dir, "partition", "offset", "timestamp"), trigger=trigger)
 
 
+def store_silence_report(spark: SparkSession, data_dir: str, longest: dt.timedelta = dt.timedelta(hours=12)) -> DataFrame:
+    """Periods of more than ``longest`` in which a store sent no message."""
+    return monitoring.store_silences(spark.read.schema(MESSAGE_SCHEMA).parquet(tables.table_path(data_dir, "order_messages")), longest)
+
+
+def message_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON fields and value types that messages carry, and how many values parsing loses."""
+    return monitoring.message_fields(_messages(spark, data_dir))
+
+
+def refresh_daily_kpis(spark: SparkSession, data_dir: str, since: dt.datetime = REFRESH_SINCE) -> DataFrame:
+    """Bring gold, built from the messages before ``since``, up to date with those that came later."""
+    root = work_dir(spark, "refresh")
+    parsed = _parsed(spark, data_dir, "timestamp").select("timestamp", "event_ts", "total_price")
+    # Parsed once: gold so far, the touched dates and their new values all read these three columns.
+    with settings(spark, WRITE_SETTINGS):
+        parsed.write.parquet(os.path.join(root, "orders"))
+    history = spark.read.schema(parsed.schema).parquet(os.path.join(root, "orders"))
+    gold = os.path.join(root, "gold")
+    lake.write_gold_dates(metrics.daily_totals(history.where(F.col("timestamp") < F.lit(since))), gold)
+    arrived = history.where(F.col("timestamp") >= F.lit(since))
+    return jobs.refresh_daily_kpis(history, arrived, gold, os.path.join(root, "changes"))
