@@ -13,7 +13,7 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 # What each kind of entity looks like, tried in this order where a word begins.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "ip": rf"{OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
     "secret": r"(?=[\da-fA-F]*+(?![\p{L}\p{N}]))(?=\d*[a-fA-F])[\da-fA-F]{32,}",
     "card": r"\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",

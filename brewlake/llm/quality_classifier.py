@@ -144,7 +144,7 @@ def scores(docs: DataFrame, model: Model) -> DataFrame:
 
 def held_out(doc_id: str = "doc_id", folds: int = 5, fold: int = 0):
     """Whether a document's labels are kept from training: a fixed fold by the CRC-32 of its id."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -276,9 +277,9 @@ def document_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     different ones. ``score`` is the network's: the class and word of the most frequent words
     follow from all words before, and the rest class is shared out by the same smoothed counts.
     Common words are known to every task; the others meet their counts in a join. Returns
-    doc_id, n_tokens, n_known, train_tokens, base_score and score. Null texts count as empty;
-    with no training documents every token is unknown; doc_ids must differ, as rare words are
-    added up by doc_id.
+    doc_id, n_tokens, n_known, train_tokens, base_score and score, one row for each row of
+    ``docs``, also where a doc_id is null or repeated. Null texts count as empty; with no
+    training documents every token is unknown.
     """
     texts = lambda df: df.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
     counts = saved(word_counts(texts(training)), "word_counts")
@@ -289,12 +290,12 @@ def document_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     own = common[: vocabulary.rest]
     all_base, all_rest = n + v + 1, n - int(own.sum()) + v - len(own) + 1
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network))
-    names = ["doc_id", "word", "n_tokens", "n_known", "base_score", "score"]
+    names = ["row", "doc_id", "word", "n_tokens", "n_known", "base_score", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, network = shared.value
 
-        def scored(ids: list, rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        def scored(first: int, ids: list, rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
             sizes = np.array([len(r) for r in rows])
             row, words = np.repeat(np.arange(len(rows)), sizes), np.concatenate(rows)
             numbers, c = vocabulary.look_up(words)
@@ -305,32 +306,33 @@ def document_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
             rest = numbers == vocabulary.rest
             score += add(logs - np.log10(all_rest), rest)
             base = add(logs, known) - sizes * np.log10(all_base)
-            ids = np.array(ids, np.int64)
-            yield pa.record_batch([pa.array(ids), pa.nulls(len(ids), pa.int64()), pa.array(sizes), pa.array(add(known.astype(float), known).astype(np.int64)), pa.array(base), pa.array(score)], names)
+            at = np.arange(first, first + len(rows))
+            yield pa.record_batch([pa.array(at), pa.array(ids, pa.int64()), pa.nulls(len(ids), pa.int64()), pa.array(sizes), pa.array(add(known.astype(float), known).astype(np.int64)), pa.array(base), pa.array(score)], names)
             rare = ~known
             m = int(rare.sum())
-            yield pa.record_batch([pa.array(ids[row[rare]]), pa.array(words[rare].view(np.int64)), *(pa.nulls(m, t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names)
+            yield pa.record_batch([pa.array(at[row[rare]]), pa.nulls(m, pa.int64()), pa.array(words[rare].view(np.int64)), *(pa.nulls(m, t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names)
 
         ids: list = []
         rows: list[np.ndarray] = []
-        held = 0
+        held, number = 0, TaskContext.get().partitionId() << 40
         for batch in batches:
             for first, found in tokens(batch.column(1)):
                 ids += batch.column(0).slice(first, len(found)).to_pylist()
                 rows += found
                 held += sum(map(len, found))
                 if held > 1_500_000:
-                    yield from scored(ids, rows)
+                    yield from scored(number, ids, rows)
+                    number += len(rows)
                     ids, rows, held = [], [], 0
         if rows:
-            yield from scored(ids, rows)
+            yield from scored(number, ids, rows)
 
-    found = saved(texts(docs).mapInArrow(run, "doc_id long, word long, n_tokens long, n_known long, base_score double, score double"), "scores")
-    rare = found.where("word is not null").select("doc_id", "word").join(counts, "word").groupBy("doc_id").agg(
+    found = saved(texts(docs).mapInArrow(run, "row long, doc_id long, word long, n_tokens long, n_known long, base_score double, score double"), "scores")
+    rare = found.where("word is not null").select("row", "word").join(counts, "word").groupBy("row").agg(
         F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("more")
     )
     more = F.coalesce("more", F.lit(0.0))
-    return found.where("word is null").join(rare, "doc_id", "left").select(
+    return found.where("word is null").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
         (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score"),
     )

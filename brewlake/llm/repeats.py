@@ -127,9 +127,9 @@ def repeated_spans(docs: DataFrame, windows: Windows, resolve: Callable[[DataFra
     A window counts if the same text also starts anywhere else or, with ``earlier_only``, in a
     document with a smaller doc_id. ``resolve`` compares runs of one anchor: it takes their
     texts and returns (anchor, run, skip, n, least) for each stretch of repeated windows.
-    ``docs`` has the columns doc_id and text (bytes).
+    ``docs`` has the columns doc_id and text (bytes); rows without a doc_id are not compared.
     """
-    runs = saved(all_runs(docs, windows), "runs")
+    runs = saved(all_runs(docs.where("doc_id is not null"), windows), "runs")
     distinct = saved(
         runs.groupBy("anchor", "run").agg(F.min(F.struct("doc_id", "first", "n", "at")).alias("one"), F.count("*").alias("copies")).select("anchor", "run", "one.*", "copies"),
         "distinct_runs",

@@ -88,8 +88,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     Documents are linked when their fingerprints differ in at most ``max_bits`` bits, and
     ``component_id`` is the smallest doc_id reachable over links. Equal fingerprints are one
     point of the grid, so thousands of copies cost one lookup. Null, empty and wordless texts
-    have fingerprint zero and are linked like any other; an empty table gives no rows; further
-    columns of ``docs`` are ignored.
+    have fingerprint zero and are linked like any other; a row without a doc_id gets the component
+    of equal fingerprints, but links no others; an empty table gives no rows; further columns of
+    ``docs`` are ignored.
     """
     prints = saved(fingerprints(docs, shingle_words), "fingerprints")
     distinct = saved(prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("doc_id").alias("first_id")), "distinct")

@@ -189,7 +189,8 @@ def without_repeated_strings(docs: DataFrame, length: int = STRING_BYTES) -> Dat
     A byte goes if it lies in any ``length`` bytes that also start anywhere else, in the same
     document or another; all texts are judged as they came, and no string crosses documents.
     ``kept`` has the bytes left, which may cut a character in two. Null, empty and short texts
-    lose nothing; rows that repeat a doc_id must repeat its text; other columns are ignored.
+    lose nothing; a text without a doc_id is kept whole and compared with no other; rows that
+    repeat a doc_id must repeat its text; other columns are ignored.
     """
     texts = id_and_bytes(docs)
     spans = repeated_spans(texts, Windows(length, min(16, length), False), lambda t: resolve_by_sorting(t, length), earlier_only=False)

@@ -85,7 +85,8 @@ def without_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> D
     a smaller doc_id; all texts are judged as they came. The suffixes are partitioned by the least
     eight-word shingle of their first ``length`` words; where one shingle has too many, by all of
     these words. ``kept`` has the words left, joined by single spaces. Null, empty and short texts
-    lose nothing; rows that repeat a doc_id must repeat its text; other columns are ignored.
+    lose nothing; a text without a doc_id neither loses words nor counts as earlier; rows that
+    repeat a doc_id must repeat its text; other columns are ignored.
     """
     texts = id_and_bytes(docs)
     spans = repeated_spans(texts, Windows(length, min(8, length), True), lambda t: resolve_by_trees(t, length), earlier_only=True)

@@ -223,6 +223,35 @@ def test_filters_keep_columns_of_any_name_and_rows_without_an_id(spark, corpus):
     assert good.columns == wide.columns and good.where("doc_id is null").count() == 1
 
 
+def test_rows_without_an_id_and_repeated_rows(spark, corpus):
+    rows = [*corpus.items(), (None, corpus[5]), (None, "one of a kind"), (None, None), (7, corpus[7])]
+    odd = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    plain = spark.createDataFrame(list(corpus.items()), "doc_id long, text string")
+    as_rows = lambda df: Counter(tuple(map(str, r)) for r in df.collect())
+    passages = suffix_trees.without_repeated_passages(odd, 20)
+    assert not as_rows(suffix_trees.without_repeated_passages(plain, 20)) - as_rows(passages)
+    strings = suffix_sort.without_repeated_strings(odd, 60)
+    for found in (passages, strings):
+        assert found.count() == len(rows) and found.where("doc_id is null").agg({"n_removed": "sum"}).first()[0] == 0
+    likelihoods = recurrent_lm.document_scores(odd, plain.where("doc_id < 9")).collect()
+    tokens = Counter(len((t or "").encode().split()) + 1 for _, t in rows)
+    assert Counter(r.n_tokens for r in likelihoods) == tokens
+    counts = Counter(w for k in range(9) for w in [*corpus[k].lower().split(), None])
+    known = Counter((k, sum(w in counts for w in [*(t or "").lower().split(), None])) for k, t in rows)
+    assert Counter((r.doc_id, r.n_known) for r in likelihoods) == known
+    assert simhash.near_duplicates(odd).count() == quality_rules.judged(odd, spark.createDataFrame([(None, 1)], "doc_id long, quality int")).count() == len(rows)
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    assert packing.packed(odd, ranks).where("start = 0").count() == len(rows)
+
+
+def test_surrogates_in_very_long_entities_and_texts(spark):
+    # Made up: an address with thousands of parts, and a long run of digits, dots and signs.
+    rows = [(1, "a@b" + ".c" * 50_000), (2, "1." * 100_000 + "@" * 1000 + " +" * 1000), (3, "x" * 500_000 + " 10.1.2.3")]
+    found = {r.doc_id: r for r in pii.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    assert found[1].n_entities == 1 and ".c.c" not in found[1].text
+    assert found[3].n_entities == 1 and found[3].text.startswith("x" * 500_000 + " ") and "10.1.2.3" not in found[3].text
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     items = spark.createDataFrame([], "item_id long, text string")
