@@ -128,9 +128,9 @@ def minute_revenue_from_messages(spark: SparkSession, data_dir: str) -> DataFram
     return metrics.minute_revenue(_parsed(spark, data_dir))
 
 
-def late_event_drop(spark: SparkSession, data_dir: str, trigger: dt.timedelta = dt.timedelta(minutes=1)) -> DataFrame:
-    """Order events a minute stream triggered every ``trigger`` of broker time leaves out."""
-    return late_drops(_parsed(spark, data_dir, "partition", "offset", "timestamp"), trigger=trigger)
+def late_event_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order events that the minute stream leaves out, as their minute had closed when they arrived."""
+    return late_drops(_messages(spark, data_dir), work_dir(spark, "late"))
 
 
 def store_silence_report(spark: SparkSession, data_dir: str, longest: dt.timedelta = dt.timedelta(hours=12)) -> DataFrame:

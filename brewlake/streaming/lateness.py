@@ -9,17 +9,19 @@ bronze still keeps it.
 from __future__ import annotations
 
 import datetime as dt
+import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.times import MICROS_PER_MINUTE, minute_start
-from ..operators.common import broadcast_if_small
-from ..operators.parsing import to_bronze
-from ..session import checkpoint_root
-from ..sources.bus import archive_stream
-
-DAY_MICROS = 86_400 * 1_000_000
+from ..operators.parsing import parse_messages, to_bronze
+from ..session import settings
+from ..sources.bus import ANY_AGE, archive_stream
+from .ingest import DEFAULT_DELAY, IngestPaths, ingest_settings, start_silver
+from .replay import arrival_bounds, arrival_slice, slice_folder
 
 
 def _micros(td: dt.timedelta) -> int:
@@ -70,83 +72,44 @@ def event_time_watermark(
     return watermark_from(spark.read.parquet(path), delay)
 
 
-def late_drops(
-    parsed: DataFrame,
-    trigger: dt.timedelta = dt.timedelta(minutes=1),
-    delay: dt.timedelta = dt.timedelta(minutes=5),
-    block: dt.timedelta = dt.timedelta(days=1),
-) -> DataFrame:
-    """Messages a minute stream triggered every ``trigger`` of broker time leaves out.
+def _data_batch_watermark(query: StreamingQuery) -> dt.datetime | None:
+    """The watermark with which a finished run handled its first batch of rows, from the query's own progress."""
+    for progress in query.recentProgress:
+        if progress["numInputRows"]:
+            text = progress["eventTime"].get("watermark")
+            return dt.datetime.fromisoformat(text.replace("Z", "+00:00")) if text else None
+    return None
+
 
-    ``parsed`` has partition, offset, timestamp (broker arrival) and the bronze
-    columns. Each trigger interval of arrival time is one micro-batch; its
-    watermark is the latest event time of all earlier micro-batches minus
-    ``delay``; an event is dropped when its minute ends at or before it.
+def late_drops(messages: DataFrame, work: str, slices: int = 6, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Messages that the minute stream leaves out when the archive arrives in ``slices``.
 
-    The running maximum over micro-batches is a two-level scan so no task sees
-    more than one ``block`` of micro-batches (plus one row per block): maxima
-    per batch, a prefix over block maxima, and a prefix within each block.
-    Needs the session's checkpoint folder (``session.checkpoint_root``).
+    The minute stream itself runs: the messages are delivered in equal slices of
+    broker time below ``work``, and after each the stream takes in what is new and
+    stops, on one checkpoint. Its progress tells the watermark under which it handled
+    the slice; the slice's events whose minute ended at or before it are the ones it
+    dropped. Each message is parsed once, and only one watermark for each slice
+    reaches the driver. The closed minutes are in ``work``/silver.
     """
-    checkpoint_root(parsed.sparkSession)
-    trigger_us, block_us = _micros(trigger), _micros(block)
-    batch_of = F.floor(F.unix_micros("timestamp") / F.lit(trigger_us)).cast("long")
-    # Both the per-batch maxima and the reported rows need the parsed messages;
-    # a reliable checkpoint (in the session's shared checkpoint folder) keeps
-    # the narrow parsed rows so the messages are read and parsed once.
-    timed = (
-        parsed.where(F.col("event_ts").isNotNull())
-        .select(
-            "partition",
-            "offset",
-            "timestamp",
-            "order_id",
-            "store_id",
-            "total_price",
-            "event_ts",
-            batch_of.alias("batch"),
-        )
-        .checkpoint()
-    )
-    per_batch = (
-        timed.groupBy("batch")
-        .agg(F.max(F.unix_micros("event_ts")).alias("batch_max"))
-        .withColumn("block", F.floor(F.col("batch") * trigger_us / F.lit(block_us)).cast("long"))
-    )
-    earlier = Window.unboundedPreceding
-    in_block = Window.partitionBy("block")
-    # One windowed pass per block gives both the prefix within the block and
-    # the block's maximum; both uses below share it (and its shuffle).
-    ranked = per_batch.select(
-        "block",
-        "batch",
-        F.max("batch_max").over(in_block.orderBy("batch").rowsBetween(earlier, -1)).alias("before_batch"),
-        F.max("batch_max").over(in_block).alias("block_max"),
-    )
-    blocks = ranked.groupBy("block").agg(F.max("block_max").alias("block_max"))
-    before_block = blocks.select(
-        "block", F.max("block_max").over(Window.orderBy("block").rowsBetween(earlier, -1)).alias("before_block")
-    )
-    seen = ranked.join(before_block, "block").select(
-        "batch", F.greatest("before_block", "before_batch").alias("seen_max")
-    )
-    # One row per micro-batch: broadcast when a bounded count allows, so an
-    # arrival minute holding a large share of the messages is not one task.
-    seen = broadcast_if_small(seen)
-    watermark = F.col("seen_max") - F.lit(_micros(delay))
-    closed = F.unix_micros(minute_start("event_ts")) + F.lit(MICROS_PER_MINUTE) <= watermark
-    return (
-        timed.join(seen, "batch")
-        .where(closed)
-        .select(
-            "partition",
-            "offset",
-            "timestamp",
-            "order_id",
-            "store_id",
-            "total_price",
-            "event_ts",
-            minute_start("event_ts").alias("minute_start"),
-            F.timestamp_micros(watermark).alias("watermark"),
+    spark = messages.sparkSession
+    landing, paths = os.path.join(work, "landing"), IngestPaths.under(work)
+    bounds = arrival_bounds(messages, slices)
+    wanted = ("partition", "offset", "timestamp")
+    parts = []
+    for i in range(max(1, len(bounds) - 1)):
+        arrived = arrival_slice(messages, bounds, i) if bounds else messages
+        rows = parse_messages(arrived, *wanted).select(*wanted, "order_id", "store_id", "total_price", "event_ts")
+        with settings(spark, ingest_settings()):
+            rows.write.parquet(slice_folder(landing, i))
+            stream = spark.readStream.schema(rows.schema).options(**ANY_AGE).parquet(os.path.join(landing, "slice-*"))
+            query = start_silver(stream, paths.silver, paths.silver_checkpoint, delay=delay, available_now=True)
+            query.awaitTermination()
+        watermark = F.lit(_data_batch_watermark(query)).cast("timestamp")
+        minute = minute_start("event_ts")
+        delivered = spark.read.schema(rows.schema).parquet(slice_folder(landing, i))
+        parts.append(
+            delivered.where(F.unix_micros(minute) + F.lit(MICROS_PER_MINUTE) <= F.unix_micros(watermark)).select(
+                *delivered.columns, minute.alias("minute_start"), watermark.alias("watermark")
+            )
         )
-    )
+    return reduce(DataFrame.union, parts)

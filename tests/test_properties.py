@@ -76,38 +76,6 @@ def test_line_total_rounds_the_decimal_product(spark, pairs):
     assert got == expected
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(
-    st.lists(st.tuples(st.integers(0, 3000), st.integers(-400, 400)), min_size=1, max_size=60),
-    st.sampled_from([dt.timedelta(minutes=7), dt.timedelta(hours=1), dt.timedelta(days=1)]),
-)
-def test_late_drops_match_a_direct_simulation(spark, events, block):
-    from brewlake.streaming.lateness import late_drops
-
-    # Made-up arrivals: (arrival second offset, event offset from arrival in minutes).
-    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-    rows = []
-    for i, (arrive, shift) in enumerate(events):
-        arrival = base + dt.timedelta(seconds=arrive * 7)
-        rows.append((0, i, arrival, f"o{i}", "s", 1.0, arrival + dt.timedelta(minutes=shift)))
-    schema = "partition int, offset bigint, timestamp timestamp, order_id string, store_id string, " \
-             "total_price double, event_ts timestamp"
-    got = {r.offset for r in late_drops(spark.createDataFrame(rows, schema), block=block).collect()}
-    trigger, delay = dt.timedelta(minutes=1), dt.timedelta(minutes=5)
-    by_batch: dict[int, list] = {}
-    for r in rows:
-        by_batch.setdefault((r[2] - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // trigger, []).append(r)
-    expected, seen = set(), None
-    for batch in sorted(by_batch):
-        for r in by_batch[batch]:
-            end = r[6].replace(second=0, microsecond=0) + dt.timedelta(minutes=1)
-            if seen is not None and end <= seen - delay:
-                expected.add(r[1])
-        top = max(r[6] for r in by_batch[batch])
-        seen = top if seen is None else max(seen, top)
-    assert got == expected
-
-
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 40 * 86400 - 1)),
                           st.one_of(st.none(), st.integers(-500, 5000).map(lambda c: c / 100))), max_size=60))

@@ -114,34 +114,38 @@ def test_watermark_is_latest_event_minus_delay(spark, sf0001):
     assert [norm(r.watermark) for r in got] == [latest - dt.timedelta(minutes=5)]
 
 
-def test_late_drops_brute_force(spark, sf001):
-    trigger = dt.timedelta(minutes=1)
-    table = pq.read_table(os.path.join(sf001, "order_messages.parquet")).to_pylist()
-    by_batch: dict[int, list] = {}
-    for m in table:
-        ts = ref.parse_message(m["value"])[7]
-        arrival = norm(m["timestamp"])
-        if ts is not None:
-            batch = int((arrival - dt.datetime(1970, 1, 1)) // trigger)
-            by_batch.setdefault(batch, []).append((m, ts))
-    expected, seen = [], None
-    for batch in sorted(by_batch):
-        for m, ts in by_batch[batch]:
-            minute_end = ts.replace(second=0, microsecond=0) + dt.timedelta(minutes=1)
-            if seen is not None and minute_end <= seen - dt.timedelta(minutes=5):
-                expected.append((m["partition"], m["offset"]))
-        batch_max = max(ts for _, ts in by_batch[batch])
-        seen = batch_max if seen is None else max(seen, batch_max)
-    got = messages.late_event_drop(spark, sf001).select("partition", "offset").collect()
-    same_rows(got, expected)
-    assert len(expected) > 0
-
-
-def test_late_drops_block_split_does_not_change_result(spark, sf001):
-    parsed = parse_messages(order_messages(spark, sf001), "partition", "offset", "timestamp")
-    small_blocks = lateness.late_drops(parsed, block=dt.timedelta(hours=1)).select("partition", "offset")
-    one_block = lateness.late_drops(parsed, block=dt.timedelta(days=3650)).select("partition", "offset")
-    same_rows(small_blocks.collect(), one_block.collect())
+def test_late_drops_are_what_silver_lacks(spark, sf0001, scratch_dir):
+    """In every closed minute, the stream's revenue and that of the listed events add up to all revenue."""
+    archive = order_messages(spark, sf0001)
+    dropped = lateness.late_drops(archive, scratch_dir, slices=5).collect()
+    cents = lambda price: round((price or 0) * 100)
+    streamed = Counter()
+    closed = lake.silver_scan(spark, IngestPaths.under(scratch_dir).silver).collect()
+    for r in closed:
+        streamed[r.minute_start] += cents(r.revenue)
+    for r in dropped:
+        streamed[r.minute_start] += cents(r.total_price)
+        assert r.minute_start + dt.timedelta(minutes=1) <= r.watermark
+    table = pq.read_table(os.path.join(sf0001, "order_messages.parquet")).to_pylist()
+    parsed = parse_messages(archive, "partition", "offset").where("event_ts is not null").collect()
+    every = Counter()
+    for r in parsed:
+        every[r.event_ts.replace(second=0, microsecond=0)] += cents(r.total_price)
+    minutes = {r.minute_start for r in closed} | {r.minute_start for r in dropped}
+    assert {m: streamed[m] for m in minutes} == {m: every[m] for m in minutes}
+    assert 0 < len(dropped) < len(table) and len({(r.partition, r.offset) for r in dropped}) == len(dropped)
+
+
+def test_late_drops_of_known_slices(spark, scratch_dir):
+    # Made-up messages: the second half holds one event of a minute that closed before, and one of an open minute.
+    rows = [_message(0, "10:00:10", 2.5), _message(1, "10:20:00", 3.0), _message(2, "11:00:00", 4.0)]
+    late, open_still = _message(3, "10:00:30", 7.0), _message(4, "10:15:20", 5.0)
+    arrival = rows[-1][5]
+    rows += [(*m[:5], arrival, 0) for m in (late, open_still)]
+    found = lateness.late_drops(spark.createDataFrame(rows, MESSAGE_SCHEMA), scratch_dir, slices=2).collect()
+    assert [(r.offset, norm(r.watermark).time()) for r in found] == [(3, dt.time(10, 15))]
+    empty = lateness.late_drops(spark.createDataFrame([], MESSAGE_SCHEMA), os.path.join(scratch_dir, "none"))
+    assert empty.count() == 0
 
 
 def test_ingest_silver_equals_silver_alone(spark, sf0001):
