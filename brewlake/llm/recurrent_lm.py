@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 
 from brewlake.llm.tables import saved
 from brewlake.llm.text import blocks, read_table, text_bytes, words_of
+from brewlake.session import work_dir
 
 CLASSES, CLASS_WORDS = 32, 32
 HIDDEN = 32
 KNOWN_WORDS = 1 << 17
-TRAINING_DOCUMENTS, TRAINING_WORDS = 2000, 800_000
-STREAMS, STEPS = 64, 32
+STREAMS, STEPS = 256, 32
+ROUND_TOKENS = 2_000_000
+LEAST_UPDATES = 300
 END = np.uint64(0)
 
 
@@ -26,9 +29,33 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def chosen(states: np.ndarray, weights: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+    """ln P of each target under a softmax whose last row of ``weights`` is the bias.
+
+    With ``gradient``, adds to it and returns the states' gradient. A few rows at a time, so
+    that they stay in the processor's cache.
+    """
+    total, back = np.empty(len(states), states.dtype), None if gradient is None else np.empty_like(states)
+    for first in range(0, len(states), 512):
+        own, target = states[first : first + 512], targets[first : first + 512]
+        rows = np.arange(len(own))
+        x = own @ weights[:-1]
+        x += weights[-1]
+        x -= x.max(1, keepdims=True)
+        log = x[rows, target]
+        np.exp(x, out=x)
+        size = x.sum(1)
+        total[first : first + 512] = log - np.log(size)
+        if gradient is not None:
+            x *= (-1 / size)[:, None]
+            x[rows, target] += 1
+            gradient[:-1] += own.T @ x
+            gradient[-1] += x.sum(0)
+            back[first : first + 512] = x @ weights[:-1].T
+    return total, back
+
+
+SQUARE_AXES = (1, 0, 0, 1)
 
 
 @dataclass
@@ -70,29 +97,16 @@ class Network:
         """ln P of each target after its state; with ``gradient``, adds to it and returns the states' gradient."""
         classes, _, members = self.to_word.shape
         of = targets // members
-        logs = log_softmax(states @ self.to_class[:-1] + self.to_class[-1])
-        total, rows = logs[np.arange(len(of)), of], np.arange(len(of))
-        back = None
-        if gradient is not None:
-            error = -np.exp(logs)
-            error[rows, of] += 1
-            gradient.to_class[:-1] += states.T @ error
-            gradient.to_class[-1] += error.sum(0)
-            back = error @ self.to_class[:-1].T
+        total, back = chosen(states, self.to_class, of, gradient and gradient.to_class)
         order = np.argsort(of, kind="stable")
         ends = np.searchsorted(of[order], np.arange(classes + 1))
         for k in range(classes):
             at = order[ends[k] : ends[k + 1]]
             if len(at):
-                own, word = states[at], targets[at] % members
-                logs = log_softmax(own @ self.to_word[k, :-1] + self.to_word[k, -1])
-                total[at] += logs[np.arange(len(at)), word]
+                logs, more = chosen(states[at], self.to_word[k], targets[at] % members, gradient and gradient.to_word[k])
+                total[at] += logs
                 if gradient is not None:
-                    error = -np.exp(logs)
-                    error[np.arange(len(at)), word] += 1
-                    gradient.to_word[k, :-1] += own.T @ error
-                    gradient.to_word[k, -1] += error.sum(0)
-                    back[at] += error @ self.to_word[k, :-1].T
+                    back[at] += more
         return total, back
 
     def parts(self) -> list[np.ndarray]:
@@ -112,7 +126,7 @@ class Network:
             states.append(state)
             kept.append((before, *rest))
         total, back = self.log_likelihood(np.concatenate(states), targets.ravel(), gradient)
-        back, later = back.reshape(len(words), *state.shape), np.zeros_like(state)
+        back, later, errors = back.reshape(len(words), *state.shape), np.zeros_like(state), []
         for t in range(len(words) - 1, -1, -1):
             before, update, reset, new, inner_new = kept[t]
             error = back[t] + later
@@ -120,32 +134,39 @@ class Network:
             a_update = error * (before - new) * update * (1 - update)
             a_reset = a_new * inner_new * reset * (1 - reset)
             inner = np.concatenate([a_update, a_reset, a_new * reset], 1)
-            np.add.at(gradient.inputs, words[t], np.concatenate([a_update, a_reset, a_new], 1))
+            errors.append(np.concatenate([a_update, a_reset, a_new], 1))
             gradient.inner += before.T @ inner
             later = (error * update + inner @ self.inner.T) * (words[t] != end)[:, None]
+        order = np.argsort(words[::-1], axis=None, kind="stable")
+        seen, first = np.unique(words[::-1].ravel()[order], return_index=True)
+        gradient.inputs[seen] = np.add.reduceat(np.concatenate(errors)[order], first)
         return float(total.sum()), gradient, state
 
-    def fit(self, text: np.ndarray, end: int, updates: int = 500, rate: float = 0.01) -> None:
-        """Truncated backpropagation through time over a row of documents, cut into parallel streams (Adam)."""
-        streams = min(STREAMS, max(1, len(text) // (STEPS + 1)))
-        width = len(text) // streams
-        if width < 2:
-            return
-        rows = text[: width * streams].reshape(streams, width).T
-        means, squares = ([np.zeros_like(p) for p in self.parts()] for _ in range(2))
-        at, state = 0, np.zeros((streams, self.inner.shape[0]), np.float32)
-        for i in range(1, updates + 1):
-            if at + 1 >= width:
-                at, state = 0, np.zeros_like(state)
-            words, targets = rows[at : at + STEPS], rows[at + 1 : at + STEPS + 1]
-            words = words[: len(targets)]
-            _, gradient, state = self.window_gradient(words, targets, state, end)
-            at += STEPS
-            for p, g, m, s in zip(self.parts(), gradient.parts(), means, squares):
-                g = g / targets.size
-                m += 0.1 * (g - m)
-                s += 0.01 * (g * g - s)
-                p += rate * (1 - i / (updates + 1)) * (m / (1 - 0.9**i)) / (np.sqrt(s / (1 - 0.99**i)) + 1e-6)
+    def no_squares(self) -> list[np.ndarray]:
+        """What ``fit`` starts from: one sum of squared gradients for each word put in and for each output of the other parts."""
+        return [np.zeros_like(p.sum(axis, keepdims=True)) for p, axis in zip(self.parts(), SQUARE_AXES)]
+
+    def fit(self, text: np.ndarray, end: int, squares: list[np.ndarray], passes: int = 1, rate: float = 0.1) -> None:
+        """Truncated backpropagation through time over a row of documents, cut into parallel streams (Adagrad).
+
+        Every token is a target once in each pass. ``squares`` is carried on from call to call.
+        """
+        streams = max(1, min(STREAMS, len(text) // (4 * STEPS)))
+        width, longer = divmod(len(text), streams)
+        starts = np.arange(streams) * width + np.minimum(np.arange(streams), longer)
+        windows = [(first, min(first + STEPS, width), streams) for first in range(0, width, STEPS)] + [(width, width + 1, longer)] * (longer > 0)
+        before = np.append(end, text[:-1])
+        for first, last, n in windows * passes:
+            if first == 0:
+                state = np.zeros((streams, self.inner.shape[0]), np.float32)
+            at = starts[:n] + np.arange(first, last)[:, None]
+            seen, words = np.unique(before[at], return_inverse=True)
+            known_end = int(np.searchsorted(seen, end)) if end in seen else -1
+            part = Network(self.inputs[seen], self.inner, self.to_class, self.to_word)
+            _, gradient, state = part.window_gradient(words.reshape(at.shape), text[at], state[:n], known_end)
+            for p, g, s, axis, rows in zip(self.parts(), gradient.parts(), squares, SQUARE_AXES, (seen, ..., ..., ...)):
+                s[rows] += (g * g).mean(axis, keepdims=True)
+                p[rows] += rate * g / (np.sqrt(s[rows]) + 1e-6)
 
     def scores(self, texts: list[np.ndarray], end: int) -> np.ndarray:
         """ln P of every whole text. The longest come first, so that the texts still running are always the first rows."""
@@ -249,23 +270,87 @@ def tokens(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
         yield block.first, [np.append(words.hashes[a:b], END) for a, b in zip(ends[:-1], ends[1:])]
 
 
-def trained(texts: DataFrame, vocabulary: Vocabulary) -> Network:
-    """Fit the network on a bounded number of training documents, picked by a hash of their ids."""
-    sample = texts.orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(TRAINING_DOCUMENTS)
+def flat(part: np.ndarray, squares: np.ndarray, rows: int) -> np.ndarray:
+    """One part of a network and its squares as ``rows`` rows that are averaged each by itself."""
+    return np.concatenate([part.reshape(rows, -1), squares.reshape(rows, -1)], 1)
+
+
+def added(pieces: DataFrame) -> DataFrame:
+    """Add up the weights and the weighted rows of equal pieces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[tuple[int, int], list[np.ndarray]] = {}
         for batch in batches:
-            for _, rows in tokens(batch.column(1)):
-                numbers = [vocabulary.look_up(r)[0].astype(np.int16).tobytes() for r in rows]
-                yield pa.record_batch([pa.array(numbers, pa.binary())], ["numbers"])
+            for part, first, *sums in zip(*(c.to_pylist() for c in batch.columns)):
+                sums = [np.frombuffer(x, np.float32) for x in sums]
+                total[part, first] = [a + b for a, b in zip(total[part, first], sums)] if (part, first) in total else sums
+        for (part, first), sums in total.items():
+            yield pa.record_batch([pa.array([part]), pa.array([first]), *(pa.array([x.tobytes()], pa.binary()) for x in sums)], ["part", "first", "weights", "sums"])
+
+    return pieces.repartition("part", "first").mapInArrow(run, pieces.schema)
+
 
-    rows = sorted(bytes(r.numbers) for r in texts.join(F.broadcast(sample), "doc_id", "left_semi").mapInArrow(run, "numbers binary").collect())
-    order = np.random.default_rng(0).permutation(len(rows))
-    text = np.concatenate([np.zeros(0, np.int16), *(np.frombuffer(rows[i], np.int16) for i in order)])[:TRAINING_WORDS].astype(np.int64)
+def trained(texts: DataFrame, vocabulary: Vocabulary, n: int) -> Network:
+    """Fit the network on all ``n`` tokens of the training documents, in rounds.
+
+    The documents are dealt evenly over the rounds and, within a round, over the cores. Each
+    task fits a copy of the network on its own documents. Between rounds the copies are
+    averaged, every word and class by the tokens that each task had of it. The number of
+    rounds follows the tokens, so copies never drift apart for longer than ROUND_TOKENS.
+    Few documents are gone through several times.
+    """
     counts = np.zeros(vocabulary.rest + 1)
     np.add.at(counts, vocabulary.numbers, vocabulary.counts)
-    network = Network.start(np.append(counts[:-1], max(counts[-1], np.sum(text == vocabulary.rest) * counts[:-1].sum() / max(1, np.sum(text != vocabulary.rest)))), CLASS_WORDS, HIDDEN)
-    network.fit(text, vocabulary.end)
+    counts[-1] = n - counts[:-1].sum()
+    network = Network.start(counts, CLASS_WORDS, HIDDEN)
+    if not n:
+        return network
+    context, end = texts.sparkSession.sparkContext, vocabulary.end
+    tasks = max(1, min(context.defaultParallelism, n // (LEAST_UPDATES * STREAMS)))
+    rounds = -(-n // (tasks * ROUND_TOKENS))
+    passes = max(1, round(LEAST_UPDATES * min(STREAMS * STEPS, n / tasks / 4) / (n / tasks)))
+    words = context.broadcast(vocabulary)
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, rows in tokens(batch.column(1)):
+                yield pa.record_batch([pa.array([words.value.look_up(r)[0].astype(np.int32).tobytes() for r in rows], pa.binary())], ["numbers"])
+
+    path = work_dir(texts.sparkSession, "numbers")
+    dealt = texts.mapInArrow(numbered, "numbers binary").repartition(rounds * tasks)
+    dealt.withColumn("round", F.spark_partition_id() % rounds).write.partitionBy("round").parquet(path)
+    squares = network.no_squares()
+    for k in range(rounds):
+        shared = context.broadcast((network, squares))
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            text = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(x.as_buffer(), np.int32) for batch in batches for x in batch.column(0))])
+            if not len(text):
+                return
+            network, squares = deepcopy(shared.value)
+            network.fit(text, end, squares, passes)
+            classes, _, members = network.to_word.shape
+            of_word = np.bincount(np.append(end, text[:-1]), minlength=len(network.inputs))
+            of_class = np.bincount(text // members, minlength=classes + 1)[:-1]
+            for part, (p, s, weights) in enumerate(zip(network.parts(), squares, (of_word, [len(text)], [len(text)], of_class))):
+                weights = np.array(weights, np.float32)
+                values = flat(p, s, len(weights)) * weights[:, None]
+                step = max(1, (1 << 18) // values.shape[1])
+                for first in range(0, len(weights), step):
+                    piece = [pa.array([x[first : first + step].tobytes()], pa.binary()) for x in (weights, values)]
+                    yield pa.record_batch([pa.array([part]), pa.array([first]), *piece], ["part", "first", "weights", "sums"])
+
+        numbers = texts.sparkSession.read.schema("numbers binary").parquet(f"{path}/round={k}").coalesce(tasks)
+        for row in added(numbers.mapInArrow(run, "part long, first long, weights binary, sums binary")).collect():
+            p, s = network.parts()[row.part], squares[row.part]
+            weights = np.frombuffer(row.weights, np.float32)
+            rows = len(p) if row.part in (0, 3) else 1
+            seen = np.flatnonzero(weights)
+            mean = np.frombuffer(row.sums, np.float32).reshape(len(weights), -1)[seen] / weights[seen, None]
+            width = p.size // rows
+            p.reshape(rows, -1)[row.first + seen] = mean[:, :width]
+            s.reshape(rows, -1)[row.first + seen] = mean[:, width:]
+        shared.destroy()
     return network
 
 
@@ -286,7 +371,7 @@ def document_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     hashes, common = common_words(counts)
     vocabulary = Vocabulary.of(hashes, common)
-    network = trained(texts(training), vocabulary)
+    network = trained(texts(training), vocabulary, n)
     own = common[: vocabulary.rest]
     all_base, all_rest = n + v + 1, n - int(own.sum()) + v - len(own) + 1
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network))

@@ -202,6 +202,26 @@ def test_language_model_gradient_and_counts(docs, corpus):
         assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 1) / total) for w in tokens[r.doc_id]))
 
 
+def test_language_model_learns_from_every_document(spark, monkeypatch):
+    monkeypatch.setattr(recurrent_lm, "LEAST_UPDATES", 1)
+    monkeypatch.setattr(recurrent_lm, "ROUND_TOKENS", 4000)
+    texts = spark.range(0, 9000, 1, 3).selectExpr("id as doc_id", "cast(concat('w', id % 900) as binary) as text")
+    counts = recurrent_lm.word_counts(texts)
+    vocabulary = recurrent_lm.Vocabulary.of(*recurrent_lm.common_words(counts))
+    network = recurrent_lm.trained(texts, vocabulary, 18_000)
+    start = recurrent_lm.Network.start(np.ones(len(network.inputs)), network.to_word.shape[2], network.inner.shape[0])
+    assert set(vocabulary.numbers) <= set(np.flatnonzero((network.inputs != start.inputs).any(1)))
+
+
+def test_language_model_fits_every_token_once(monkeypatch):
+    seen = []
+    plain = recurrent_lm.Network.window_gradient
+    monkeypatch.setattr(recurrent_lm.Network, "window_gradient", lambda self, words, targets, *rest: seen.extend(targets.ravel()) or plain(self, words, targets, *rest))
+    network = recurrent_lm.Network.start(np.ones(1025), 32, 8)
+    network.fit(np.arange(1003), 0, network.no_squares())
+    assert sorted(seen) == list(range(1003))
+
+
 def test_filters_keep_columns_of_any_name_and_rows_without_an_id(spark, corpus):
     names = (
         "at", "made", "entity", "name", "document_key", "n", "a", "b", "component", "component_id", "fingerprint", "first_id", "kept_id", "found_id",
