@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from copy import deepcopy
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from brewlake.llm.tables import saved
 from brewlake.llm.text import blocks, read_table, text_bytes, words_of
 from brewlake.session import work_dir
 
-CLASSES, CLASS_WORDS = 32, 32
+MOST_CLASSES, LEAST_COUNT = 256, 5
 HIDDEN = 32
 KNOWN_WORDS = 1 << 17
 STREAMS, STEPS = 256, 32
@@ -237,21 +238,30 @@ def common_words(counts: DataFrame, limit: int = KNOWN_WORDS) -> tuple[np.ndarra
 
 @dataclass
 class Vocabulary:
-    """Common words in order of their hashes, with count and number in the network."""
+    """Common words in order of their hashes, with count and number in the network.
+
+    The network has as many classes as words in a class. Both grow with the words that occur
+    LEAST_COUNT times or more, up to MOST_CLASSES; ``rest`` stands for all rarer words.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
     numbers: np.ndarray
-    rest: int
+    members: int
     end: int
 
+    @property
+    def rest(self) -> int:
+        return self.members**2
+
     @classmethod
     def of(cls, hashes: np.ndarray, counts: np.ndarray) -> Vocabulary:
-        rest = CLASSES * CLASS_WORDS
+        members = min(MOST_CLASSES, max(1, math.isqrt(max(0, int(np.sum(counts >= LEAST_COUNT)) - 1)) + 1))
+        rest = members**2
         order = np.argsort(hashes)
         numbers = np.minimum(np.arange(len(hashes)), rest)
         ends = np.flatnonzero(hashes == END)
-        return cls(hashes[order], counts[order], numbers[order], rest, int(numbers[ends[0]]) if len(ends) else rest)
+        return cls(hashes[order], counts[order], numbers[order], members, int(numbers[ends[0]]) if len(ends) else rest)
 
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number and count of every word; words that are not common have count 0."""
@@ -302,7 +312,7 @@ def trained(texts: DataFrame, vocabulary: Vocabulary, n: int) -> Network:
     counts = np.zeros(vocabulary.rest + 1)
     np.add.at(counts, vocabulary.numbers, vocabulary.counts)
     counts[-1] = n - counts[:-1].sum()
-    network = Network.start(counts, CLASS_WORDS, HIDDEN)
+    network = Network.start(counts, vocabulary.members, HIDDEN)
     if not n:
         return network
     context, end = texts.sparkSession.sparkContext, vocabulary.end

@@ -213,6 +213,13 @@ def test_language_model_learns_from_every_document(spark, monkeypatch):
     assert set(vocabulary.numbers) <= set(np.flatnonzero((network.inputs != start.inputs).any(1)))
 
 
+def test_language_model_knows_more_words_of_larger_vocabularies():
+    for n in (3, 2000, 50_000):
+        hashes = np.arange(n, dtype=np.uint64)
+        vocabulary = recurrent_lm.Vocabulary.of(hashes, np.full(n, 5))
+        assert len(set(vocabulary.look_up(hashes)[0]) - {vocabulary.rest}) == n
+
+
 def test_language_model_fits_every_token_once(monkeypatch):
     seen = []
     plain = recurrent_lm.Network.window_gradient
