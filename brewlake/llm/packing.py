@@ -19,7 +19,6 @@ LENGTH = 2048
 END_ID = 1
 TERM_BITS = 16
 SHARD_ROWS, SHARD_BYTES = 4096, 16 << 20
-QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 
 # The public split pattern of the byte-level vocabulary and its one special token.
@@ -81,14 +80,11 @@ class Index:
         order = np.argsort(term, kind="stable")
         self.posting_row, self.posting_weight = row[order], weight[order]
         self.posting_first = np.searchsorted(term[order], np.arange((1 << TERM_BITS) + 1))
-        self.idf = idf
 
     def scores(self, row: int) -> np.ndarray:
-        """The BM25 score of every document of the shard for the rarest terms that ``row`` shares with others."""
+        """The BM25 score of every document of the shard for all terms of ``row``."""
         own = self.terms[self.first[row] : self.first[row + 1]]
         own = own[self.posting_first[own + 1] - self.posting_first[own] > 1]
-        if len(own) > QUERY_TERMS:
-            own = own[np.argpartition(-self.idf[own], QUERY_TERMS)[:QUERY_TERMS]]
         total = np.zeros(self.size)
         for term in own:
             part = slice(self.posting_first[term], self.posting_first[term + 1])

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from brewlake.llm import decontaminate, packing, pii, quality_classifier, quality_rules, recurrent_lm, repeats, simhash, suffix_sort, suffix_trees, url_filter
@@ -181,6 +182,12 @@ def test_packing_covers_every_token_once(docs, corpus):
     assert all(n == 256 or n & (n - 1) == 0 for n in filled.values())
 
 
+def test_packing_scores_all_terms_of_a_long_document():
+    words = [f"word{i}" for i in range(200)]
+    index = packing.Index(pa.array([" ".join(words).encode(), *(w.encode() for w in words)]), np.ones(1 << packing.TERM_BITS), 2.0)
+    assert (index.scores(0) > 0).all()
+
+
 def test_language_model_gradient_and_counts(docs, corpus):
     random_numbers = np.random.default_rng(1)
     start = recurrent_lm.Network.start(random_numbers.integers(1, 50, 13).astype(float), 4, 5)
