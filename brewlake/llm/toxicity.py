@@ -195,15 +195,16 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray) -> Model:
 
 
 def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> Model:
-    """Fit on at most ``limit`` labelled documents of at most TRAINING_BYTES, picked by a hash of their ids.
+    """Fit on at most ``limit`` labelled documents, picked by a hash of their ids, without those of over TRAINING_BYTES.
 
     Both limits together bound what reaches the driver. Labels other than 0 and 1 don't count; of
-    several labels for one document the greater counts.
+    several labels for one document the greater counts, and of several texts the first in byte order.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("labelled")).agg(F.max("toxic").alias("toxic"))
-    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("data")).where(F.octet_length("data") <= TRAINING_BYTES)
-    chosen = sized.join(known, F.col("doc_id") == F.col("labelled")).select("doc_id", "data", "toxic")
-    rows = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "data").limit(limit).collect()
+    chosen = known.withColumn("draw", F.xxhash64("labelled")).orderBy("draw", "labelled").limit(limit)
+    texts = docs.select("doc_id", text_bytes().alias("data")).where(F.octet_length("data") <= TRAINING_BYTES)
+    found = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).groupBy("draw", "labelled", "toxic").agg(F.min("data").alias("data"))
+    rows = sorted(found.collect(), key=lambda r: (r.draw, r.labelled))
     return fit([symbols(np.frombuffer(r.data, np.uint8)) for r in rows], np.array([r.toxic == 1 for r in rows], bool))
 
 
