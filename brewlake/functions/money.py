@@ -29,7 +29,16 @@ def cents_sum(amount: Column | str) -> Column:
 
 
 def line_total(unit_price: Column | str, quantity: Column | str) -> Column:
-    """Unit price times quantity rounded to cents, half away from zero on the decimal value."""
-    # The product keeps all digits of the price, so it is rounded once.
-    price = _col(unit_price).try_cast("decimal(27,14)")
-    return F.round(price * _col(quantity).cast("decimal(10,0)"), 2).cast("double")
+    """Unit price times quantity rounded to cents, half away from zero on the decimal value.
+
+    Null when an input is null or the price is no finite number.
+    """
+    price, units = _col(unit_price), _col(quantity).cast("decimal(10,0)")
+
+    def exact(digits: str) -> Column:
+        # The product keeps all digits of the price, so it is rounded once.
+        return F.round(price.try_cast(digits) * units, 2).cast("double")
+
+    # From 1e13 on a double has fewer digits after the point, and from 1e18 on none that cents could change.
+    finite = F.when(F.abs(price) < F.lit(float("inf")), price)
+    return F.coalesce(exact("decimal(27,14)"), exact("decimal(24,6)"), finite * units.cast("double"))

@@ -22,7 +22,7 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 # Groups: 1 date, 2 hours and minutes, 3 seconds and fraction, 4 zone.
 EVENT_TIME_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2})"
-    r"(:[0-9]{2}(?:\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+    r"(:[0-9]{2}(?:\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-5][0-9])?\z"
 )
 
 # A report date is exactly yyyy-MM-dd in ASCII digits.
@@ -103,7 +103,7 @@ def parse_event_time(text: Column | str) -> Column:
     """ISO-8601 event-time text to an instant, or null; never fails.
 
     Only the forms in ``EVENT_TIME_PATTERN`` are read. The clock time is cast as
-    UTC, whatever the session zone, and then shifted by the offset, of any size;
+    UTC, whatever the session zone, and then shifted by the offset, of any number of hours;
     impossible calendar or clock values give null.
     """
     t = _col(text)

@@ -17,6 +17,7 @@ from ..operators import metrics, quality
 from ..schema import BRONZE_COLUMNS, MINUTE_COLUMNS
 from ..session import WRITE_SETTINGS, settings
 from ..sources import lake
+from ..sources.snapshots import publish_snapshot
 
 MINUTE_SOURCES = ("auto", "silver", "bronze")
 SNAPSHOT_DATABASE = "order_snapshot"
@@ -140,21 +141,23 @@ def snapshot_export(
 ) -> DataFrame:
     """Rebuild the queryable snapshot and its two reports; returns the daily KPI table.
 
-    Replaces tables ``orders`` (all bronze rows), ``minute_metrics`` and
-    ``daily_kpis`` (every gold date folder) in ``database``, then writes the
+    Builds ``orders`` (all bronze rows), ``minute_metrics`` and ``daily_kpis`` (every gold date folder)
+    in a new folder and only then changes the tables of ``database`` over to it, so a rebuild that
+    fails leaves the last snapshot whole (``sources.snapshots``). Then writes the
     date-sorted daily report and ``report_day``'s minute report. Fails when
     bronze or gold is missing; a missing silver only switches the minute source.
     """
     spark = bronze.sparkSession
     day = check_report_date(report_day)
-    # Missing gold must fail before any table of the last snapshot is replaced.
-    gold = lake.gold_scan(spark, gold_root)
     folder = os.path.join(snapshot_root, f"{database}.db")
+    tables = {
+        "orders": lambda _: bronze.select(*BRONZE_COLUMNS),
+        "minute_metrics": lambda built: minute_metrics(spark, silver_path, built["orders"], minute_source),
+        "daily_kpis": lambda _: lake.gold_scan(spark, gold_root),
+    }
     lake.ensure_database(spark, database, folder)
-    lake.replace_table(bronze.select(*BRONZE_COLUMNS), database, "orders", folder)
-    orders = spark.table(f"`{database}`.`orders`")
-    minutes = lake.replace_table(minute_metrics(spark, silver_path, orders, minute_source), database, "minute_metrics", folder)
-    daily = lake.replace_table(gold, database, "daily_kpis", folder)
+    build = publish_snapshot(spark, folder, tables)
+    _, minutes, daily = (lake.point_table(spark, database, name, f"{build}/{name}") for name in tables)
     reports = os.path.join(snapshot_root, "reports")
     lake.export_daily_report(daily, os.path.join(reports, "daily_kpis"))
     lake.export_minute_report(

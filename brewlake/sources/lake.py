@@ -20,6 +20,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from ..functions.times import utc_text
 from ..schema import BRONZE_COLUMNS, BRONZE_SCHEMA, DAILY_COLUMNS, DAILY_SCHEMA, MINUTE_COLUMNS, MINUTE_SCHEMA
 from ..session import WRITE_SETTINGS, settings
+from .folders import Versions
 
 GOLD_PARTITION = "day"
 BRONZE_PARTITION = "event_date"
@@ -112,19 +113,32 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
+def point_table(spark: SparkSession, database: str, name: str, location: str) -> DataFrame:
+    """Make catalog table ``database.name`` show the Parquet files at ``location``; files it showed before stay."""
+    qualified = f"`{database}`.`{name}`"
+    files = spark.read.parquet(location)
+    if spark.catalog.tableExists(qualified) and spark.table(qualified).schema == files.schema:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.catalog.createTable(qualified, path=location, source="parquet")
+    return spark.table(qualified)
+
+
 def replace_table(df: DataFrame, database: str, name: str, folder: str | None = None) -> DataFrame:
     """Materialise ``df`` as table ``database.name``, replacing any earlier version entirely.
 
-    The table's files live at an explicit path inside ``folder`` (by default the database's), so a
-    rebuild also works from a new session whose catalog no longer lists the
-    table (as with Spark's in-memory catalog) while its folder remains.
+    Every version has its own folder inside ``folder`` (by default the database's), and the table
+    changes over when the new one is complete. A rebuild that fails leaves the table as it was, and
+    readers that opened an earlier version can finish on it. A rebuild also works from a new session
+    whose catalog no longer lists the table (as with Spark's in-memory catalog).
     """
     spark = df.sparkSession
-    qualified = f"`{database}`.`{name}`"
-    location = f"{(folder or spark.catalog.getDatabase(database).locationUri).rstrip('/')}/{name}"
+    versions = Versions(spark, f"{(folder or spark.catalog.getDatabase(database).locationUri).rstrip('/')}/{name}")
+    last, build = versions.last(), versions.new_build()
     with settings(spark, WRITE_SETTINGS):
-        df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(qualified)
-    return spark.table(qualified)
+        df.write.parquet(build)
+    return point_table(spark, database, name, versions.publish(build, last))
 
 
 def _write_report(typed: DataFrame, order_by: str, text: list, path: str) -> None:

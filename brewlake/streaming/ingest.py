@@ -32,8 +32,8 @@ from ..sources.lake import BRONZE_PARTITION, BRONZE_STORED_SCHEMA
 
 DEFAULT_WINDOW = "1 minute"
 DEFAULT_DELAY = "5 minutes"
-# Write tasks for one event date in a micro-batch, and so its bronze files.
-FILES_PER_DATE = 4
+# Lets Spark fit the write tasks of a micro-batch to its size, as in batch jobs.
+FIT_TO_SIZE = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.streaming.stateless.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -95,17 +95,17 @@ def start_bronze(
     """Append every parsed message to Parquet under ``path``, partitioned by UTC event date.
 
     Each write task writes one file per date it holds. The parsed rows are
-    therefore clustered by date, each date over ``FILES_PER_DATE`` tasks, so that
-    many parse tasks do not leave a swarm of small files; ``files_per_batch``
-    spreads a micro-batch over that many tasks instead, whatever its dates. The
-    parse itself keeps its full parallelism.
+    therefore rebalanced by date: small dates share a task, so that many parse tasks do
+    not leave a swarm of small files, and a date with much data, or the malformed
+    messages, which have none, are spread over as many tasks as their size needs
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``). ``files_per_batch`` spreads a
+    micro-batch over that many tasks instead. The parse itself keeps its full parallelism.
     """
     parsed = parsed.withColumn(BRONZE_PARTITION, utc_date("event_ts"))
     if files_per_batch:
         parsed = parsed.repartition(files_per_batch)
     else:
-        part = F.pmod(F.xxhash64("order_id", "event_time"), F.lit(FILES_PER_DATE))
-        parsed = parsed.repartition(BRONZE_PARTITION, part)
+        parsed = parsed.hint("rebalance", BRONZE_PARTITION)
     writer = (
         parsed.writeStream.format("parquet")
         .option("path", path)
@@ -151,10 +151,11 @@ def bronze_stream(spark, bronze_path: str, max_files_per_trigger: int | None = N
 def ingest_settings(state_partitions: int | None = None) -> dict[str, str]:
     """Session settings the ingest queries run with.
 
-    Microsecond Parquet timestamps and, if given, the state-store partition count
-    of the minute aggregate (recorded in its first checkpoint; a restart keeps it).
+    Microsecond Parquet timestamps, bronze files that fit the data and, if given, the
+    state-store partition count of the minute aggregate (recorded in its first checkpoint;
+    a restart keeps it).
     """
-    values = dict(WRITE_SETTINGS)
+    values = WRITE_SETTINGS | FIT_TO_SIZE
     if state_partitions:
         values["spark.sql.shuffle.partitions"] = str(state_partitions)
     return values

@@ -10,18 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.times import MICROS_PER_MINUTE, minute_start
+from ..functions.times import MICROS_PER_MINUTE, minute_start, utc_date
 from ..operators.parsing import parse_messages, to_bronze
 from ..session import settings
-from ..sources.bus import ANY_AGE, archive_stream
+from ..sources.bus import archive_stream
 from .ingest import DEFAULT_DELAY, IngestPaths, ingest_settings, start_silver
-from .replay import arrival_bounds, arrival_slice, slice_folder
+from .replay import replay_batches
 
 
 def _micros(td: dt.timedelta) -> int:
@@ -72,44 +71,35 @@ def event_time_watermark(
     return watermark_from(spark.read.parquet(path), delay)
 
 
-def _data_batch_watermark(query: StreamingQuery) -> dt.datetime | None:
-    """The watermark with which a finished run handled its first batch of rows, from the query's own progress."""
-    for progress in query.recentProgress:
-        if progress["numInputRows"]:
-            text = progress["eventTime"].get("watermark")
-            return dt.datetime.fromisoformat(text.replace("Z", "+00:00")) if text else None
-    return None
+def late_drops(messages: DataFrame, work: str, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Messages that the minute stream leaves out when each UTC date of arrival is one micro-batch.
 
-
-def late_drops(messages: DataFrame, work: str, slices: int = 6, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Messages that the minute stream leaves out when the archive arrives in ``slices``.
-
-    The minute stream itself runs: the messages are delivered in equal slices of
-    broker time below ``work``, and after each the stream takes in what is new and
-    stops, on one checkpoint. Its progress tells the watermark under which it handled
-    the slice; the slice's events whose minute ended at or before it are the ones it
-    dropped. Each message is parsed once, and only one watermark for each slice
-    reaches the driver. The closed minutes are in ``work``/silver.
+    The minute stream itself runs, over parsed rows below ``work``, and tells in its progress the
+    watermark under which it handled each date. The events of that date whose minute ended at or
+    before it are the ones it dropped. Each message is parsed once, and only one watermark for each
+    date reaches the driver. The closed minutes are in ``work``/silver.
     """
-    spark = messages.sparkSession
-    landing, paths = os.path.join(work, "landing"), IngestPaths.under(work)
-    bounds = arrival_bounds(messages, slices)
+    spark, paths = messages.sparkSession, IngestPaths.under(work)
     wanted = ("partition", "offset", "timestamp")
-    parts = []
-    for i in range(max(1, len(bounds) - 1)):
-        arrived = arrival_slice(messages, bounds, i) if bounds else messages
-        rows = parse_messages(arrived, *wanted).select(*wanted, "order_id", "store_id", "total_price", "event_ts")
-        with settings(spark, ingest_settings()):
-            rows.write.parquet(slice_folder(landing, i))
-            stream = spark.readStream.schema(rows.schema).options(**ANY_AGE).parquet(os.path.join(landing, "slice-*"))
-            query = start_silver(stream, paths.silver, paths.silver_checkpoint, delay=delay, available_now=True)
-            query.awaitTermination()
-        watermark = F.lit(_data_batch_watermark(query)).cast("timestamp")
-        minute = minute_start("event_ts")
-        delivered = spark.read.schema(rows.schema).parquet(slice_folder(landing, i))
-        parts.append(
-            delivered.where(F.unix_micros(minute) + F.lit(MICROS_PER_MINUTE) <= F.unix_micros(watermark)).select(
-                *delivered.columns, minute.alias("minute_start"), watermark.alias("watermark")
-            )
-        )
-    return reduce(DataFrame.union, parts)
+    rows = parse_messages(messages, *wanted).select(*wanted, "order_id", "store_id", "total_price", "event_ts")
+    rows = rows.withColumn("arrival_date", utc_date("timestamp"))
+    queries: list[StreamingQuery] = []
+    watermarks: list[tuple[str, dt.datetime]] = []
+
+    def start(stream: DataFrame) -> list[StreamingQuery]:
+        queries.append(start_silver(stream, paths.silver, paths.silver_checkpoint, delay=delay))
+        return queries
+
+    def note(folder: str) -> None:
+        # The date's own micro-batch; those without rows only close minutes.
+        (progress,) = [p for p in queries[0].recentProgress if p["numInputRows"]][-1:]
+        watermarks.append((folder.split("=")[1], dt.datetime.fromisoformat(progress["eventTime"]["watermark"].replace("Z", "+00:00"))))
+
+    with settings(spark, ingest_settings()):
+        replay_batches(rows, work, "arrival_date", start, after=note)
+    minute = minute_start("event_ts")
+    reached = spark.createDataFrame(watermarks, "arrived string, watermark timestamp")
+    delivered = spark.read.schema(rows.schema).parquet(os.path.join(work, "landing"))
+    late = F.unix_micros("minute_start") + F.lit(MICROS_PER_MINUTE) <= F.unix_micros("watermark")
+    dated = delivered.withColumns({"minute_start": minute, "arrived": F.col("arrival_date").cast("string")})
+    return dated.join(F.broadcast(reached), "arrived").where(late).select(*wanted, "order_id", "store_id", "total_price", "event_ts", "minute_start", "watermark")

@@ -3,15 +3,24 @@
 Backfills and restart drills deliver the archive one slice of broker time at a
 time: each slice is written to its own folder below a landing folder, and the
 ingest then runs until caught up on its checkpoints, as after an outage.
+
+``replay_batches`` instead keeps its queries running and hands them one slice after
+another, each as exactly one micro-batch.
 """
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.bus import archive_batch, archive_stream
+from ..session import WRITE_SETTINGS, settings
+from ..sources import folders
+from ..sources.bus import ANY_AGE, archive_batch, archive_stream
 from .ingest import IngestPaths, run_ingest_until_caught_up
 
 
@@ -79,3 +88,42 @@ def replay_with_restarts(
         run_ingest_until_caught_up(archive_stream(spark, source), paths, **options)
         runs += 1
     return runs
+
+
+def replay_batches(
+    rows: DataFrame,
+    root: str,
+    column: str,
+    start: Callable[[DataFrame], list[StreamingQuery]],
+    after: Callable[[str], None] | None = None,
+) -> None:
+    """Stream ``rows`` in one micro-batch for each value of ``column``, in ascending order.
+
+    The rows are written once, in a folder for each value, by as many tasks as they need. ``start``
+    gets them as a stream and starts the queries that read it, or one another, in order. A folder is moved to
+    where the stream looks only when every query has taken in the one before, and the move is atomic, so
+    a micro-batch never holds part of a folder or two of them. ``after`` is called with the name of
+    each folder once it is processed.
+
+    Run again with the same ``root`` and checkpoints after a stop, the replay goes on where it was.
+    """
+    spark = rows.sparkSession
+    waiting, landing = os.path.join(root, "waiting"), os.path.join(root, "landing")
+    with settings(spark, WRITE_SETTINGS):
+        if not folders.exists(spark, os.path.join(waiting, "_SUCCESS")):
+            rows.write.mode("overwrite").partitionBy(column).parquet(waiting)
+        folders.make(spark, landing)
+        queries = start(spark.readStream.schema(rows.schema).options(**ANY_AGE).parquet(landing))
+        try:
+            # A folder that was moved before a stop may still be unread.
+            for query in queries:
+                query.processAllAvailable()
+            for name in folders.subfolders(spark, waiting):
+                folders.move(spark, os.path.join(waiting, name), os.path.join(landing, name))
+                for query in queries:
+                    query.processAllAvailable()
+                if after:
+                    after(name)
+        finally:
+            for query in queries:
+                query.stop()

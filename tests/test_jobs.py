@@ -186,7 +186,9 @@ def test_table_rebuild_when_catalog_forgot_the_table(spark, scratch_dir):
     assert lake.replace_table(spark.range(5), "snap_first", "t").count() == 5
     lake.ensure_database(spark, "snap_second", location)
     assert lake.replace_table(spark.range(7), "snap_second", "t").count() == 7
-    assert spark.read.parquet(os.path.join(location, "t")).count() == 7
+    assert spark.table("snap_second.t").count() == 7
+    # The first catalog still shows the version it was given, whose files are kept.
+    assert spark.table("snap_first.t").count() == 5
 
 
 def test_minute_source_other_read_errors_fail(spark, edge_orders, scratch_dir):

@@ -25,6 +25,17 @@ def test_line_total_rounds_once_and_takes_large_prices(spark):
     assert [r[0] for r in df.select(line_total("p", "q")).collect()] == [0.0, 3e12, 2.68]
 
 
+def test_line_total_is_null_only_without_a_number(spark):
+    rows = [(2e13, 1), (2e13 + 0.25, 3), (1e30, -2), (1e300, 2), (None, 1), (1.0, None), (float("nan"), 1), (float("-inf"), 1)]
+    df = spark.createDataFrame(rows, "p double, q int").coalesce(1)
+    assert [r[0] for r in df.select(line_total("p", "q")).collect()] == [2e13, 6e13 + 0.75, -2e30, 2e300, None, None, None, None]
+
+
+def test_offsets_have_at_most_59_minutes(spark):
+    df = spark.createDataFrame([("2026-03-02T10:00:00+01:75",), ("2026-03-02T10:00:00-01:59",)], "t string").coalesce(1)
+    assert [r[0] is None for r in df.select(parse_event_time("t")).collect()] == [True, False]
+
+
 def test_event_time_with_a_newline_behind_is_not_read(spark):
     df = spark.createDataFrame([("2026-03-02T10:00:00Z\n",), ("2026-03-02T10:00:00Z",)], "t string")
     assert [r[0] is None for r in df.select(parse_event_time("t")).collect()] == [True, False]
@@ -45,7 +56,7 @@ def test_archive_files_of_any_age_are_read_and_files_stay_few(spark, sf0001, scr
     assert spark.read.parquet(paths.bronze).count() == messages.count()
     assert spark.conf.get("spark.sql.shuffle.partitions") == shuffles
     for day in os.listdir(paths.bronze):
-        assert len([f for f in os.listdir(os.path.join(paths.bronze, day)) if f.endswith(".parquet")]) <= 2 * 4
+        assert len([f for f in os.listdir(os.path.join(paths.bronze, day)) if f.endswith(".parquet")]) <= 2
 
 
 def test_one_days_minutes_push_the_day_into_the_scan(spark, sf0001):

@@ -117,7 +117,7 @@ def test_watermark_is_latest_event_minus_delay(spark, sf0001):
 def test_late_drops_are_what_silver_lacks(spark, sf0001, scratch_dir):
     """In every closed minute, the stream's revenue and that of the listed events add up to all revenue."""
     archive = order_messages(spark, sf0001)
-    dropped = lateness.late_drops(archive, scratch_dir, slices=5).collect()
+    dropped = lateness.late_drops(archive, scratch_dir).collect()
     cents = lambda price: round((price or 0) * 100)
     streamed = Counter()
     closed = lake.silver_scan(spark, IngestPaths.under(scratch_dir).silver).collect()
@@ -136,14 +136,13 @@ def test_late_drops_are_what_silver_lacks(spark, sf0001, scratch_dir):
     assert 0 < len(dropped) < len(table) and len({(r.partition, r.offset) for r in dropped}) == len(dropped)
 
 
-def test_late_drops_of_known_slices(spark, scratch_dir):
-    # Made-up messages: the second half holds one event of a minute that closed before, and one of an open minute.
-    rows = [_message(0, "10:00:10", 2.5), _message(1, "10:20:00", 3.0), _message(2, "11:00:00", 4.0)]
-    late, open_still = _message(3, "10:00:30", 7.0), _message(4, "10:15:20", 5.0)
-    arrival = rows[-1][5]
-    rows += [(*m[:5], arrival, 0) for m in (late, open_still)]
-    found = lateness.late_drops(spark.createDataFrame(rows, MESSAGE_SCHEMA), scratch_dir, slices=2).collect()
-    assert [(r.offset, norm(r.watermark).time()) for r in found] == [(3, dt.time(10, 15))]
+def test_late_drops_of_known_dates(spark, scratch_dir):
+    # Made-up messages: the second date brings one event of a minute that closed before, and one of an open minute.
+    rows = [_message(0, "10:00:10", 2.5), _message(1, "10:20:00", 3.0)]
+    late, open_still = _message(2, "10:00:30", 7.0), _message(3, "10:15:20", 5.0)
+    rows += [(*m[:5], DAY + dt.timedelta(days=1), 0) for m in (late, open_still)]
+    found = lateness.late_drops(spark.createDataFrame(rows, MESSAGE_SCHEMA), scratch_dir).collect()
+    assert [(r.offset, norm(r.watermark).time()) for r in found] == [(2, dt.time(10, 15))]
     empty = lateness.late_drops(spark.createDataFrame([], MESSAGE_SCHEMA), os.path.join(scratch_dir, "none"))
     assert empty.count() == 0
 
