@@ -1,4 +1,4 @@
-"""Reports on what producers send: stores that fall silent, and the fields their messages carry."""
+"""Reports on what producers send: stores that fall silent, the fields their messages carry, and how late they come."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.messages import decode_payload, key_text, order_columns, parse_order_json
+from ..functions.money import cents
+from ..functions.times import MICROS_PER_MINUTE, minute_start
 from ..schema import ORDER_FIELDS
 from .parsing import computed_once
 
@@ -74,3 +76,41 @@ def message_fields(messages: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"),
     )
+
+
+def delay_losses(parsed: DataFrame, delays: list[int]) -> DataFrame:
+    """What the minute stream would lose under each watermark delay, in minutes: messages, revenue and minutes cut short.
+
+    ``parsed`` has timestamp, event_ts and total_price. A message is late if its event's minute ended at
+    or before the latest event time of all messages that arrived earlier, less the delay. That latest
+    time is looked up in two steps, over the arrival minutes before (one row each) and within the
+    message's own, so no task has to go through the whole history.
+    """
+    arrival = F.unix_micros("timestamp")
+    rows = parsed.where(F.col("event_ts").isNotNull()).select(
+        arrival.alias("arrival"), F.unix_micros("event_ts").alias("event"), cents("total_price").alias("price"),
+        F.floor(arrival / F.lit(MICROS_PER_MINUTE)).alias("arrived_in"), F.unix_micros(minute_start("event_ts")).alias("minute"),
+    )
+    # One row for each arrival time and event minute is enough, however many messages share them.
+    rows = rows.groupBy("arrived_in", "arrival", "minute").agg(F.max("event").alias("event"), F.count("*").alias("messages"), F.sum("price").alias("price"))
+    before = rows.groupBy("arrived_in").agg(F.max("event").alias("event"))
+    earlier = Window.orderBy("arrived_in").rowsBetween(Window.unboundedPreceding, -1)
+    before = before.select("arrived_in", F.max("event").over(earlier).alias("before"))
+    within = Window.partitionBy("arrived_in").orderBy("arrival").rangeBetween(Window.unboundedPreceding, -1)
+    seen = rows.withColumn("within", F.max("event").over(within)).join(before, "arrived_in")
+    behind = F.greatest("within", "before") - F.col("minute") - F.lit(MICROS_PER_MINUTE)
+    late = [behind >= F.lit(delay * MICROS_PER_MINUTE) for delay in delays]
+    each = [F.sum(F.when(is_late, F.col(c))).alias(f"{c}_{i}") for i, is_late in enumerate(late) for c in ("messages", "price")]
+    minutes = seen.groupBy("minute").agg(*each)
+    totals = minutes.agg(
+        *(F.sum(f"{c}_{i}").alias(f"{c}_{i}") for i in range(len(delays)) for c in ("messages", "price")),
+        *(F.count(f"messages_{i}").alias(f"minutes_{i}") for i in range(len(delays))),
+    )
+    found = [
+        F.struct(
+            F.lit(delay).cast("int").alias("delay_minutes"), F.coalesce(f"messages_{i}", F.lit(0)).cast("long").alias("late_messages"),
+            F.col(f"price_{i}").cast("double").alias("late_revenue"), F.col(f"minutes_{i}").alias("short_minutes"),
+        )
+        for i, delay in enumerate(delays)
+    ]
+    return totals.select(F.inline(F.array(*found)))

@@ -9,9 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.money import cents
 from ..functions.times import check_report_date, is_report_date, parse_report_date, utc_date
 from ..operators import metrics, quality
 from ..schema import BRONZE_COLUMNS, MINUTE_COLUMNS
@@ -83,6 +84,30 @@ def refresh_daily_kpis(orders: DataFrame, arrived: DataFrame, gold_root: str, wo
     return changes
 
 
+def add_kpi_arrivals(arrived: DataFrame, history: str) -> None:
+    """Add whole days of arrivals to the KPI history: each day's orders and revenue for every event date it touched.
+
+    ``arrived`` has timestamp, event_ts and total_price. Older messages are not read again. A day that
+    is added once more replaces its earlier rows, and other days stay as they are.
+    """
+    days = arrived.where(F.col("event_ts").isNotNull()).groupBy(utc_date("timestamp").alias("as_of"), utc_date("event_ts").alias("date"))
+    added = days.agg(F.count("*").alias("orders_added"), F.sum(cents("total_price")).alias("revenue_added"))
+    added.repartition("as_of").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(history)
+
+
+def kpi_history(spark: SparkSession, history: str) -> DataFrame:
+    """What the daily KPIs said at the end of every day, for the dates that the day's arrivals changed.
+
+    The days' sums are exact, so adding them up gives what a run over all messages would have given.
+    """
+    added = spark.read.schema("date date, orders_added long, revenue_added decimal(38,2), as_of date").parquet(history)
+    so_far = Window.partitionBy("date").orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return added.select(
+        "as_of", "date", F.sum("orders_added").over(so_far).alias("orders_count"), F.sum("revenue_added").over(so_far).cast("double").alias("revenue_usd"),
+        "orders_added", F.col("revenue_added").cast("double").alias("revenue_added"),
+    )
+
+
 def read_silver_if_present(spark: SparkSession, silver_path: str) -> DataFrame | None:
     """Silver rows, or ``None`` when the folder is missing or holds no row.
 

@@ -10,23 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.money import cents_sum
-from ..operators import metrics
-from ..operators.parsing import to_bronze
+from ..functions.times import utc_date
+from ..operators import metrics, monitoring
+from ..operators.parsing import parse_messages, to_bronze
 from ..schema import BRONZE_COLUMNS
 from ..session import settings, work_dir
-from ..sources import lake
+from ..sources import lake, lookup
+from ..sources.bus import archive_stream
 from ..sources.compaction import compact, compacted_scan
 from ..sources.snapshots import open_snapshot, publish_snapshot
 from ..streaming import minutes
 from ..streaming.backlog import BACKLOG_SCHEMA, BATCH, POSITION, ingest_backlog as catch_up
 from ..streaming.ingest import IngestPaths, ingest_settings, run_ingest_until_caught_up
 from ..streaming.replay import replay_batches
-from ..sources.bus import archive_stream
-from .tables import order_messages
+from . import jobs
+from .tables import bronze_orders, order_messages
 
 # Messages from here on arrive after the compaction, or after the first snapshot.
 SECOND_PART = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 BACKLOG_BATCHES = 10
+# Watermark delays to compare, in minutes.
+DELAYS = (0, 1, 5, 15, 60, 1440)
 
 
 def _guarded(spark: SparkSession, data_dir: str, name: str, distinct_messages: bool) -> minutes.MinutePaths:
@@ -113,3 +117,28 @@ def atomic_snapshot(spark: SparkSession, data_dir: str, since: dt.datetime = SEC
             row = row.select(F.lit(attempt).alias("attempt"), F.lit(name).alias("table_name"), "row_count", "revenue")
             seen = row if seen is None else seen.unionByName(row)
     return seen
+
+
+def kpi_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the daily KPIs said at the end of every day on which messages for them arrived."""
+    history = os.path.join(work_dir(spark, "history"), "kpis")
+    jobs.add_kpi_arrivals(parse_messages(order_messages(spark, data_dir), "timestamp"), history)
+    return jobs.kpi_history(spark, history)
+
+
+def watermark_delay_report(spark: SparkSession, data_dir: str, delays: tuple[int, ...] = DELAYS) -> DataFrame:
+    """Messages, revenue and minutes that the minute stream would lose under different watermark delays."""
+    parsed = parse_messages(order_messages(spark, data_dir), "timestamp").where(~minutes.ahead_of_arrival())
+    return monitoring.delay_losses(parsed, list(delays))
+
+
+def find_orders(spark: SparkSession, data_dir: str, ids: list[str] | None = None) -> DataFrame:
+    """All records of some orders; without ``ids``, of the greatest order id of every event date."""
+    bronze = bronze_orders(spark, data_dir)
+    if ids is None:
+        # One id for each calendar day.
+        greatest = bronze.where("event_ts is not null").groupBy(utc_date("event_ts")).agg(F.max("order_id").alias("id"))
+        ids = [r.id for r in greatest.collect()]
+    path = os.path.join(work_dir(spark, "lookup"), "orders")
+    lookup.write_searchable(bronze, path)
+    return lookup.find_orders(spark, path, ids)

@@ -12,11 +12,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from brewlake.operators.parsing import to_bronze
-from brewlake.plans import operations
+from brewlake.operators import monitoring
+from brewlake.operators.parsing import parse_messages, to_bronze
+from brewlake.plans import jobs, operations
 from brewlake.schema import MESSAGE_SCHEMA
 from brewlake.session import settings
-from brewlake.sources import lake
+from brewlake.sources import lake, lookup
 from brewlake.sources.bus import archive_stream
 from brewlake.sources.compaction import compact, compacted_scan
 from brewlake.sources.snapshots import open_snapshot, publish_snapshot
@@ -26,7 +27,7 @@ from brewlake.streaming.ingest import IngestPaths, ingest_settings, run_ingest_u
 from brewlake.streaming.replay import replay_batches
 
 from . import reference_parser as ref
-from .conftest import same_rows
+from .conftest import norm, same_rows
 
 DAY = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 MINUTE = dt.timedelta(minutes=1)
@@ -270,3 +271,58 @@ def test_snapshot_changes_as_a_whole(spark, scratch_dir, archive):
     same_rows(open_snapshot(spark, scratch_dir)["orders"].collect(), to_bronze(archive).collect())
     for name, table in reader.items():
         same_rows(table.collect(), before[name])
+
+
+def test_history_of_daily_kpis(spark, scratch_dir, archive, rows):
+    path = os.path.join(scratch_dir, "kpis")
+    parsed = parse_messages(archive, "timestamp")
+    days = sorted({r[5].date() for r in rows})
+    # Day by day; the second one twice.
+    for day in [*days, days[1]]:
+        jobs.add_kpi_arrivals(parsed.where(F.col("timestamp").cast("date") == F.lit(day)), path)
+    expected = []
+    orders = [(r[5].date(), order[7].date(), order[5]) for r in rows if (order := ref.parse_message(r[1]))[7] is not None]
+    for day, date in {o[:2] for o in orders}:
+        so_far, added = [o[2] for o in orders if o[0] <= day and o[1] == date], [o[2] for o in orders if o[:2] == (day, date)]
+        expected.append((day, date, len(so_far), revenue(so_far), len(added), revenue(added)))
+    same_rows(jobs.kpi_history(spark, path).collect(), expected)
+
+
+def test_losses_under_watermark_delays(spark, archive, rows):
+    delays = [0, 5, 60, 3000]
+    # Half of the messages share their arrival time with others.
+    tied = archive.withColumn("timestamp", F.when(F.col("offset") % 2 == 0, F.date_trunc("hour", "timestamp")).otherwise(F.col("timestamp")))
+    parsed = parse_messages(tied, "timestamp").where(~minutes.ahead_of_arrival(dt.timedelta(days=1))).select("timestamp", "event_ts", "total_price")
+    orders = [tuple(norm(x) for x in r) for r in parsed.where("event_ts is not null").collect()]
+    expected = []
+    for delay in delays:
+        late = []
+        for arrival, event, price in orders:
+            before = [e for a, e, _ in orders if a < arrival]
+            if before and start_of(event) + MINUTE <= max(before) - delay * MINUTE:
+                late.append((start_of(event), price))
+        expected.append((delay, len(late), revenue([p for _, p in late]), len({m for m, _ in late})))
+    assert expected[0][1] > expected[2][1] > 0
+    same_rows(monitoring.delay_losses(parsed, delays).collect(), expected)
+    same_rows(monitoring.delay_losses(parsed.limit(0), [5]).collect(), [(5, 0, None, 0)])
+
+
+def test_orders_are_found_while_most_rows_are_skipped(spark, scratch_dir):
+    # Made-up orders on two dates and without one; every id ending in 7 comes twice, in different dates.
+    ids = spark.range(300_000).select(F.sha2(F.col("id").cast("string"), 256).alias("order_id"), (F.col("id") % 3).alias("day"))
+    again = ids.where(F.col("order_id").endswith("7")).withColumn("day", (F.col("day") + 1) % 3)
+    day = F.when(F.col("day") < 2, F.lit(DAY) + F.make_dt_interval(F.col("day").cast("int")))
+    orders = ids.union(again).select("order_id", *(F.lit(None).cast(t).alias(c) for c, t in [
+        ("store_id", "string"), ("product_id", "string"), ("unit_price", "double"), ("quantity", "int"), ("total_price", "double"), ("event_time", "string")
+    ]), day.alias("event_ts"))
+    lookup.write_searchable(orders, scratch_dir, row_group_bytes=1 << 20)
+    wanted = [r[0] for r in spark.range(12).select(F.sha2((F.col("id") * 20_000).cast("string"), 256)).collect()]
+    expected = orders.where(F.col("order_id").isin(wanted)).collect()
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = lookup.find_orders(spark, scratch_dir, [*wanted, wanted[0], None, wanted[1].upper(), wanted[2] + " "])
+        same_rows(found.collect(), expected)
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        read = scan.metrics().apply("numOutputRows").value()
+    assert len(expected) >= 12
+    assert read < 330_000 / 5
+    assert lookup.find_orders(spark, scratch_dir, [None]).count() == 0
