@@ -25,6 +25,9 @@ ENTITY = r"(?<![\p{L}\p{N}])(?:(?<![._%+-])" + PATTERNS["email"] + "|" + "|".joi
 # Any text with an entity has a digit, an @ or one of these.
 TITLES = ("Mr", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Господин", "Госпожа")
 
+# How often a replacement in the exact format is tried.
+FORMAT_ATTEMPTS = 8
+
 SYLLABLES = {
     "latin": ("ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "to", "va", "ze", "lu", "ni"),
     "cyrillic": ("ба", "де", "фи", "го", "ка", "ле", "ми", "но", "па", "ре", "си", "то", "ва", "зе", "лу", "ни"),
@@ -51,12 +54,33 @@ def digits(entity: Column) -> Column:
     return F.regexp_replace(entity, r"\D", "")
 
 
-def identity(entity: Column) -> Column:
-    """Kind and normal form: all ways to write one number, address or name are the same entity."""
-    of = kind(entity)
-    normal = F.when(of.isin("phone", "card"), digits(entity)).when(of == "name", F.regexp_replace(entity, r"^\S+ ", "")).otherwise(entity)
-    sex = F.when(of != "name", "").when(entity.rlike(f"^(?:{FEMALE})"), "f").otherwise("m")
-    return F.concat_ws(":", F.concat(of, sex), F.lower(normal))
+def is_name(entity: Column) -> Column:
+    return entity.rlike(f"^(?:{PATTERNS['name']})$")
+
+
+def units(entity: Column) -> Column:
+    """What is replaced as one: a name's words, each behind its role (f or m for a given name by the title, - for a
+    family name), else the entire entity.
+
+    So "Mrs Anna Jones", "Mrs Jones" and "Anna Jones" keep what they have in common.
+    """
+    words = F.split(entity, " ")
+    family = F.concat(F.lit("- "), F.element_at(words, -1))
+    given = F.concat(F.when(entity.rlike(f"^(?:{FEMALE})"), "f ").otherwise("m "), words[1])
+    return F.when(~is_name(entity), F.array(entity)).when(F.size(words) > 2, F.array(given, family)).otherwise(F.array(family))
+
+
+def replaced(entity: Column, made: Column) -> Column:
+    """The entity with the replacements of its units, from the map ``made``; a title stays."""
+    words = F.transform(units(entity), lambda u: F.substring_index(F.element_at(made, u), " ", -1))
+    name = F.array_join(F.concat(F.array(F.substring_index(entity, " ", 1)), words), " ")
+    return F.when(is_name(entity), name).otherwise(F.element_at(made, entity))
+
+
+def identity(unit: Column) -> Column:
+    """Kind and normal form: all ways to write one number, address or word of a name are the same."""
+    of = kind(unit)
+    return F.concat_ws(":", of, F.lower(F.when(of.isin("phone", "card"), digits(unit)).otherwise(unit)))
 
 
 def decimal_digits(noise: Column) -> Column:
@@ -79,26 +103,26 @@ def in_format(entity: Column, number: Column) -> Column:
     return F.array_join(F.transform(characters, lambda c, i: F.when(c.rlike(r"\d"), F.substring(number, place(i), F.lit(1))).otherwise(c)), "")
 
 
-def person(noise: Column, entity: Column) -> Column:
-    """A made-up name in the same script, with as many parts, an ending by gender, and the same title."""
-    cyrillic = entity.rlike(r"\p{IsCyrillic}\p{IsCyrillic}*$")
-    female = entity.rlike(f"^(?:{FEMALE})")
+def person(noise: Column, unit: Column, attempt: Column) -> Column:
+    """A made-up word for a name in the same role and script, a given name with an ending by gender.
 
-    def word(start: int, ending: Column) -> Column:
-        def syllable(script: str, i: int) -> Column:
-            table = F.array(*[F.lit(s) for s in SYLLABLES[script]])
-            return F.element_at(table, F.conv(F.substring(noise, start + i, 1), 16, 10).cast("int") + 1)
+    Every attempt has one more syllable than the last, so there are always words left.
+    """
+    cyrillic, role = unit.rlike(r"\p{IsCyrillic}$"), F.substring(unit, 1, 2)
 
-        return F.concat(F.initcap(F.when(cyrillic, F.concat(*[syllable("cyrillic", i) for i in range(4)])).otherwise(F.concat(*[syllable("latin", i) for i in range(4)]))), ending)
+    def syllables(script: str) -> Column:
+        table = F.array(*[F.lit(s) for s in SYLLABLES[script]])
+        return F.array_join(F.transform(F.sequence(F.lit(1), attempt + 4), lambda i: F.element_at(table, F.conv(F.substring(noise, i, F.lit(1)), 16, 10).cast("int") + 1)), "")
 
-    ending = F.when(cyrillic, F.when(female, "на").otherwise("н")).otherwise(F.when(female, "na").otherwise("n"))
-    family = F.when(entity.rlike(r" \p{Lu}\S* "), F.concat(F.lit(" "), word(9, F.lit("")))).otherwise(F.lit(""))
-    return F.concat(F.regexp_extract(entity, r"^\S+ ", 0), word(1, ending), family)
+    ending = F.when(role == "- ", "").when(cyrillic, F.when(role == "f ", "на").otherwise("н")).otherwise(F.when(role == "f ", "na").otherwise("n"))
+    return F.concat(role, F.initcap(F.when(cyrillic, syllables("cyrillic")).otherwise(syllables("latin"))), ending)
 
 
 def made_up(entities: DataFrame, key: str) -> DataFrame:
     """Add ``made``, the replacement of ``entity`` (identity ``name``) at its ``attempt``: the same kind and format.
 
+    A format may have too few numbers or addresses for a corpus. After FORMAT_ATTEMPTS a replacement
+    therefore gets further digits behind it, one more with each attempt.
     Each step is a column of its own, so that no step is computed twice.
     """
     entity, noise, number, of = (F.col(c) for c in ("entity", "noise", "number", "kind"))
@@ -114,8 +138,10 @@ def made_up(entities: DataFrame, key: str) -> DataFrame:
     steps = steps.withColumn(
         "made",
         F.when(of == "email", email).when(of == "ip", octets).when(of == "secret", secret)
-        .when(of.isin("card", "phone"), in_format(entity, number)).otherwise(person(noise, entity)),
+        .when(of.isin("card", "phone"), in_format(entity, number)).otherwise(person(noise, entity, F.col("attempt"))),
     )
+    further = F.concat(F.col("made"), F.lit("-"), F.substring(decimal_digits(F.reverse(noise)), F.lit(1), F.col("attempt") - FORMAT_ATTEMPTS))
+    steps = steps.withColumn("made", F.when((of != "name") & (F.col("attempt") > FORMAT_ATTEMPTS), further).otherwise(F.col("made")))
     upper = of.isin("email", "secret") & (F.upper(entity) == entity)
     return steps.select(*entities.columns, F.when(upper, F.upper("made")).otherwise(F.col("made")).alias("made"))
 
@@ -146,6 +172,8 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """Replace emails, IPv4 addresses, secrets, card and phone numbers and titled names in ``text``.
 
+    A full name that has a title somewhere in a text is also replaced where it stands there without one.
+
     All columns stay; ``n_entities`` is added (it replaces a column of that name). One entity has
     the same surrogate in every document and format, different entities have different ones, and
     without the key a surrogate cannot be traced back. Only documents with an entity change, and
@@ -155,15 +183,24 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     docs = docs.drop("n_entities")
     hits = matches(F.col("text"))
     plain = docs.where(F.col("text").isNull() | (F.size(hits) == 0)).withColumn("n_entities", F.lit(0))
+    parts = F.array_distinct(F.flatten(F.transform(F.array_distinct(hits), units)))
     found = saved(
-        docs.select(F.xxhash64("doc_id", "text").alias("at"), F.explode(F.array_distinct(hits)).alias("entity")).distinct().withColumn("name", identity(F.col("entity"))),
+        docs.select(F.xxhash64("doc_id", "text").alias("at"), F.explode(parts).alias("entity")).distinct().withColumn("name", identity(F.col("entity"))),
         "entities",
     )
     made = saved(surrogates(found.select("entity", "name").distinct(), key), "replacements")
     replacements = found.join(made, "entity").groupBy("at").agg(F.map_from_entries(F.collect_list(F.struct("entity", "made"))).alias("made"))
     marked = docs.where(F.size(hits) > 0).join(replacements, F.xxhash64(docs["doc_id"], docs["text"]) == replacements["at"])
+    made = replacements["made"]
+    without_title = lambda name: F.substring_index(name, " ", -2)
+    full_names = F.array_distinct(F.filter(hits, lambda e: is_name(e) & (F.size(F.split(e, " ")) > 2)))
+
+    def untitled(piece: Column) -> Column:
+        whole_words = lambda e: F.concat(F.lit(r"(?<![\p{L}\p{N}])"), without_title(e), F.lit(r"(?![\p{L}\p{N}])"))
+        return F.aggregate(full_names, piece, lambda text, e: F.regexp_replace(text, whole_words(e), without_title(replaced(e, made))))
+
     # The text between the entities, each piece followed by the replacement of the entity after it.
-    pieces = F.zip_with(F.split("text", ENTITY, -1), F.transform(hits, lambda e: F.element_at(replacements["made"], e)), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    pieces = F.zip_with(F.split("text", ENTITY, -1), F.transform(hits, lambda e: replaced(e, made)), lambda a, b: F.concat(untitled(a), F.coalesce(b, F.lit(""))))
     rebuilt = F.array_join(pieces, "")
     changed = marked.select(*[rebuilt.alias("text") if c == "text" else docs[c] for c in docs.columns], F.size(hits).alias("n_entities"))
     return plain.unionByName(changed)

@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from brewlake.llm import decontaminate, packing, pii, quality_classifier, quality_rules, recurrent_lm, repeats, simhash, suffix_sort, suffix_trees, url_filter
 
@@ -141,6 +142,32 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert first == second != "10.1.2.3" and len(secret) == 40 and "ab12ab12" not in secret
 
 
+def test_mentions_of_one_person_stay_together(spark):
+    # Made-up people.
+    rows = [
+        (1, "Mrs Anna Jones came. Mrs Jones left. Anna Jones called, and Joanna Jones too. Mr Jones?"),
+        (2, "Anna Jones has no title here."), (3, "Frau Anna Jones. Госпожа Анна Иванова, господа. Анна Иванова!"),
+    ]
+    found = {r.doc_id: r.text for r in pii.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    given, family = re.match(r"Mrs (\S+na) (\S+) came", found[1]).groups()
+    assert found[1] == f"Mrs {given} {family} came. Mrs {family} left. {given} {family} called, and Joanna Jones too. Mr {family}?"
+    assert found[2] == rows[1][1] and "Jones" not in given + family
+    first, last = re.match(rf"Frau {given} {family}\. Госпожа (\S+на) (\S+), господа", found[3]).groups()
+    assert found[3].endswith(f" {first} {last}!") and "Иванова" not in found[3]
+
+
+def test_surrogates_end_when_names_and_numbers_run_out(spark, monkeypatch):
+    # Two syllables give 16 words of four, for 60 made-up family names; two numbers of a format for 8 phones.
+    monkeypatch.setattr(pii, "SYLLABLES", {k: (v[:2] * 8) for k, v in pii.SYLLABLES.items()})
+    monkeypatch.setattr(pii, "FORMAT_ATTEMPTS", 1)
+    monkeypatch.setattr(pii, "decimal_digits", lambda noise: F.repeat(F.when(F.substring(noise, 1, 1) < "8", "1").otherwise("2"), 42))
+    names = [f"Mr {a}{b}" for a in ("Bor", "Cal", "Dun", "Fen", "Gor", "Hal") for b in ("ab", "ec", "id", "of", "ug", "yk", "al", "em", "in", "op")]
+    phones = [f"702-555-07{i:02}" for i in range(8)]
+    found = pii.with_surrogates(spark.createDataFrame([(i, t) for i, t in enumerate(names + phones)], "doc_id long, text string"), "key").collect()
+    texts = [r.text for r in found]
+    assert len(set(texts)) == len(texts) == 68 and not set(texts) & set(names + phones)
+
+
 def test_quality_counts_and_proven_cutoffs(spark, docs, corpus):
     for r in quality_rules.text_counts(docs).collect():
         text = corpus[r.doc_id] or ""
