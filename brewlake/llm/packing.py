@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ K1, B = 1.2, 0.75
 # The public split pattern of the byte-level vocabulary and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
+# Runs of white space that are too long for the matcher of the split pattern.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def tokenizer(ranks: bytes) -> tiktoken.Encoding:
@@ -32,6 +35,21 @@ def tokenizer(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens=SPECIAL)
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text, however long its runs of white space.
+
+    The split pattern makes a run one piece, but for its last character if a word follows. Long runs are
+    cut out by this rule and encoded without the pattern.
+    """
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        at_end = run.end() == len(text) or text.startswith(tuple(SPECIAL), run.end())
+        ids += encoding.encode(text[start : run.start()], allowed_special="all")
+        start = run.end() if at_end else run.end() - 1
+        ids += encoding._encode_single_piece(text[run.start() : start])
+    return ids + encoding.encode(text[start:], allowed_special="all")
+
+
 def terms_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, term and count of the distinct terms of each row; a term is a word hashed to TERM_BITS bits."""
     words = words_of(block, fold_case=True)
@@ -175,7 +193,7 @@ def packed(docs: DataFrame, ranks_file: str, length: int = LENGTH) -> DataFrame:
             row, window = 0, -1
             for _ in ids:
                 unused[row] = False
-                tokens = encoding.encode(texts[row].as_buffer().to_pybytes().decode("utf-8", "replace"), allowed_special="all")
+                tokens = token_ids(encoding, texts[row].as_buffer().to_pybytes().decode("utf-8", "replace"))
                 pieces += packer.add(ids[row], np.array([*tokens, END_ID], "<u4"))
                 if packer.sequence != window:
                     window, seed = packer.sequence, index.scores(row)

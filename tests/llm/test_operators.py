@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from brewlake.llm import decontaminate, packing, pii, quality_classifier, quality_rules, recurrent_lm, repeats, simhash, suffix_sort, suffix_trees, url_filter
@@ -142,6 +143,16 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert first == second != "10.1.2.3" and len(secret) == 40 and "ab12ab12" not in secret
 
 
+def test_ids_of_very_long_runs_of_spaces():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoding = packing.tokenizer(file.read())
+    expected = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    long = [" " * 1_000_000, "\n" * 1_000_001, " \n\u3000\t" * 250_000, "\n" * 10_001, " " * 10_000]
+    for text in [*long, *(f"one{run}two" for run in long), f"a{long[3]}<|endoftext|>{long[4]}.", f"{long[3]}'s{long[3]} 7{long[4]}"]:
+        assert packing.token_ids(encoding, text) == expected.encode(text, add_special_tokens=False).ids
+
+
 def test_mentions_of_one_person_stay_together(spark):
     # Made-up people.
     rows = [
