@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
-from ..schema import ORDER_FIELDS, ORDER_SCHEMA
+from ..schema import ORDER_SCHEMA
 from .times import parse_event_time, utc_text
 
 
@@ -46,43 +46,44 @@ def _text_field(order: Column, name: str, text: Column) -> Column:
     return F.when(~value.rlike(r"^(?:true$|false$|[\[{])") | (sent == "STRING"), value)
 
 
-def parse_order_json(text: Column | str) -> Column:
+def parse_order_json(text: Column | str, extra: StructType = StructType()) -> Column:
     """JSON text to the seven-field order struct; null unless the text is one complete JSON object.
 
     Field names match case-sensitively and unknown fields are ignored. Text
     fields take strings or numbers, price fields JSON numbers, quantity only
     32-bit integers. Select this struct as a column of its own and read its
     fields in a later ``select`` (``order_columns``): Spark then parses each
-    value once, instead of once per field read from the same expression.
+    value once, instead of once per field read from the same expression. ``extra`` names
+    further text and double fields to read by the same rules.
 
     Spark's reader ignores whatever follows the first JSON value. The text is therefore read
     as the first of two elements of an array, whose second one marks the end.
     """
-    text = _col(text)
+    text, schema = _col(text), StructType(ORDER_SCHEMA.fields + extra.fields)
     closed = F.concat(F.lit("["), text, F.lit(f',{{"order_id":"{END}"}}]'))
 
     def checked(found: Column) -> Column:
         order = found[0]
         fields = [
             (_text_field(order, f.name, text) if isinstance(f.dataType, StringType) else order.getField(f.name)).alias(f.name)
-            for f in ORDER_SCHEMA.fields
+            for f in schema.fields
         ]
         whole = (F.size(found) == 2) & order.isNotNull() & (F.get(found, F.lit(1)).getField("order_id") == END)
         return F.when(whole, F.struct(*fields))
 
     # As a lambda's argument the parsed array is computed once, however often it is read.
-    return F.transform(F.array(F.from_json(closed, ArrayType(ORDER_SCHEMA), STRICT_JSON)), checked)[0]
+    return F.transform(F.array(F.from_json(closed, ArrayType(schema), STRICT_JSON)), checked)[0]
 
 
-def order_columns(order: Column | str = "order") -> list[Column]:
-    """The seven fields of a parsed order struct, flattened; non-numbers in price fields become null."""
+def order_columns(order: Column | str = "order", extra: StructType = StructType()) -> list[Column]:
+    """The seven fields of a parsed order struct and those in ``extra``, flattened; non-numbers in double fields become null."""
     o = _col(order)
     columns = []
-    for name in ORDER_FIELDS:
-        value = o.getField(name)
-        if name in ("unit_price", "total_price"):
+    for field in ORDER_SCHEMA.fields + extra.fields:
+        value = o.getField(field.name)
+        if isinstance(field.dataType, DoubleType):
             value = _finite(value)
-        columns.append(value.alias(name))
+        columns.append(value.alias(field.name))
     return columns
 
 

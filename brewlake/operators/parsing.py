@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.messages import decode_payload, order_columns, parse_event_time, parse_order_json
 from ..schema import BRONZE_COLUMNS
@@ -27,13 +28,13 @@ def decoded_messages(messages: DataFrame) -> DataFrame:
     return messages.select("partition", "offset", decode_payload("value").alias("json_str"))
 
 
-def parsed_records(messages: DataFrame, *keep: str) -> DataFrame:
+def parsed_records(messages: DataFrame, *keep: str, extra: StructType = StructType()) -> DataFrame:
     """``keep`` columns plus ``order``, the parsed seven-field struct of each message.
 
     The struct comes out of ``computed_once``, so every message is parsed
     exactly once however many filters later read its fields.
     """
-    parsed = parse_order_json(decode_payload("value"))
+    parsed = parse_order_json(decode_payload("value"), extra)
     return messages.select(*keep, computed_once(parsed).alias("order"))
 
 
@@ -44,18 +45,18 @@ def parsed_records_with_text(messages: DataFrame, *keep: str) -> DataFrame:
     return decoded.select(*keep, F.inline(F.array(record)))
 
 
-def parse_messages(messages: DataFrame, *keep: str) -> DataFrame:
-    """One flat bronze row per message, preceded by the ``keep`` columns.
+def parse_messages(messages: DataFrame, *keep: str, extra: StructType = StructType()) -> DataFrame:
+    """One flat bronze row per message, preceded by the ``keep`` columns and followed by the ``extra`` JSON fields.
 
     Nothing is filtered, trimmed or deduplicated: a malformed message gives a
     row whose eight order columns are all null.
     """
-    records = parsed_records(messages, *keep)
-    flat = records.select(*keep, *order_columns("order"))
+    records = parsed_records(messages, *keep, extra=extra)
+    flat = records.select(*keep, *order_columns("order", extra))
     event_ts = computed_once(parse_event_time("event_time")).alias("event_ts")
-    return flat.select(*keep, *BRONZE_COLUMNS[:-1], event_ts)
+    return flat.select(*keep, *BRONZE_COLUMNS[:-1], event_ts, *extra.names)
 
 
-def to_bronze(messages: DataFrame) -> DataFrame:
-    """Messages -> the eight bronze columns, one row per message."""
-    return parse_messages(messages)
+def to_bronze(messages: DataFrame, extra: StructType = StructType()) -> DataFrame:
+    """Messages -> the eight bronze columns and the ``extra`` JSON fields, one row per message."""
+    return parse_messages(messages, extra=extra)

@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ..functions.money import cents_sum
 from ..functions.times import utc_date
@@ -29,6 +31,8 @@ from .tables import bronze_orders, order_messages
 # Messages from here on arrive after the compaction, or after the first snapshot.
 SECOND_PART = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 BACKLOG_BATCHES = 10
+# What some producers send besides the seven order fields.
+NEW_FIELDS = StructType([StructField("tip", DoubleType()), StructField("channel", StringType()), StructField("note", StringType())])
 # Watermark delays to compare, in minutes.
 DELAYS = (0, 1, 5, 15, 60, 1440)
 
@@ -71,19 +75,31 @@ def ingest_backlog(spark: SparkSession, data_dir: str, batches: int = BACKLOG_BA
     return spark.read.schema(BACKLOG_SCHEMA).parquet(paths.bronze).select(*POSITION, *BRONZE_COLUMNS, BATCH)
 
 
+def _ingest_in_two_parts(spark: SparkSession, data_dir: str, root: str, since: dt.datetime, between: Callable[[IngestPaths], None], **later) -> IngestPaths:
+    """Run the bronze ingest up to ``since``, do something, and resume it on its checkpoint for the rest."""
+    paths, landing, messages = IngestPaths.under(root), os.path.join(root, "landing"), order_messages(spark, data_dir)
+    messages.where(F.col("timestamp") < F.lit(since)).write.parquet(f"{landing}/part-0")
+    run_ingest_until_caught_up(archive_stream(spark, f"{landing}/part-*"), paths, silver=False)
+    between(paths)
+    messages.where(F.col("timestamp") >= F.lit(since)).write.parquet(f"{landing}/part-1")
+    run_ingest_until_caught_up(archive_stream(spark, f"{landing}/part-*"), paths, silver=False, **later)
+    return paths
+
+
 def compact_bronze(spark: SparkSession, data_dir: str, since: dt.datetime = SECOND_PART) -> DataFrame:
     """The bronze history after a compaction between two runs of the ingest."""
     root = work_dir(spark, "compaction")
-    paths, landing, compacted = IngestPaths.under(root), os.path.join(root, "landing"), os.path.join(root, "compacted")
-    messages = order_messages(spark, data_dir)
-    for number, part in enumerate((F.col("timestamp") < F.lit(since), F.col("timestamp") >= F.lit(since))):
-        messages.where(part).write.parquet(f"{landing}/part-{number}")
-        run_ingest_until_caught_up(archive_stream(spark, f"{landing}/part-*"), paths, silver=False)
-        if number == 0:
-            compact(spark, paths.bronze, compacted)
+    compacted = os.path.join(root, "compacted")
+    paths = _ingest_in_two_parts(spark, data_dir, root, since, lambda paths: compact(spark, paths.bronze, compacted))
     return compacted_scan(spark, paths.bronze, compacted)
 
 
+def widen_bronze_schema(spark: SparkSession, data_dir: str, since: dt.datetime = SECOND_PART) -> DataFrame:
+    """The bronze history when the ingest stores three more JSON fields from some time on."""
+    paths = _ingest_in_two_parts(spark, data_dir, work_dir(spark, "widening"), since, lambda _: None, extra=NEW_FIELDS)
+    return lake.bronze_scan(spark, paths.bronze, extra=NEW_FIELDS)
+
+
 def snapshot_tables(messages: DataFrame) -> dict:
     """The snapshot's tables, all made from the one set of orders that it holds."""
     return {

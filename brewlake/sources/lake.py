@@ -28,16 +28,17 @@ BRONZE_PARTITION = "event_date"
 BRONZE_STORED_SCHEMA = StructType(BRONZE_SCHEMA.fields + [StructField(BRONZE_PARTITION, DateType())])
 
 
-def bronze_scan(spark: SparkSession, path: str, with_event_date: bool = False) -> DataFrame:
+def bronze_scan(spark: SparkSession, path: str, with_event_date: bool = False, extra: StructType = StructType()) -> DataFrame:
     """Batch read of a bronze folder written by the ingest stream.
 
     Reading the folder (not a glob of its files) goes through the sink's
     commit log, so only files of committed micro-batches are seen. With
     ``with_event_date`` the ``event_date`` partition column is kept, so date
-    filters (``operators.metrics.orders_on_date``) prune whole folders.
+    filters (``operators.metrics.orders_on_date``) prune whole folders. ``extra`` fields that
+    the ingest stores are null in files from before it did.
     """
-    columns = BRONZE_COLUMNS + ([BRONZE_PARTITION] if with_event_date else [])
-    return spark.read.schema(BRONZE_STORED_SCHEMA).parquet(path).select(*columns)
+    columns = BRONZE_COLUMNS + extra.names + ([BRONZE_PARTITION] if with_event_date else [])
+    return spark.read.schema(StructType(BRONZE_STORED_SCHEMA.fields + extra.fields)).parquet(path).select(*columns)
 
 
 def parquet_glob_scan(spark: SparkSession, pattern: str, schema: StructType | None = None) -> DataFrame:

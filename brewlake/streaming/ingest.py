@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ..functions.money import cents_sum
 from ..functions.times import utc_date
@@ -173,6 +174,7 @@ def start_ingest(
     parse_partitions: int | None = None,
     state_partitions: int | None = None,
     files_per_batch: int | None = None,
+    extra: StructType = StructType(),
 ) -> list[StreamingQuery]:
     """Start the bronze and silver queries; messages are read and parsed once.
 
@@ -185,6 +187,9 @@ def start_ingest(
     many tasks before parsing; use it when the source delivers fewer splits
     than there are cores (a topic with few partitions, a small archive file).
     ``files_per_batch`` bounds the bronze files a micro-batch writes per date.
+    ``extra`` names further JSON fields (text or double) that bronze stores from now on. An ingest
+    can be resumed with them on its old checkpoints: files written before stay as they are and read as
+    null there, and jobs that know only the eight columns see no difference.
 
     A streaming query copies the session settings on its own thread after it
     starts. A bounded run (``available_now``) therefore holds the
@@ -196,7 +201,7 @@ def start_ingest(
     spark = messages.sparkSession
     if parse_partitions:
         messages = messages.repartition(parse_partitions)
-    parsed = to_bronze(messages)
+    parsed = to_bronze(messages, extra)
 
     def start_all() -> list[StreamingQuery]:
         queries = []

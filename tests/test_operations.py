@@ -326,3 +326,19 @@ def test_orders_are_found_while_most_rows_are_skipped(spark, scratch_dir):
     assert len(expected) >= 12
     assert read < 330_000 / 5
     assert lookup.find_orders(spark, scratch_dir, [None]).count() == 0
+
+
+def test_new_fields_from_a_restart_on(spark, scratch_dir):
+    # Made-up orders; the new fields also come with the wrong type, in another case and as null.
+    extra = [{"tip": 1.5, "note": " é\n"}, {"tip": "2", "channel": 7}, {"Tip": 3, "channel": True, "note": None}, {"tip": 2, "channel": "app", "note": ""}]
+    expected = [(None, None, None)] * 4 + [(1.5, None, " é\n"), (None, "7", None), (None, None, None), (2.0, "app", "")]
+    rows = [(b"s", json.dumps({"order_id": str(i), **extra[i % 4]}).encode(), "orders", 0, i, DAY, 0) for i in range(8)]
+    landing, paths = os.path.join(scratch_dir, "landing"), IngestPaths.under(scratch_dir)
+    for part, fields in ((rows[:4], {}), (rows[4:], {"extra": operations.NEW_FIELDS})):
+        before = set(data_files(paths.bronze))
+        spark.createDataFrame(part, MESSAGE_SCHEMA).write.mode("append").parquet(landing)
+        run_ingest_until_caught_up(archive_stream(spark, landing), paths, silver=False, **fields)
+        assert before <= set(data_files(paths.bronze))
+    found = lake.bronze_scan(spark, paths.bronze, extra=operations.NEW_FIELDS).orderBy("order_id").collect()
+    assert [tuple(r)[8:] for r in found] == expected
+    same_rows(lake.bronze_scan(spark, paths.bronze).collect(), [ref.parse_message(r[1]) for r in rows])
