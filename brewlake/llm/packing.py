@@ -6,6 +6,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewlake.llm.tables import saved
 from brewlake.llm.text import Block, blocks, read_table, text_bytes, words_of
 
 LENGTH = 2048
 END_ID = 1
-TERM_BITS = 16
-SHARD_ROWS, SHARD_BYTES = 4096, 16 << 20
+BUCKET_BITS = 18
+AXES, TREE_DEPTH = 1024, 8
+SAMPLE_ROWS = 4096
+PART_BYTES, MOST_PARTS = 16 << 20, 20_000
+SHARD_BYTES = 32 << 20
 K1, B = 1.2, 0.75
 
 # The public split pattern of the byte-level vocabulary and its one special token.
@@ -50,61 +55,177 @@ def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
     return ids + encoding.encode(text[start:], allowed_special="all")
 
 
-def terms_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, term and count of the distinct terms of each row; a term is a word hashed to TERM_BITS bits."""
+def bucket(words: np.ndarray) -> np.ndarray:
+    """The bucket in which documents with a word are counted."""
+    return (words >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def terms_of(block: Block) -> tuple[np.ndarray, np.ndarray, int]:
+    """Row and bucket of the distinct words of each row, and the number of all words."""
     words = words_of(block, fold_case=True)
-    keys, counts = np.unique((words.row << TERM_BITS) | (words.hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64), return_counts=True)
-    return keys >> TERM_BITS, keys & ((1 << TERM_BITS) - 1), counts
+    keys = np.unique((words.row << BUCKET_BITS) | bucket(words.hashes))
+    return keys >> BUCKET_BITS, keys & ((1 << BUCKET_BITS) - 1), len(words.row)
+
+
+def rarity(frequencies: np.ndarray, n_docs: int) -> np.ndarray:
+    """The BM25 weight of words that so many of ``n_docs`` documents have."""
+    return np.log1p((n_docs - frequencies + 0.5) / (frequencies + 0.5))
+
 
+def vectors(row: np.ndarray, term: np.ndarray, weights: np.ndarray, rows: int) -> np.ndarray:
+    """Each row's words as a vector of length 1: every bucket adds its weight to one of AXES axes, up or down."""
+    signed = np.where(term & 1, weights[term], -weights[term])
+    found = np.bincount(row * AXES + (term >> 1) % AXES, signed, rows * AXES).reshape(rows, AXES).astype(np.float32)
+    return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
 
-def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int, float]:
-    """How many documents have each term, the number of documents, and their mean length in words.
 
-    All documents are counted. Each task adds up its own counts first, and at most
-    2**TERM_BITS + 2 sums reach the driver.
+def widest_cut(values: np.ndarray) -> float:
+    """The value that cuts two or more values into the two parts whose means differ most, larger parts counting more."""
+    values = np.sort(values)
+    n = np.arange(1, len(values))
+    below = np.cumsum(values - values.mean())[:-1]
+    return float(values[np.argmax(below * below / (n * (len(values) - n)))])
+
+
+@dataclass
+class TopicTree:
+    """Puts documents with similar words next to each other on a line from 0 to 1.
+
+    Every node cuts a sample of documents in two along the direction in which they differ most. The
+    leaves lie side by side, each as wide as its share of the sample, so every stretch of the
+    line gets its share of the documents, also where many of them are equal.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1 << TERM_BITS) + 2, np.int64)
+    weights: np.ndarray
+    directions: np.ndarray
+    cuts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[np.ndarray]) -> TopicTree:
+        """Fit the tree to documents given as the buckets of their words."""
+        row, term = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate([np.zeros(0, np.int64), *texts])
+        weights = rarity(np.bincount(term, minlength=1 << BUCKET_BITS), len(texts)).astype(np.float32)
+        sample, nodes = vectors(row, term, weights, len(texts)), 1 << TREE_DEPTH
+        tree = cls(weights, np.zeros((nodes, AXES), np.float32), np.zeros(nodes, np.float32), np.ones(nodes))
+        at = np.ones(len(sample), np.int64)
+        for node in range(1, nodes):
+            own = np.flatnonzero(at == node)
+            if len(own) > 1:
+                spread = sample[own] - sample[own].mean(0)
+                direction = spread[np.argmax((spread * spread).sum(1))]
+                for _ in range(15):
+                    direction = spread.T @ (spread @ direction)
+                    direction /= max(float(np.linalg.norm(direction)), 1e-9)
+                tree.directions[node], tree.cuts[node] = direction, widest_cut(sample[own] @ direction)
+            at[own] = tree.below(sample[own], at[own])
+        if len(at):
+            tree.ends = np.cumsum(np.bincount(at - nodes, minlength=nodes)) / len(at)
+        return tree
+
+    def below(self, found: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The child of node ``at`` to which each vector belongs."""
+        return 2 * at + (np.einsum("ij,ij->i", found, self.directions[at]) > self.cuts[at])
+
+    def places(self, row: np.ndarray, term: np.ndarray, rows: int, random: np.random.Generator) -> np.ndarray:
+        """Where each row of a block lies on the line: anywhere within its leaf."""
+        found, at = vectors(row, term, self.weights, rows), np.ones(rows, np.int64)
+        for _ in range(TREE_DEPTH):
+            at = self.below(found, at)
+        leaf = at - len(self.ends)
+        start = np.append(0.0, self.ends)[leaf]
+        return start + random.random(rows) * (self.ends[leaf] - start)
+
+
+def by_topic(docs: DataFrame) -> tuple[DataFrame, np.ndarray, int, float]:
+    """All rows (doc_id, text) with similar documents next to each other, and the corpus's term statistics.
+
+    A tree fitted to about SAMPLE_ROWS documents gives every document its place; the places are
+    written to a table first, so a task that runs again finds the same ones. The same pass counts
+    how many documents have the words of each bucket. Returns the rows, these counts, the number
+    of documents and their mean length in words.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
+    n_docs, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+
+    def words_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(0)):
-                _, term, counts = terms_of(block)
-                total[:-2] += np.bincount(term, minlength=1 << TERM_BITS)
-                total[-2:] += len(block), counts.sum()
+                row, term, _ = terms_of(block)
+                texts = np.split(term.astype(np.int32), np.searchsorted(row, np.arange(1, len(block))))
+                yield pa.record_batch([pa.array([t.tobytes() for t in texts], pa.binary())], ["terms"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, n_docs))) < SAMPLE_ROWS).select("text")
+    tree = TopicTree.of([np.frombuffer(r.terms, np.int32) for r in sample.mapInArrow(words_only, "terms binary").collect()])
+    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    names = ["place", "doc_id", "text", "term", "n"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, random = np.zeros((1 << BUCKET_BITS) + 1, np.int64), np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            places = [np.zeros(0)]
+            for block in blocks(batch.column(1)):
+                row, term, n_words = terms_of(block)
+                total[:-1] += np.bincount(term, minlength=1 << BUCKET_BITS)
+                total[-1] += n_words
+                places.append(shared.value.places(row, term, len(block), random))
+            none = pa.nulls(len(batch), pa.int64())
+            yield pa.record_batch([pa.array(np.concatenate(places)), batch.column(0), batch.column(1), none, none], names)
         found = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(found), pa.array(total[found])], ["term", "n"])
+        none = [pa.nulls(len(found), t) for t in (pa.float64(), pa.int64(), pa.binary())]
+        yield pa.record_batch([*none, pa.array(found), pa.array(total[found])], names)
 
-    total = np.zeros((1 << TERM_BITS) + 2, np.int64)
-    for row in docs.select(text_bytes()).mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        total[row.term] = row.n
-    return total[:-2], int(total[-2]), float(total[-1] / max(1, total[-2]))
+    placed = saved(docs.mapInArrow(run, "place double, doc_id long, text binary, term long, n long"), "places")
+    sums = placed.where("term is not null").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros((1 << BUCKET_BITS) + 1, np.int64)
+    total[sums["term"].to_numpy()] = sums["n"].to_numpy()
+    parts = min(MOST_PARTS, size // PART_BYTES + 1)
+    part = F.least(F.floor(F.col("place") * parts), F.lit(parts - 1)).cast("int")
+    rows = placed.where("term is null").select("place", "doc_id", "text", part.alias("part"))
+    rows = rows.repartitionById(parts, "part").sortWithinPartitions("place").select("doc_id", "text")
+    return rows, total[:-1], n_docs, float(total[-1] / max(1, n_docs))
 
 
 class Index:
-    """A BM25 inverted index over one shard of documents."""
+    """A BM25 inverted index over one shard of documents.
+
+    Words are told apart by their hashes, less the few bits that number the shard's documents.
+    Postings of words that over a sixteenth of the shard has are kept as whole rows of weights,
+    which are faster to add up.
+    """
 
     def __init__(self, column: pa.Array, idf: np.ndarray, mean_length: float):
-        rows, terms, counts = [], [], []
-        for block in blocks(column):
-            row, term, count = terms_of(block)
-            rows.append(row + block.first)
-            terms.append(term)
-            counts.append(count)
-        row, term, count = (np.concatenate(x) for x in (rows, terms, counts))
+        found = [(block.first, words_of(block, fold_case=True)) for block in blocks(column)]
         self.size = len(column)
-        length = np.bincount(row, count, self.size)
-        weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[row] / max(1.0, mean_length)))
-        self.terms, self.first = term, np.searchsorted(row, np.arange(self.size + 1))
-        order = np.argsort(term, kind="stable")
-        self.posting_row, self.posting_weight = row[order], weight[order]
-        self.posting_first = np.searchsorted(term[order], np.arange((1 << TERM_BITS) + 1))
+        row = np.concatenate([np.zeros(0, np.int64), *(first + w.row for first, w in found)])
+        length, bits = np.bincount(row, minlength=self.size), np.uint64(self.size.bit_length())
+        words = np.concatenate([np.zeros(0, np.uint64), *(w.hashes for _, w in found)])
+        keys, count = np.unique((words >> bits << bits) | row.astype(np.uint64), return_counts=True)
+        words, row = keys >> bits << bits, (keys & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        self.posting_first = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1], [True]])) if len(words) else np.zeros(1, np.int64)
+        n = np.diff(self.posting_first)
+        term = np.repeat(np.arange(len(n)), n)
+        weight = idf[bucket(words)] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[row] / max(1.0, mean_length)))
+        self.posting_row, self.posting_weight = row, weight.astype(np.float32)
+        common = np.flatnonzero(n > max(1, self.size // 16))
+        self.whole_row = np.full(len(n), -1)
+        self.whole_row[common] = np.arange(len(common))
+        self.whole = np.zeros((len(common), self.size), np.float32)
+        at = self.whole_row[term]
+        self.whole[at[at >= 0], row[at >= 0]] = self.posting_weight[at >= 0]
+        # What a seed looks up: its terms that other documents have too.
+        shared = np.flatnonzero(n[term] > 1)
+        order = shared[np.argsort(row[shared], kind="stable")]
+        self.terms, self.first = term[order], np.searchsorted(row[order], np.arange(self.size + 1))
 
     def scores(self, row: int) -> np.ndarray:
         """The BM25 score of every document of the shard for all terms of ``row``."""
         own = self.terms[self.first[row] : self.first[row + 1]]
-        own = own[self.posting_first[own + 1] - self.posting_first[own] > 1]
-        total = np.zeros(self.size)
-        for term in own:
+        at = self.whole_row[own]
+        total = np.zeros(self.size, np.float32)
+        for k in at[at >= 0]:
+            total += self.whole[k]
+        for term in own[at < 0]:
             part = slice(self.posting_first[term], self.posting_first[term + 1])
             total[self.posting_row[part]] += self.posting_weight[part]
         return total
@@ -157,9 +278,9 @@ def piece_batch(pieces: list[tuple]) -> pa.RecordBatch:
 def packed(docs: DataFrame, ranks_file: str, length: int = LENGTH) -> DataFrame:
     """Pack all documents into sequences of ``length`` tokens; one row for each piece of a document.
 
-    A document is the ids of its whole text and then END_ID; a null text counts as empty. The
-    rows of an input partition form shards of bounded size, each with its own inverted index;
-    term statistics cover the whole corpus. The document at the start of a window is its seed:
+    A document is the ids of its whole text and then END_ID; a null text counts as empty. Documents
+    with similar words are first brought together from the whole corpus; they then form shards of
+    bounded size, each with its own inverted index. Term statistics cover the whole corpus. The document at the start of a window is its seed:
     its best unused neighbours by BM25 follow until the window is full, and the document cut
     there starts the next one. No document crosses machines, and an open window is carried on
     from shard to shard, so only the last tokens of a partition form shorter sequences, whose
@@ -167,20 +288,15 @@ def packed(docs: DataFrame, ranks_file: str, length: int = LENGTH) -> DataFrame:
     start, length, ids (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset.
     Repeated rows are packed each; an empty table gives no rows; other columns are ignored.
     """
-    frequencies, n_docs, mean_length = document_frequencies(docs)
-    idf = np.log1p((n_docs - frequencies + 0.5) / (frequencies + 0.5))
+    rows, frequencies, n_docs, mean_length = by_topic(docs)
+    idf = rarity(frequencies, n_docs)
     with open(ranks_file, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast((file.read(), idf, mean_length))
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
         for batch in batches:
-            sizes = np.cumsum(np.diff(np.frombuffer(batch.column(1).buffers()[1], np.int32)[batch.column(1).offset :][: len(batch) + 1])) if len(batch) else []
-            first = 0
-            while first < len(batch):
-                before = sizes[first - 1] if first else 0
-                last = min(first + SHARD_ROWS, max(first + 1, int(np.searchsorted(sizes, before + SHARD_BYTES, "right"))))
-                yield batch.column(0).slice(first, last - first), batch.column(1).slice(first, last - first)
-                first = last
+            for shard in blocks(batch.column(1), SHARD_BYTES):
+                yield batch.column(0).slice(shard.first, len(shard)), batch.column(1).slice(shard.first, len(shard))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, idf, mean_length = shared.value
@@ -207,7 +323,7 @@ def packed(docs: DataFrame, ranks_file: str, length: int = LENGTH) -> DataFrame:
             yield piece_batch(pieces)
         yield piece_batch(list(packer.finish()))
 
-    return docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(run, SCHEMA)
+    return rows.mapInArrow(run, SCHEMA)
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -222,10 +222,33 @@ def test_packing_covers_every_token_once(docs, corpus):
 
 def test_packing_scores_all_terms_of_a_long_document():
     words = [f"word{i}" for i in range(200)]
-    index = packing.Index(pa.array([" ".join(words).encode(), *(w.encode() for w in words)]), np.ones(1 << packing.TERM_BITS), 2.0)
+    index = packing.Index(pa.array([" ".join(words).encode(), *(w.encode() for w in words)]), np.ones(1 << packing.BUCKET_BITS), 2.0)
     assert (index.scores(0) > 0).all()
 
 
+def test_packing_brings_true_neighbours_together(spark):
+    """The ten best neighbours by a plain search over all documents mostly lie close by."""
+    random, n = np.random.default_rng(5), 1200
+    topic = random.integers(0, 12, n)
+    texts = [" ".join(f"t{k}w{w}" if own else f"w{w}" for w, own in zip(random.integers(0, 150, 80), random.random(80) < 0.7)) for k in topic]
+    rows, frequencies, n_docs, mean_length = packing.by_topic(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5))
+    order = [r.doc_id for r in rows.collect()]
+    assert sorted(order) == list(range(n)) and (n_docs, mean_length) == (n, 80)
+    place = np.argsort(order)
+    words = [Counter(t.split()) for t in texts]
+    having = Counter(w for t in words for w in t)
+    weight = {w: math.log1p((n - c + 0.5) / (c + 0.5)) for w, c in having.items()}
+    index = packing.Index(pa.array([t.encode() for t in texts]), packing.rarity(frequencies, n_docs), mean_length)
+    near, found = [], []
+    for seed in range(0, n, 60):
+        plain = [sum(weight[w] * 2.2 * t[w] / (t[w] + 1.2) for w in words[seed] if w in t) for t in words]
+        best = np.argsort(plain)[::-1][:11]
+        found += list(np.isin(best, np.argsort(index.scores(seed))[::-1][:11]))
+        near += [abs(place[i] - place[seed]) < n / 4 for i in best if i != seed]
+    assert np.mean(found) >= 0.9
+    assert np.mean(near) >= 0.9
+
+
 def test_language_model_gradient_and_counts(docs, corpus):
     random_numbers = np.random.default_rng(1)
     start = recurrent_lm.Network.start(random_numbers.integers(1, 50, 13).astype(float), 4, 5)
