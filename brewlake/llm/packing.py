@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.llm.tables import saved
-from brewlake.llm.text import Block, blocks, read_table, text_bytes, words_of
+from brewlake.llm.text import BLOCK_BYTES, Block, blocks, read_table, text_bytes, words_of
 
 LENGTH = 2048
 END_ID = 1
@@ -24,7 +24,7 @@ BUCKET_BITS = 18
 AXES, TREE_DEPTH = 1024, 8
 SAMPLE_ROWS = 4096
 PART_BYTES, MOST_PARTS = 16 << 20, 20_000
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 20 << 20
 K1, B = 1.2, 0.75
 
 # The public split pattern of the byte-level vocabulary and its one special token.
@@ -195,16 +195,22 @@ class Index:
     """
 
     def __init__(self, column: pa.Array, idf: np.ndarray, mean_length: float):
-        found = [(block.first, words_of(block, fold_case=True)) for block in blocks(column)]
-        self.size = len(column)
-        row = np.concatenate([np.zeros(0, np.int64), *(first + w.row for first, w in found)])
-        length, bits = np.bincount(row, minlength=self.size), np.uint64(self.size.bit_length())
-        words = np.concatenate([np.zeros(0, np.uint64), *(w.hashes for _, w in found)])
-        keys, count = np.unique((words >> bits << bits) | row.astype(np.uint64), return_counts=True)
-        words, row = keys >> bits << bits, (keys & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        self.size, bits = len(column), np.uint64(len(column).bit_length())
+        length, keys, counts = np.zeros(self.size, np.int64), [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
+        for block in blocks(column, BLOCK_BYTES // 4):
+            found = words_of(block, fold_case=True)
+            length[block.first : block.first + len(block)] = np.bincount(found.row, minlength=len(block))
+            key, n = np.unique((found.hashes >> bits << bits) | (found.row + block.first).astype(np.uint64), return_counts=True)
+            keys.append(key)
+            counts.append(n.astype(np.int32))
+        key, count = np.concatenate(keys), np.concatenate(counts)
+        del keys, counts
+        order = np.argsort(key)
+        key, count = key[order], count[order]
+        words, row = key >> bits << bits, (key & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
         self.posting_first = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1], [True]])) if len(words) else np.zeros(1, np.int64)
         n = np.diff(self.posting_first)
-        term = np.repeat(np.arange(len(n)), n)
+        term = np.repeat(np.arange(len(n), dtype=np.int32), n)
         weight = idf[bucket(words)] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[row] / max(1.0, mean_length)))
         self.posting_row, self.posting_weight = row, weight.astype(np.float32)
         common = np.flatnonzero(n > max(1, self.size // 16))
