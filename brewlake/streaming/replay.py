@@ -90,6 +90,16 @@ def replay_with_restarts(
     return runs
 
 
+def state_partitions(spark: SparkSession) -> dict[str, str]:
+    """As many state partitions as cores, but no more than the session's shuffles have.
+
+    Every micro-batch commits every state partition, however few rows it has, so partitions beyond the
+    cores only add to the time of each batch. A stream's first checkpoint fixes the number.
+    """
+    key = "spark.sql.shuffle.partitions"
+    return {key: str(min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism))}
+
+
 def replay_batches(
     rows: DataFrame,
     root: str,
@@ -113,6 +123,7 @@ def replay_batches(
         if not folders.exists(spark, os.path.join(waiting, "_SUCCESS")):
             rows.write.mode("overwrite").partitionBy(column).parquet(waiting)
         folders.make(spark, landing)
+    with settings(spark, WRITE_SETTINGS | state_partitions(spark)):
         queries = start(spark.readStream.schema(rows.schema).options(**ANY_AGE).parquet(landing))
         try:
             # A folder that was moved before a stop may still be unread.

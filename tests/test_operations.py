@@ -167,6 +167,15 @@ def test_batches_follow_arrival_and_the_limit(spark, scratch_dir, archive):
         in_batches(archive, 0, scratch_dir)
 
 
+def test_replay_keeps_no_more_state_partitions_than_cores(spark, scratch_dir, archive):
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    start = lambda stream: [minutes.start_corrected_minutes(stream, os.path.join(scratch_dir, "log"), checkpoint)]
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, ingest_settings() | {"spark.sql.shuffle.partitions": str(cores + 5)}):
+        replay_batches(minutes.message_rows(archive.limit(5)), scratch_dir, minutes.ARRIVAL_DATE, start)
+    assert len([n for n in os.listdir(os.path.join(checkpoint, "state", "0")) if n.isdigit()]) == cores
+
+
 def test_backlog_resumes_after_a_stop(spark, scratch_dir, archive, rows, monkeypatch):
     from brewlake.streaming import backlog
 
