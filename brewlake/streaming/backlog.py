@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators.parsing import parse_messages
 from ..schema import BRONZE_SCHEMA
@@ -18,6 +19,8 @@ from .ingest import IngestPaths, ingest_settings, start_bronze, start_silver
 from .replay import replay_batches
 
 BATCH = "batch"
+# About as many messages are sorted in one task, however many are waiting.
+PART_MESSAGES = 100_000
 POSITION = ["partition", "offset"]
 # Bronze of a backlog also tells each message's position and the batch that wrote it.
 BACKLOG_SCHEMA = f"partition int, offset long, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in BRONZE_SCHEMA)}, {BATCH} long, {BRONZE_PARTITION} date"
@@ -26,26 +29,28 @@ BACKLOG_SCHEMA = f"partition int, offset long, {', '.join(f'{f.name} {f.dataType
 def in_batches(messages: DataFrame, most: int, work: str) -> DataFrame:
     """``messages`` with ``batch``, numbered from 0 in order of arrival; none has more than ``most`` messages.
 
-    The messages are sorted once over all tasks and written to ``work``, unless an earlier run did so. A message's
-    rank is its place in its part plus the sizes of the parts before, of which only the counts
+    The messages are sorted once, in parts of about PART_MESSAGES, and written to ``work``, unless an earlier run did
+    so. A message's rank is its place in its part plus the sizes of the parts before, of which only the counts
     reach the driver. However many messages share a time, they are spread over parts and batches.
     """
     if most < 1:
         raise ValueError("a batch must hold at least one message")
     spark = messages.sparkSession
     order = ["timestamp", *POSITION]
-    ranged = messages.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
     if not folders.exists(spark, os.path.join(work, "_SUCCESS")):
+        parts = max(spark.sparkContext.defaultParallelism, -(-messages.count() // PART_MESSAGES))
+        # Within a task these ids count up by one in the order of the rows.
+        ranged = messages.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
         with settings(spark, WRITE_SETTINGS):
-            ranged.write.mode("overwrite").partitionBy("part").parquet(work)
-    ranged = spark.read.schema(ranged.schema).parquet(work)
-    sizes = sorted(ranged.groupBy("part").count().collect())
+            ranged.write.mode("overwrite").parquet(work)
+    ranged = spark.read.schema(StructType([*messages.schema, StructField("place", LongType())])).parquet(work)
+    ranged = ranged.withColumn("part", F.shiftright("place", 33)).withColumn("place", F.col("place").bitwiseAND(F.lit((1 << 33) - 1)))
     before, starts = 0, []
-    for part, size in sizes:
+    for part, size in sorted(ranged.groupBy("part").count().collect()):
         starts.append((part, before))
         before += size
-    starts = spark.createDataFrame(starts, "part int, before long")
-    rank = F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1 + F.col("before")
+    starts = spark.createDataFrame(starts, "part long, before long")
+    rank = F.col("place") + F.col("before")
     return ranged.join(F.broadcast(starts), "part").withColumn(BATCH, F.floor(rank / F.lit(most)).cast("long")).select(*messages.columns, BATCH)
 
 

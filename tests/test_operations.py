@@ -21,7 +21,7 @@ from brewlake.sources import lake, lookup
 from brewlake.sources.bus import archive_stream
 from brewlake.sources.compaction import compact, compacted_scan
 from brewlake.sources.snapshots import open_snapshot, publish_snapshot
-from brewlake.streaming import minutes
+from brewlake.streaming import backlog, minutes
 from brewlake.streaming.backlog import BACKLOG_SCHEMA, in_batches, ingest_backlog
 from brewlake.streaming.ingest import IngestPaths, ingest_settings, run_ingest_until_caught_up
 from brewlake.streaming.replay import replay_batches
@@ -167,6 +167,17 @@ def test_batches_follow_arrival_and_the_limit(spark, scratch_dir, archive):
         in_batches(archive, 0, scratch_dir)
 
 
+def test_backlog_is_sorted_in_parts_of_limited_size(spark, scratch_dir, archive, monkeypatch):
+    monkeypatch.setattr(backlog, "PART_MESSAGES", 5)
+    work = os.path.join(scratch_dir, "sorted")
+    found = in_batches(archive, 32, work).collect()
+    assert max(Counter(r.batch for r in found).values()) == 32
+    in_order = [r.timestamp for r in sorted(found, key=lambda r: (r.batch, r.timestamp))]
+    assert in_order == sorted(in_order)
+    parts = spark.read.parquet(work).groupBy(F.input_file_name()).count().collect()
+    assert len(parts) > 30 and max(r["count"] for r in parts) < 25
+
+
 def test_replay_keeps_no_more_state_partitions_than_cores(spark, scratch_dir, archive):
     checkpoint = os.path.join(scratch_dir, "checkpoint")
     start = lambda stream: [minutes.start_corrected_minutes(stream, os.path.join(scratch_dir, "log"), checkpoint)]
