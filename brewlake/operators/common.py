@@ -21,12 +21,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS)
 
 
 def spread_thin_input(df: DataFrame, target: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over ``target`` partitions (default: the cluster's cores) when it has fewer.
+    """Round-robin ``df`` over at least ``target`` partitions (default: the cluster's cores) when fewer tasks may read it.
 
-    For CPU-heavy work on an input that arrives in few splits (a small archive
-    with one row group), so that every core takes a share. An input read in at
-    least ``target`` splits, as any large table is, is returned unchanged: no
-    shuffle is added at scale.
+    For CPU-heavy work on an input that arrives in few splits or few files, so that every core
+    takes a share. A file may be a single row group, which one task reads whole however many splits
+    the file has. An input of at least ``target`` splits and files, as any large table is, is
+    returned unchanged: no shuffle is added at scale.
     """
     target = target or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    splits = df.rdd.getNumPartitions()
+    readers = min(splits, len(df.inputFiles()) or splits)
+    return df.repartition(max(target, splits)) if readers < target else df

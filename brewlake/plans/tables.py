@@ -18,7 +18,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message archive; spread over the cores when it arrives in few splits, as parsing is CPU-heavy."""
+    """The message archive; spread over the cores when it arrives in few splits or files, as parsing is CPU-heavy."""
     return spread_thin_input(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, "order_messages")))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from brewlake.plans import events, messages, orders, reports
 
@@ -102,6 +103,20 @@ def test_spread_only_thin_inputs(spark):
     assert spread_thin_input(wide, target=8).rdd.getNumPartitions() == 16
 
 
+def test_one_row_group_is_spread_however_many_splits_it_has(spark, scratch_dir):
+    from brewlake.operators.common import spread_thin_input
+    from brewlake.session import settings
+
+    path = f"{scratch_dir}/one_file"
+    spark.range(50_000).coalesce(1).write.parquet(path)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        table = spark.read.parquet(path)
+        assert table.rdd.getNumPartitions() > 8
+        spread = spread_thin_input(table, target=8)
+        assert spread.select(F.spark_partition_id()).distinct().count() >= 8
+        assert spread.agg(F.sum("id")).first()[0] == sum(range(50_000))
+
+
 def test_requested_dates_prune_bronze_folders_dynamically(spark, sf0001, scratch_dir):
     import os
 
