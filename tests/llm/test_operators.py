@@ -79,6 +79,18 @@ def test_repeated_strings(docs, corpus, limit, monkeypatch):
     assert {r.doc_id: (bytes(r.kept), r.n_removed) for r in suffix_sort.without_repeated_strings(docs, 60).collect()} == expected
 
 
+def test_texts_with_only_short_phrases_in_common_are_not_compared(spark, monkeypatch):
+    random_letters = random.Random(3)
+    letters = lambda n: "".join(random_letters.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    phrases, compared = [letters(60) for _ in range(12)], []
+    texts = ["".join(phrase + letters(45) for phrase in phrases) for _ in range(10)]
+    plain = suffix_sort.resolve_by_sorting
+    monkeypatch.setattr(suffix_sort, "resolve_by_sorting", lambda texts, length: compared.append(texts.count()) or plain(texts, length))
+    found = suffix_sort.without_repeated_strings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found.agg({"n_removed": "sum"}).first()[0] == 0
+    assert compared == [0]
+
+
 def test_merge_of_front_coded_runs_is_a_sort():
     draw = random.Random(1)
     items = [(bytes(draw.choices(b"ab", k=draw.randint(0, 12))), (i,)) for i in range(300)]
