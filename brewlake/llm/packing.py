@@ -23,6 +23,7 @@ END_ID = 1
 BUCKET_BITS = 18
 AXES, TREE_DEPTH = 1024, 8
 SAMPLE_ROWS = 4096
+ROWS_AT_ONCE, POSTINGS_AT_ONCE = 1024, 1 << 16
 PART_BYTES, MOST_PARTS = 16 << 20, 20_000
 SHARD_BYTES = 20 << 20
 K1, B = 1.2, 0.75
@@ -129,9 +130,14 @@ class TopicTree:
 
     def places(self, row: np.ndarray, term: np.ndarray, rows: int, random: np.random.Generator) -> np.ndarray:
         """Where each row of a block lies on the line: anywhere within its leaf."""
-        found, at = vectors(row, term, self.weights, rows), np.ones(rows, np.int64)
-        for _ in range(TREE_DEPTH):
-            at = self.below(found, at)
+        at = np.ones(rows, np.int64)
+        # A block may have very many short rows, whose vectors are large.
+        for first in range(0, rows, ROWS_AT_ONCE):
+            own = slice(first, min(rows, first + ROWS_AT_ONCE))
+            begin, end = np.searchsorted(row, (own.start, own.stop))
+            found = vectors(row[begin:end] - first, term[begin:end], self.weights, own.stop - first)
+            for _ in range(TREE_DEPTH):
+                at[own] = self.below(found, at[own])
         leaf = at - len(self.ends)
         start = np.append(0.0, self.ends)[leaf]
         return start + random.random(rows) * (self.ends[leaf] - start)
@@ -207,20 +213,27 @@ class Index:
         del keys, counts
         order = np.argsort(key)
         key, count = key[order], count[order]
-        words, row = key >> bits << bits, (key & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-        self.posting_first = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1], [True]])) if len(words) else np.zeros(1, np.int64)
+        del order
+        row = (key & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        key >>= bits
+        key <<= bits
+        self.posting_first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]])) if len(key) else np.zeros(1, np.int64)
         n = np.diff(self.posting_first)
-        term = np.repeat(np.arange(len(n), dtype=np.int32), n)
-        weight = idf[bucket(words)] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[row] / max(1.0, mean_length)))
-        self.posting_row, self.posting_weight = row, weight.astype(np.float32)
+        self.posting_row, self.posting_weight = row, np.empty(len(row), np.float32)
+        for first in range(0, len(row), POSTINGS_AT_ONCE):
+            own = slice(first, first + POSTINGS_AT_ONCE)
+            longer = K1 * (1 - B + B * length[row[own]] / max(1.0, mean_length))
+            self.posting_weight[own] = idf[bucket(key[own])] * count[own] * (K1 + 1) / (count[own] + longer)
+        del key, count
         common = np.flatnonzero(n > max(1, self.size // 16))
         self.whole_row = np.full(len(n), -1)
         self.whole_row[common] = np.arange(len(common))
         self.whole = np.zeros((len(common), self.size), np.float32)
-        at = self.whole_row[term]
-        self.whole[at[at >= 0], row[at >= 0]] = self.posting_weight[at >= 0]
+        for whole, first, end in zip(self.whole, self.posting_first[common], self.posting_first[common + 1]):
+            whole[row[first:end]] = self.posting_weight[first:end]
+        term = np.repeat(np.arange(len(n), dtype=np.int32), n)
         # What a seed looks up: its terms that other documents have too.
-        shared = np.flatnonzero(n[term] > 1)
+        shared = np.flatnonzero(np.repeat(n > 1, n))
         order = shared[np.argsort(row[shared], kind="stable")]
         self.terms, self.first = term[order], np.searchsorted(row[order], np.arange(self.size + 1))
 

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -238,6 +239,27 @@ def test_packing_scores_all_terms_of_a_long_document():
     assert (index.scores(0) > 0).all()
 
 
+def peak_bytes(run) -> int:
+    """The most memory that ``run`` holds at once beyond what was there before."""
+    tracemalloc.start()
+    try:
+        run()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_packing_needs_little_memory_for_many_words_or_short_rows():
+    random = np.random.default_rng(7)
+    texts = pa.array([" ".join(f"w{w}" for w in random.integers(0, 20_000, 200)).encode() for _ in range(2500)])
+    idf = np.ones(1 << packing.BUCKET_BITS)
+    packing.Index(texts.slice(0, 5), idf, 200.0)
+    assert peak_bytes(lambda: packing.Index(texts, idf, 200.0)) < 75 * 200 * 2500
+    tree = packing.TopicTree.of([random.integers(0, 1 << packing.BUCKET_BITS, 20) for _ in range(50)])
+    rows = 20_000
+    assert peak_bytes(lambda: tree.places(np.arange(rows), random.integers(0, 1 << packing.BUCKET_BITS, rows), rows, random)) < 50_000_000
+
+
 def test_packing_brings_true_neighbours_together(spark):
     """The ten best neighbours by a plain search over all documents mostly lie close by."""
     random, n = np.random.default_rng(5), 1200
