@@ -18,47 +18,58 @@ from brewlake.llm.text import blocks, read_table, text_bytes, words_of
 from brewlake.session import work_dir
 
 MOST_CLASSES, LEAST_COUNT = 256, 5
+MOST_STACKED = 16
 HIDDEN = 32
 KNOWN_WORDS = 1 << 17
 STREAMS, STEPS = 256, 32
+TEXTS_AT_ONCE = 2048
 ROUND_TOKENS = 2_000_000
 LEAST_UPDATES = 300
 END = np.uint64(0)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    """1 / (1 + exp(-x)), in place of ``x``."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
-def chosen(states: np.ndarray, weights: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """ln P of each target under a softmax whose last row of ``weights`` is the bias.
+def chosen(states: np.ndarray, weights: np.ndarray, targets: np.ndarray, slopes: bool, shifted: bool = False) -> tuple[np.ndarray, ...]:
+    """ln P of each target under a softmax, or under one for each row of a stack.
 
-    With ``gradient``, adds to it and returns the states' gradient. A few rows at a time, so
-    that they stay in the processor's cache.
+    With ``slopes``, also returns the gradients of the states and of the weights. Only where
+    exponentials leave the range of a float are the numbers ``shifted`` first, which takes longer.
     """
-    total, back = np.empty(len(states), states.dtype), None if gradient is None else np.empty_like(states)
-    for first in range(0, len(states), 512):
-        own, target = states[first : first + 512], targets[first : first + 512]
-        rows = np.arange(len(own))
-        x = own @ weights[:-1]
-        x += weights[-1]
-        x -= x.max(1, keepdims=True)
-        log = x[rows, target]
-        np.exp(x, out=x)
-        size = x.sum(1)
-        total[first : first + 512] = log - np.log(size)
-        if gradient is not None:
-            x *= (-1 / size)[:, None]
-            x[rows, target] += 1
-            gradient[:-1] += own.T @ x
-            gradient[-1] += x.sum(0)
-            back[first : first + 512] = x @ weights[:-1].T
-    return total, back
+    x = states @ weights
+    if shifted:
+        x -= x.max(-1, keepdims=True)
+    table = x.reshape(-1, x.shape[-1])
+    at = np.arange(len(table)), targets.ravel()
+    log = table[at]
+    with np.errstate(over="ignore"):
+        np.exp(table, out=table)
+    size = table @ np.ones(table.shape[1], table.dtype)
+    if not shifted and not 1e-30 < size.min() <= size.max() < 1e30:
+        return chosen(states, weights, targets, slopes, True)
+    total = (log - np.log(size)).reshape(targets.shape)
+    if not slopes:
+        return (total,)
+    table[at] -= size
+    share = (-1 / size).reshape(*targets.shape, 1)
+    return total, share * (x @ weights.swapaxes(-1, -2)), (share * states).swapaxes(-1, -2) @ x
 
 
 SQUARE_AXES = (1, 0, 0, 1)
 
 
+def mean_squares(x: np.ndarray, axis: int) -> np.ndarray:
+    """The mean of the squares along one of the last two axes, which is kept."""
+    return np.expand_dims(np.einsum("...ij,...ij->...i" if axis == x.ndim - 1 else "...ij,...ij->...j", x, x) / x.shape[axis], axis)
+
+
 @dataclass
 class Network:
     """A GRU with a class-factored softmax.
@@ -88,27 +99,58 @@ class Network:
     def step(self, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state after ``words``, and what the way back needs."""
         h = state.shape[1]
-        x, u = self.inputs[words], state @ self.inner
-        gates = sigmoid(x[:, : 2 * h] + u[:, : 2 * h])
-        update, reset = gates[:, :h], gates[:, h:]
-        new = np.tanh(x[:, 2 * h :] + reset * u[:, 2 * h :])
-        return new + update * (state - new), update, reset, new, u[:, 2 * h :]
+        x, u = self.inputs.take(words, 0), state @ self.inner
+        # Arrays of their own are faster to work with than columns of a wider one.
+        update, reset = (sigmoid(x[:, at : at + h] + u[:, at : at + h]) for at in (0, h))
+        inner_new = u[:, 2 * h :].copy()
+        new = np.tanh(x[:, 2 * h :] + reset * inner_new)
+        return new + update * (state - new), update, reset, new, inner_new
 
     def log_likelihood(self, states: np.ndarray, targets: np.ndarray, gradient: Network | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """ln P of each target after its state; with ``gradient``, adds to it and returns the states' gradient."""
+        """ln P of each target after its state; with ``gradient``, fills it, if all zeros, and returns the states' gradient."""
         classes, _, members = self.to_word.shape
+        order = np.argsort((targets // members).astype(np.uint16), kind="stable")
+        targets = targets[order]
         of = targets // members
-        total, back = chosen(states, self.to_class, of, gradient and gradient.to_class)
-        order = np.argsort(of, kind="stable")
-        ends = np.searchsorted(of[order], np.arange(classes + 1))
-        for k in range(classes):
-            at = order[ends[k] : ends[k + 1]]
-            if len(at):
-                logs, more = chosen(states[at], self.to_word[k], targets[at] % members, gradient and gradient.to_word[k])
-                total[at] += logs
-                if gradient is not None:
-                    back[at] += more
-        return total, back
+        own = np.ones((len(states), states.shape[1] + 1), states.dtype)
+        own[:, :-1] = states.take(order, 0)
+        total, back = np.zeros(len(own), states.dtype), None if gradient is None else np.zeros_like(own)
+
+        def add(at: slice, weights: np.ndarray, picked: np.ndarray, slope: np.ndarray | None) -> None:
+            logs, *slopes = chosen(own[at], weights, picked[at], gradient is not None)
+            total[at] += logs
+            if slopes:
+                back[at] += slopes[0]
+                slope += slopes[1]
+
+        ends = np.searchsorted(of, np.arange(classes + 1))
+        word = targets % members
+        # A few rows at a time stay in the processor's cache.
+        for first in range(0, len(own), 512):
+            add(slice(first, first + 512), self.to_class, of, gradient and gradient.to_class)
+        n = np.diff(ends)
+        for k in np.flatnonzero(n > MOST_STACKED):
+            add(slice(ends[k], ends[k + 1]), self.to_word[k], word, gradient and gradient.to_word[k])
+        # Most classes have few targets. Those with about as many are worked out together, as a stack.
+        most = MOST_STACKED
+        while most:
+            stacked = np.flatnonzero((n > most // 2) & (n <= most))
+            filled = np.arange(most) < n[stacked, None]
+            at = np.where(filled, ends[stacked, None] + np.arange(most), 0)
+            if len(stacked):
+                logs, *slopes = chosen(own[at] * filled[:, :, None], self.to_word[stacked], word[at], gradient is not None)
+                total[at[filled]] += logs[filled]
+                if slopes:
+                    back[at[filled]] += slopes[0][filled]
+                    gradient.to_word[stacked] = slopes[1]
+            most //= 2
+        logs = np.empty_like(total)
+        logs[order] = total
+        if gradient is None:
+            return logs, None
+        slopes = np.empty_like(states)
+        slopes[order] = back[:, :-1]
+        return logs, slopes
 
     def parts(self) -> list[np.ndarray]:
         return [self.inputs, self.inner, self.to_class, self.to_word]
@@ -127,20 +169,29 @@ class Network:
             states.append(state)
             kept.append((before, *rest))
         total, back = self.log_likelihood(np.concatenate(states), targets.ravel(), gradient)
-        back, later, errors = back.reshape(len(words), *state.shape), np.zeros_like(state), []
+        back, later, h = back.reshape(len(words), *state.shape), np.zeros_like(state), state.shape[1]
+        errors = np.empty((*words.shape, 3 * h), state.dtype)
+        inner = np.empty_like(errors)
         for t in range(len(words) - 1, -1, -1):
             before, update, reset, new, inner_new = kept[t]
             error = back[t] + later
-            a_new = error * (1 - update) * (1 - new * new)
-            a_update = error * (before - new) * update * (1 - update)
-            a_reset = a_new * inner_new * reset * (1 - reset)
-            inner = np.concatenate([a_update, a_reset, a_new * reset], 1)
-            errors.append(np.concatenate([a_update, a_reset, a_new], 1))
-            gradient.inner += before.T @ inner
-            later = (error * update + inner @ self.inner.T) * (words[t] != end)[:, None]
-        order = np.argsort(words[::-1], axis=None, kind="stable")
-        seen, first = np.unique(words[::-1].ravel()[order], return_index=True)
-        gradient.inputs[seen] = np.add.reduceat(np.concatenate(errors)[order], first)
+            kept_error = error * update
+            a_new = (error - kept_error) * (1 - new * new)
+            inner[t, :, :h] = kept_error * (before - new) * (1 - update)
+            through = a_new * reset
+            inner[t, :, h : 2 * h] = through * inner_new * (1 - reset)
+            inner[t, :, 2 * h :] = through
+            errors[t, :, 2 * h :] = a_new
+            later = (kept_error + inner[t] @ self.inner.T) * (words[t] != end)[:, None]
+        errors[:, :, : 2 * h] = inner[:, :, : 2 * h]
+        gradient.inner += np.concatenate([k[0] for k in kept]).T @ inner.reshape(-1, 3 * h)
+        order, errors = np.argsort(words, axis=None, kind="stable"), errors.reshape(-1, 3 * h)
+        seen, first, n = np.unique(words.ravel()[order], return_index=True, return_counts=True)
+        once = n == 1
+        gradient.inputs[seen[once]] = errors[order[first[once]]]
+        if not once.all():
+            repeated = n[~once]
+            gradient.inputs[seen[~once]] = np.add.reduceat(errors[order[np.repeat(~once, n)]], np.cumsum(repeated) - repeated)
         return float(total.sum()), gradient, state
 
     def no_squares(self) -> list[np.ndarray]:
@@ -166,16 +217,17 @@ class Network:
             part = Network(self.inputs[seen], self.inner, self.to_class, self.to_word)
             _, gradient, state = part.window_gradient(words.reshape(at.shape), text[at], state[:n], known_end)
             for p, g, s, axis, rows in zip(self.parts(), gradient.parts(), squares, SQUARE_AXES, (seen, ..., ..., ...)):
-                s[rows] += (g * g).mean(axis, keepdims=True)
-                p[rows] += rate * g / (np.sqrt(s[rows]) + 1e-6)
+                s[rows] += mean_squares(g, axis)
+                g *= rate / (np.sqrt(s[rows]) + 1e-6)
+                p[rows] += g
 
     def scores(self, texts: list[np.ndarray], end: int) -> np.ndarray:
         """ln P of every whole text. The longest come first, so that the texts still running are always the first rows."""
         sizes = np.array([len(t) for t in texts], np.int64)
         order = np.argsort(-sizes, kind="stable")
         total = np.zeros(len(texts))
-        for first in range(0, len(order), 512):
-            group = order[first : first + 512]
+        for first in range(0, len(order), TEXTS_AT_ONCE):
+            group = order[first : first + TEXTS_AT_ONCE]
             size, flat = sizes[group], np.concatenate([texts[i] for i in group])
             begin = np.cumsum(size) - size
             state, word = np.zeros((len(group), self.inner.shape[0]), np.float32), np.full(len(group), end)
@@ -280,24 +332,35 @@ def tokens(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
         yield block.first, [np.append(words.hashes[a:b], END) for a, b in zip(ends[:-1], ends[1:])]
 
 
-def flat(part: np.ndarray, squares: np.ndarray, rows: int) -> np.ndarray:
-    """One part of a network and its squares as ``rows`` rows that are averaged each by itself."""
-    return np.concatenate([part.reshape(rows, -1), squares.reshape(rows, -1)], 1)
+PIECES = "part long, first long, weights binary, changes binary, squares binary"
+
+
+def piece(part: int, first: int, weights: np.ndarray, changes: np.ndarray, squares: np.ndarray) -> pa.RecordBatch:
+    """Some rows of one part of a network: their weights, their changes in half precision and their squares."""
+    values = (x.astype(t).tobytes() for x, t in ((weights, np.float32), (changes, np.float16), (squares, np.float32)))
+    return pa.record_batch([pa.array([part]), pa.array([first]), *(pa.array([x], pa.binary()) for x in values)], [field.split()[0] for field in PIECES.split(", ")])
+
+
+def rows_of(weights: bytes, changes: bytes, squares: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``piece`` was made of."""
+    weights = np.frombuffer(weights, np.float32)
+    return weights, np.frombuffer(changes, np.float16).astype(np.float32).reshape(len(weights), -1), np.frombuffer(squares, np.float32).reshape(len(weights), -1)
 
 
-def added(pieces: DataFrame) -> DataFrame:
-    """Add up the weights and the weighted rows of equal pieces."""
+def averaged(pieces: DataFrame) -> DataFrame:
+    """The weighted average of equal pieces, row by row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[tuple[int, int], list[np.ndarray]] = {}
         for batch in batches:
-            for part, first, *sums in zip(*(c.to_pylist() for c in batch.columns)):
-                sums = [np.frombuffer(x, np.float32) for x in sums]
+            for part, first, *values in zip(*(c.to_pylist() for c in batch.columns)):
+                weights, *means = rows_of(*values)
+                sums = [weights, *(x * weights[:, None] for x in means)]
                 total[part, first] = [a + b for a, b in zip(total[part, first], sums)] if (part, first) in total else sums
-        for (part, first), sums in total.items():
-            yield pa.record_batch([pa.array([part]), pa.array([first]), *(pa.array([x.tobytes()], pa.binary()) for x in sums)], ["part", "first", "weights", "sums"])
+        for (part, first), (weights, *sums) in total.items():
+            yield piece(part, first, weights, *(x / np.maximum(weights, 1)[:, None] for x in sums))
 
-    return pieces.repartition("part", "first").mapInArrow(run, pieces.schema)
+    return pieces.repartition("part", "first").mapInArrow(run, PIECES)
 
 
 def trained(texts: DataFrame, vocabulary: Vocabulary, n: int) -> Network:
@@ -342,24 +405,20 @@ def trained(texts: DataFrame, vocabulary: Vocabulary, n: int) -> Network:
             classes, _, members = network.to_word.shape
             of_word = np.bincount(np.append(end, text[:-1]), minlength=len(network.inputs))
             of_class = np.bincount(text // members, minlength=classes + 1)[:-1]
-            for part, (p, s, weights) in enumerate(zip(network.parts(), squares, (of_word, [len(text)], [len(text)], of_class))):
-                weights = np.array(weights, np.float32)
-                values = flat(p, s, len(weights)) * weights[:, None]
-                step = max(1, (1 << 18) // values.shape[1])
+            for part, (p, old, s, weights) in enumerate(zip(network.parts(), shared.value[0].parts(), squares, (of_word, [len(text)], [len(text)], of_class))):
+                weights = np.array(weights)
+                changes, s = (p - old).reshape(len(weights), -1), s.reshape(len(weights), -1)
+                step = max(1, (1 << 18) // changes.shape[1])
                 for first in range(0, len(weights), step):
-                    piece = [pa.array([x[first : first + step].tobytes()], pa.binary()) for x in (weights, values)]
-                    yield pa.record_batch([pa.array([part]), pa.array([first]), *piece], ["part", "first", "weights", "sums"])
+                    yield piece(part, first, *(x[first : first + step] for x in (weights, changes, s)))
 
         numbers = texts.sparkSession.read.schema("numbers binary").parquet(f"{path}/round={k}").coalesce(tasks)
-        for row in added(numbers.mapInArrow(run, "part long, first long, weights binary, sums binary")).collect():
-            p, s = network.parts()[row.part], squares[row.part]
-            weights = np.frombuffer(row.weights, np.float32)
-            rows = len(p) if row.part in (0, 3) else 1
+        for row in averaged(numbers.mapInArrow(run, PIECES)).collect():
+            weights, changes, found = rows_of(row.weights, row.changes, row.squares)
+            p, s = (x[row.part].reshape(-1, y.shape[1]) for x, y in ((network.parts(), changes), (squares, found)))
             seen = np.flatnonzero(weights)
-            mean = np.frombuffer(row.sums, np.float32).reshape(len(weights), -1)[seen] / weights[seen, None]
-            width = p.size // rows
-            p.reshape(rows, -1)[row.first + seen] = mean[:, :width]
-            s.reshape(rows, -1)[row.first + seen] = mean[:, width:]
+            p[row.first + seen] += changes[seen]
+            s[row.first + seen] = found[seen]
         shared.destroy()
     return network
 

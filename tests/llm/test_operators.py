@@ -304,6 +304,33 @@ def test_language_model_gradient_and_counts(docs, corpus):
         assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 1) / total) for w in tokens[r.doc_id]))
 
 
+def test_language_model_predicts_rare_and_common_classes_alike():
+    random = np.random.default_rng(3)
+    network = recurrent_lm.Network.start(random.integers(1, 50, 401).astype(float), 20, 5)
+    states, targets = random.uniform(-1, 1, (900, 5)).astype(np.float32), np.append(random.integers(0, 401, 500), np.full(400, 7))
+    for scale in (1, 200):  # the exponentials of the second leave the range of a float
+        network.to_class[:-1] *= scale
+        expected = []
+        for state, word in zip(np.append(states, np.ones((900, 1)), 1), targets):
+            steps = [(network.to_class, word // 20)] + [(network.to_word[word // 20], word % 20)] * int(word < 400)
+            logits = [(state @ weights, at) for weights, at in steps]
+            expected.append(sum(x[at] - x.max() - np.log(np.exp(x - x.max()).sum()) for x, at in logits))
+        assert network.log_likelihood(states, targets)[0] == pytest.approx(expected, rel=1e-3, abs=1e-3)
+
+
+def test_language_model_copies_are_averaged_from_small_pieces(spark):
+    random = np.random.default_rng(4)
+    changes, squares, weights = random.standard_normal((3, 50, 96)), random.random((3, 50, 1)) * 1e6, random.integers(0, 4, (3, 50))
+    pieces = [recurrent_lm.piece(0, 0, *copy) for copy in zip(weights, changes, squares)]
+    assert max(p.nbytes for p in pieces) < 2.2 * changes[0].size
+    row = recurrent_lm.averaged(spark.createDataFrame([r for p in pieces for r in map(lambda x: tuple(x.values()), p.to_pylist())], recurrent_lm.PIECES)).first()
+    total, *means = recurrent_lm.rows_of(row.weights, row.changes, row.squares)
+    assert list(total) == list(weights.sum(0))
+    for mean, values in zip(means, (changes, squares)):
+        expected = (values * weights[:, :, None]).sum(0) / np.maximum(weights.sum(0), 1)[:, None]
+        assert mean == pytest.approx(expected, rel=1e-2, abs=2e-3)
+
+
 def test_language_model_learns_from_every_document(spark, monkeypatch):
     monkeypatch.setattr(recurrent_lm, "LEAST_UPDATES", 1)
     monkeypatch.setattr(recurrent_lm, "ROUND_TOKENS", 4000)
