@@ -23,22 +23,26 @@ END_ID = 1
 BUCKET_BITS = 18
 AXES, TREE_DEPTH = 1024, 8
 SAMPLE_ROWS = 4096
-ROWS_AT_ONCE, POSTINGS_AT_ONCE = 1024, 1 << 16
+ROWS_AT_ONCE, POSTINGS_AT_ONCE, TERMS_AT_ONCE = 1024, 1 << 16, 128
 PART_BYTES, MOST_PARTS = 16 << 20, 20_000
 SHARD_BYTES = 20 << 20
 K1, B = 1.2, 0.75
 
-# The public split pattern of the byte-level vocabulary and its one special token.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The public split pattern of the byte-level vocabulary and its one special token. Possessive
+# matches give the same pieces in less time. Where no two white space characters meet, so does the pattern without lookahead.
+WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"""
+SPLIT = WORDS + r"|\s++$|\s+(?!\S)|\s"
+SINGLE_SPACES_SPLIT = WORDS.replace("++", "+") + r"|\s+"
+TWO_SPACES = re.compile(r"\s\s")
 SPECIAL = {"<|endoftext|>": 50256}
 # Runs of white space that are too long for the matcher of the split pattern.
 LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
-def tokenizer(ranks: bytes) -> tiktoken.Encoding:
+def tokenizer(ranks: bytes, split: str = SPLIT) -> tiktoken.Encoding:
     """The byte-level tokenizer of a rank file's content."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens=SPECIAL)
+    return tiktoken.Encoding("byte_bpe", pat_str=split, mergeable_ranks=table, special_tokens=SPECIAL)
 
 
 def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
@@ -56,6 +60,18 @@ def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
     return ids + encoding.encode(text[start:], allowed_special="all")
 
 
+class Tokenizer:
+    """Gives the ids of whole texts, by the faster pattern where it applies."""
+
+    def __init__(self, ranks: bytes):
+        self.any_text, self.single_spaces = tokenizer(ranks), tokenizer(ranks, SINGLE_SPACES_SPLIT)
+
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of a text and END_ID."""
+        ids = token_ids(self.any_text, text) if TWO_SPACES.search(text) else self.single_spaces.encode_to_numpy(text, allowed_special="all")
+        return np.append(np.asarray(ids, "<u4"), np.array(END_ID, "<u4"))
+
+
 def bucket(words: np.ndarray) -> np.ndarray:
     """The bucket in which documents with a word are counted."""
     return (words >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
@@ -64,7 +80,8 @@ def bucket(words: np.ndarray) -> np.ndarray:
 def terms_of(block: Block) -> tuple[np.ndarray, np.ndarray, int]:
     """Row and bucket of the distinct words of each row, and the number of all words."""
     words = words_of(block, fold_case=True)
-    keys = np.unique((words.row << BUCKET_BITS) | bucket(words.hashes))
+    keys = np.sort((words.row << BUCKET_BITS) | bucket(words.hashes))
+    keys = keys[np.diff(keys, prepend=-1) > 0]
     return keys >> BUCKET_BITS, keys & ((1 << BUCKET_BITS) - 1), len(words.row)
 
 
@@ -170,9 +187,10 @@ def by_topic(docs: DataFrame) -> tuple[DataFrame, np.ndarray, int, float]:
         total, random = np.zeros((1 << BUCKET_BITS) + 1, np.int64), np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
             places = [np.zeros(0)]
-            for block in blocks(batch.column(1)):
+            # Small blocks stay in the processor's cache.
+            for block in blocks(batch.column(1), BLOCK_BYTES // 16):
                 row, term, n_words = terms_of(block)
-                total[:-1] += np.bincount(term, minlength=1 << BUCKET_BITS)
+                np.add.at(total, term, 1)
                 total[-1] += n_words
                 places.append(shared.value.places(row, term, len(block), random))
             none = pa.nulls(len(batch), pa.int64())
@@ -228,7 +246,7 @@ class Index:
         common = np.flatnonzero(n > max(1, self.size // 16))
         self.whole_row = np.full(len(n), -1)
         self.whole_row[common] = np.arange(len(common))
-        self.whole = np.zeros((len(common), self.size), np.float32)
+        self.whole, self.kept = np.zeros((len(common), self.size), np.float32), np.arange(self.size)
         for whole, first, end in zip(self.whole, self.posting_first[common], self.posting_first[common + 1]):
             whole[row[first:end]] = self.posting_weight[first:end]
         term = np.repeat(np.arange(len(n), dtype=np.int32), n)
@@ -238,17 +256,29 @@ class Index:
         self.terms, self.first = term[order], np.searchsorted(row[order], np.arange(self.size + 1))
 
     def scores(self, row: int) -> np.ndarray:
-        """The BM25 score of every document of the shard for all terms of ``row``."""
+        """The BM25 score of every kept document of the shard for all terms of ``row``."""
         own = self.terms[self.first[row] : self.first[row + 1]]
         at = self.whole_row[own]
-        total = np.zeros(self.size, np.float32)
+        common, total = np.zeros(len(self.kept), np.float32), np.zeros(self.size, np.float32)
         for k in at[at >= 0]:
-            total += self.whole[k]
-        for term in own[at < 0]:
-            part = slice(self.posting_first[term], self.posting_first[term + 1])
-            total[self.posting_row[part]] += self.posting_weight[part]
+            common += self.whole[k]
+        total[self.kept] = common
+        rare = own[at < 0]
+        # A few terms at a time stay in the processor's cache.
+        for some in np.split(rare, range(TERMS_AT_ONCE, len(rare), TERMS_AT_ONCE)):
+            first, n = self.posting_first[some], self.posting_first[some + 1] - self.posting_first[some]
+            part = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            np.add.at(total, self.posting_row[part], self.posting_weight[part])
         return total
 
+    def keep(self, rows: np.ndarray) -> None:
+        """Keep the postings of the marked documents only; the others then score 0, but can still be looked up."""
+        kept = rows[self.posting_row]
+        self.posting_first = np.append(0, np.cumsum(kept))[self.posting_first]
+        self.posting_row, self.posting_weight = self.posting_row[kept], self.posting_weight[kept]
+        kept = rows[self.kept]
+        self.whole, self.kept = self.whole.compress(kept, 1), self.kept[kept]
+
 
 class Packer:
     """Fills one window after another and remembers where the open one stands."""
@@ -319,18 +349,19 @@ def packed(docs: DataFrame, ranks_file: str, length: int = LENGTH) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, idf, mean_length = shared.value
-        encoding = tokenizer(ranks)
+        encoding = Tokenizer(ranks)
         packer = Packer(TaskContext.get().partitionId(), length)
         for doc_ids, texts in shards(batches):
             index, ids = Index(texts, idf, mean_length), doc_ids.to_pylist()
             unused, oldest, seed = np.ones(len(ids), bool), 0, None
             pieces: list[tuple] = []
             row, window = 0, -1
-            for _ in ids:
+            for left in range(len(ids) - 1, -1, -1):
                 unused[row] = False
-                tokens = token_ids(encoding, texts[row].as_buffer().to_pybytes().decode("utf-8", "replace"))
-                pieces += packer.add(ids[row], np.array([*tokens, END_ID], "<u4"))
+                pieces += packer.add(ids[row], encoding.ids(texts[row].as_buffer().to_pybytes().decode("utf-8", "replace")))
                 if packer.sequence != window:
+                    if 5 * left < 4 * len(index.kept):
+                        index.keep(unused)
                     window, seed = packer.sequence, index.scores(row)
                 while oldest < len(ids) and not unused[oldest]:
                     oldest += 1

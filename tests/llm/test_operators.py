@@ -166,6 +166,17 @@ def test_ids_of_very_long_runs_of_spaces():
         assert packing.token_ids(encoding, text) == expected.encode(text, add_special_tokens=False).ids
 
 
+def test_ids_of_texts_with_and_without_two_spaces_in_a_row():
+    folder, draw = os.environ["TOKENIZER_DIR"], random.Random(1)
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoding = packing.Tokenizer(file.read())
+    expected = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    # Texts made up from what the split pattern treats apart.
+    parts = [" ", " ", "\n", "\t", "a", "B", "'s", "'ll", "'", "7", "é", "中", "\u3000", "\xa0", "\x85", "\x1c", "<", "<|endoftext|>", "!"]
+    for text in ["", *("".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(5000))]:
+        assert encoding.ids(text).tolist() == [*expected.encode(text, add_special_tokens=False).ids, packing.END_ID]
+
+
 def test_mentions_of_one_person_stay_together(spark):
     # Made-up people.
     rows = [
@@ -239,6 +250,19 @@ def test_packing_scores_all_terms_of_a_long_document():
     assert (index.scores(0) > 0).all()
 
 
+def test_packing_scores_stay_the_same_when_used_documents_are_left_out():
+    draw = np.random.default_rng(3)
+    texts = pa.array([" ".join(f"w{w}" for w in draw.integers(0, 400, 30) // draw.integers(1, 9)).encode() for _ in range(300)])
+    index = packing.Index(texts, draw.random(1 << packing.BUCKET_BITS), 30.0)
+    before, unused = [index.scores(row) for row in range(300)], np.ones(300, bool)
+    assert 0 < len(index.whole) < len(index.posting_first) - 1
+    for left in (150, 40, 0):
+        unused[draw.permutation(np.flatnonzero(unused))[left:]] = False
+        index.keep(unused)
+        assert len(index.posting_row) <= left * 30 and index.whole.shape[1] == left
+        assert all((index.scores(row) == np.where(unused, scores, 0)).all() for row, scores in enumerate(before))
+
+
 def peak_bytes(run) -> int:
     """The most memory that ``run`` holds at once beyond what was there before."""
     tracemalloc.start()
